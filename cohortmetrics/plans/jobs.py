@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortmetrics.functions.dates import rolling_spine
 from cohortmetrics.functions.pricing import price_by_pattern
-from cohortmetrics.operators import cdc, cohort, diagnostics, metrics
+from cohortmetrics.operators import cdc, cohort, diagnostics, identity, metrics, scoring
 from cohortmetrics.plans import report, upsert
 from cohortmetrics.rules import DEFAULT_RULES
 from cohortmetrics.session import prepare_session, shared_work_dir
@@ -342,3 +342,16 @@ def restatement_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     dates = rolling_spine(spark, AS_OF, RULES.rolling_days)
     return upsert.restatement_changes(fresh, _stored(spark, tables_dir), dates)
 
+
+
+# ------------------------------------------------------------------ identities and scoring
+
+
+def patient_link_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patient ids linked through shared orders, grouped into components per tenant."""
+    return identity.patient_link_components(_logs(spark, tables_dir))
+
+
+def denial_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open orders scored by their likelihood of ending in a denial."""
+    return scoring.score_open_orders(_logs(spark, tables_dir), RULES)

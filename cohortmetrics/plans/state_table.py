@@ -1,0 +1,71 @@
+"""A stored, compacted change-log state updated in place by batches of changes.
+
+The table holds the newest version of every ``(org_id, key)``, tombstones
+included, partitioned by a hash bucket of the key.  Merging a batch reads
+only the buckets the batch touches, merges, stages the result and rewrites
+just those buckets with dynamic partition overwrite.  Merging the same batch
+twice, or a batch of versions older than the stored ones, changes nothing.
+A single writer per table is assumed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
+
+from cohortmetrics.operators.cdc import current_state, merge_versions
+from cohortmetrics.sources.change_logs import LogSpec
+
+BUCKET = "bucket"
+
+
+def bucket_of(spec: LogSpec, buckets: int) -> Column:
+    """Hash bucket of a row's ``(org_id, key)``."""
+    return F.pmod(F.xxhash64(F.col("org_id"), F.col(spec.key)), F.lit(buckets)).cast("int")
+
+
+def _table_schema(spec: LogSpec) -> T.StructType:
+    return T.StructType(spec.schema.fields + [T.StructField(BUCKET, T.IntegerType())])
+
+
+def read_state_table(spark: SparkSession, path: str, spec: LogSpec) -> DataFrame:
+    """The stored state without its bucket column; empty when the table does not exist yet."""
+    try:
+        return spark.read.schema(_table_schema(spec)).parquet(path).drop(BUCKET)
+    except AnalysisException:
+        return spark.createDataFrame([], spec.schema)
+
+
+def merge_into_state_table(
+    spark: SparkSession, path: str, changes: DataFrame, spec: LogSpec, staging: str, buckets: int = 64
+) -> None:
+    """Merge a batch of change records into the stored state at ``path``."""
+    columns = [f.name for f in spec.schema.fields]
+    batch = changes.select(*columns).withColumn(BUCKET, bucket_of(spec, buckets))
+    touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    try:
+        stored = spark.read.schema(_table_schema(spec)).parquet(path).where(F.col(BUCKET).isin(touched))
+    except AnalysisException:
+        stored = spark.createDataFrame([], _table_schema(spec))
+    merged = merge_versions(stored.drop(BUCKET), batch.drop(BUCKET), spec.key).withColumn(
+        BUCKET, bucket_of(spec, buckets)
+    )
+    merged.write.mode("overwrite").parquet(staging)
+    (
+        spark.read.schema(_table_schema(spec))
+        .parquet(staging)
+        .repartition(BUCKET)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
+
+
+def live_rows(spark: SparkSession, path: str, spec: LogSpec) -> DataFrame:
+    """Live rows of the stored state by the current-state rule."""
+    return current_state(read_state_table(spark, path, spec), spec.key)
