@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cohortmetrics.functions.dates import rolling_spine
 from cohortmetrics.functions.pricing import price_by_pattern
 from cohortmetrics.operators import cdc, cohort, diagnostics, identity, metrics, scoring
-from cohortmetrics.plans import report, upsert
+from cohortmetrics.plans import export, report, upsert
 from cohortmetrics.rules import DEFAULT_RULES
 from cohortmetrics.session import prepare_session, shared_work_dir
 from cohortmetrics.sources.change_logs import STATUS_LOG, ChangeLogs, load_logs, log_path
@@ -323,6 +323,15 @@ def report_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _publish(spark, tables_dir, rows)[1]
 
 
+def export_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill the report table and export it as one CSV sheet per tenant and month."""
+    rows = report.backfill_rows(_logs(spark, tables_dir), START, report.run_instant(), BACKFILL_END, RULES)
+    table, _ = _publish(spark, tables_dir, rows)
+    target = shared_work_dir(spark, "report-sheets")
+    export.export_report(upsert.read_report_table(spark, table), target)
+    return export.read_exported(spark, target)
+
+
 def stored_report_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored report rows with typed dates."""
     prepare_session(spark)

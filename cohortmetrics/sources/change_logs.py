@@ -121,11 +121,18 @@ class ChangeLogs:
         )
 
 
-def load_logs(spark: SparkSession, tables_dir: str) -> ChangeLogs:
-    """Read the four logs from ``<tables_dir>/<log>.parquet``."""
-    return ChangeLogs(
+def load_logs(spark: SparkSession, tables_dir: str, tenants: list[str] | None = None) -> ChangeLogs:
+    """Read the four logs from ``<tables_dir>/<log>.parquet``, optionally for some tenants only.
+
+    The tenant filter is applied to raw versions, before any ranking, and is
+    pushed down to the Parquet scan.
+    """
+    logs = ChangeLogs(
         read_change_log(spark, log_path(tables_dir, "order_log"), ORDER_LOG),
         read_change_log(spark, log_path(tables_dir, "status_log"), STATUS_LOG),
         read_change_log(spark, log_path(tables_dir, "demographics_log"), DEMOGRAPHICS_LOG),
         read_change_log(spark, log_path(tables_dir, "comment_log"), COMMENT_LOG),
     )
+    if tenants is None:
+        return logs
+    return logs.map(lambda _name, df: df.where(F.col("org_id").isin(list(tenants))))
