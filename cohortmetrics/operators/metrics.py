@@ -26,6 +26,7 @@ from cohortmetrics.operators.cohort import (
     creation_cohort,
     mark_denials,
 )
+from cohortmetrics.operators.window import logs_for_dates
 from cohortmetrics.rules import DEFAULT_RULES, ReportRules
 from cohortmetrics.sources.change_logs import ChangeLogs
 
@@ -173,8 +174,10 @@ def daily_summary(
     logs: ChangeLogs, start: dt.date, end: dt.date, rules: ReportRules = DEFAULT_RULES
 ) -> DataFrame:
     """Nine measures per tenant and weekday from start to end, empty dates included."""
+    tenants = report_tenants(logs)
+    logs = logs_for_dates(logs, start - dt.timedelta(days=rules.lookback_days), end)
     measures = daily_measures(logs, rules, start, end, weekdays_only=True)
-    spine = tenant_spine(report_tenants(logs), start, end)
+    spine = tenant_spine(tenants, start, end)
     return align_to_spine(measures, spine, COUNT_COLUMNS).select(*SUMMARY_COLUMNS)
 
 
@@ -182,8 +185,9 @@ def value_by_outcome(
     logs: ChangeLogs, start: dt.date, end: dt.date, rules: ReportRules = DEFAULT_RULES
 ) -> DataFrame:
     """Denial and total scan value per tenant and weekday, 0 when there is none."""
-    values = value_measures(logs, rules, start, end, weekdays_only=True)
-    spine = tenant_spine(report_tenants(logs), start, end)
+    tenants = report_tenants(logs)
+    values = value_measures(logs_for_dates(logs, start, end), rules, start, end, weekdays_only=True)
+    spine = tenant_spine(tenants, start, end)
     return align_to_spine(values, spine, ["denial_value_usd", "total_scans_value_usd"]).select(
         *KEYS, "denial_value_usd", "total_scans_value_usd"
     )

@@ -25,6 +25,7 @@ from cohortmetrics.functions.dates import (
 from cohortmetrics.functions.measures import MONEY, safe_pct
 from cohortmetrics.operators.cdc import VERSION_ORDER
 from cohortmetrics.operators.cohort import creation_cohort
+from cohortmetrics.operators.window import logs_for_dates
 from cohortmetrics.operators.metrics import (
     COUNT_COLUMNS,
     KEYS,
@@ -78,12 +79,16 @@ def published_rows(
     rules say otherwise), NULL percentages become 0.0 and the patient list
     stays NULL when there are none.
     """
+    tenants = report_tenants(logs)
+    if start > end:
+        return _empty_published(logs, run_at)
+    logs = logs_for_dates(logs, start - dt.timedelta(days=rules.lookback_days), end)
     measures = daily_measures(logs, rules, start, end, weekdays_only=weekdays_only)
     values = value_measures(logs, rules, start, end, weekdays_only=weekdays_only)
     if rules.require_cases:
         rows = measures.where(F.col("cases_added") > 0)
     else:
-        spine = tenant_spine(report_tenants(logs), start, end, weekdays_only=weekdays_only)
+        spine = tenant_spine(tenants, start, end, weekdays_only=weekdays_only)
         rows = align_to_spine(measures, spine, COUNT_COLUMNS)
     rows = rows.join(values, KEYS, "left")
     zero = F.lit(0).cast(MONEY)
@@ -106,6 +111,12 @@ def published_rows(
     )
 
 
+def _empty_published(logs: ChangeLogs, run_at: dt.datetime) -> DataFrame:
+    """No rows, with the published schema (a range whose start is after its end)."""
+    day = dt.date(2000, 1, 3)
+    return published_rows(logs, day, day, run_at).where(F.lit(False))
+
+
 def report_date_for(as_of: dt.date, report_date: dt.date | None = None) -> dt.date:
     """An explicit date, or the latest weekday strictly before ``as_of``."""
     return report_date if report_date is not None else prior_weekday_of(as_of)
@@ -179,7 +190,7 @@ def summary_as_of(
     rules: ReportRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The daily summary as the logs stood at ``instant``, for the tenants of the full log."""
-    cut = logs_as_of(logs, instant)
+    cut = logs_for_dates(logs_as_of(logs, instant), start - dt.timedelta(days=rules.lookback_days), end)
     measures = daily_measures(cut, rules, start, end, weekdays_only=True)
     spine = tenant_spine(report_tenants(logs), start, end)
     return align_to_spine(measures, spine, COUNT_COLUMNS).select(*SUMMARY_COLUMNS)
