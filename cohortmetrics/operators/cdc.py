@@ -127,13 +127,3 @@ def rank_versions(log: DataFrame, key: str, partitions: int | None = None) -> Da
     rank = (joined["_local"] + F.coalesce(offsets["_offset"], F.lit(0))).cast("bigint")
     return joined.select(*[numbered[c] for c in log.columns], rank.alias("version_rank"))
 
-
-def keys_touching(log: DataFrame, key: str, ids: DataFrame, via: str) -> DataFrame:
-    """All versions of the keys that have at least one version whose ``via`` column is in ``ids``.
-
-    ``ids`` holds ``(org_id, <via>)`` pairs.  Selecting whole keys (not single
-    versions) keeps the newest-version rule exact: a key whose current
-    version points into ``ids`` has that version, so all its versions stay.
-    """
-    touching = log.join(ids.withColumnRenamed(ids.columns[1], via), [TENANT, via], "left_semi").select(TENANT, key)
-    return log.join(touching.distinct(), [TENANT, key], "left_semi")

@@ -1,14 +1,19 @@
 """Reading only what a run's dates need from the change logs.
 
-A run for a few dates should not rank the whole history of every log.
+A run for a few dates should not rank the whole order history.
 :func:`logs_for_dates` keeps the orders that have any version created within
 the dates a run needs (the report dates plus the lookback), expressed as a
 UTC range on the raw ``created_at`` column so the Parquet scan can skip row
-groups, and then all versions of those orders and of the child records that
-ever point at them.  Whole keys are kept, so current state over the pruned
-logs equals current state over the full logs for every key that can reach
-the report.  For orders and statuses the semi-join is keyed like the ranking
-window, so it adds no shuffle of its own.
+groups, and then all versions of those orders.  Whole keys are kept, so
+current state over the pruned log equals current state over the full log for
+every order that can reach the report.  The semi-join is keyed like the
+ranking window, so it adds no shuffle of its own.
+
+The status, demographics and comment logs are not pruned before ranking: a
+hot key there (one order can hold a tenth of the status log) would be
+shuffled whole into one task by a semi-join, whereas ranking first reduces
+every key to one row per input partition before any shuffle.  Their current
+state is then pruned by the join to the cohort's orders.
 
 :func:`compact` can also reduce the pruned logs to one newest version per key
 (tombstones kept) and checkpoint them to the shared checkpoint folder.  That
@@ -24,7 +29,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmetrics.operators.cdc import TENANT, compact_log, keys_touching
+from cohortmetrics.operators.cdc import TENANT, compact_log
 from cohortmetrics.sources.change_logs import ChangeLogs
 
 # Local dates differ from UTC dates by less than a day in every zone, so
@@ -62,12 +67,12 @@ def compact(logs: ChangeLogs, checkpoint: bool = True) -> ChangeLogs:
 
 
 def logs_for_dates(logs: ChangeLogs, start: dt.date, end: dt.date, compacted: bool = False) -> ChangeLogs:
-    """The logs restricted to orders that can be created from start to end (all their versions)."""
+    """The logs with the order log restricted to orders that can be created from start to end."""
     keys = candidate_orders(logs.orders, start, end)
     pruned = ChangeLogs(
         logs.orders.join(keys, [TENANT, "order_id"], "left_semi"),
-        logs.statuses.join(keys, [TENANT, "order_id"], "left_semi"),
-        keys_touching(logs.demographics, "id", keys, "order_id"),
-        keys_touching(logs.comments, "id", keys, "order_id"),
+        logs.statuses,
+        logs.demographics,
+        logs.comments,
     )
     return compact(pruned) if compacted else pruned
