@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from cohortmetrics.functions.dates import is_weekend, month_label
 from cohortmetrics.functions.measures import MONEY
@@ -106,6 +107,41 @@ def upsert_report(spark: SparkSession, path: str, fresh: DataFrame, staging: str
     write_report_table(spark.read.schema(merged.schema).parquet(staging), path)
 
 
+def restate_from_base(spark: SparkSession, base: str, path: str, fresh: DataFrame, staging: str) -> None:
+    """Rebuild the table at ``path`` as the ``base`` table with ``fresh`` rows upserted.
+
+    Used when the same dates are restated again and again (a streaming
+    refresh): every restatement starts from the same base, so a row that an
+    earlier restatement published for a date that has since lost its cases
+    does not linger.  The report table is an aggregate (tenants x days), so
+    rewriting it whole from a staged copy is cheap.
+    """
+    existing = read_report_table(spark, base)
+    touched = fresh_as_table_rows(fresh).select(*PARTITION_COLUMNS).distinct()
+    untouched = existing.join(touched, PARTITION_COLUMNS, "left_anti")
+    merged = _table_layout(untouched).unionByName(merge_report_rows(existing, fresh))
+    merged.write.mode("overwrite").parquet(staging)
+    (
+        spark.read.schema(merged.schema)
+        .parquet(staging)
+        .repartition(*PARTITION_COLUMNS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(*PARTITION_COLUMNS)
+        .parquet(path)
+    )
+
+
+def snapshot_table(spark: SparkSession, path: str, target: str) -> None:
+    """Copy the report table at ``path`` to ``target`` unless ``target`` already exists."""
+    try:
+        read_report_table(spark, target)
+        return
+    except AnalysisException:
+        pass
+    read_report_table(spark, path).write.parquet(target)
+
+
 def stored_date_conflicts(stored: DataFrame, suffix: str = "summary") -> DataFrame:
     """Stored rows the upsert cannot match cleanly, one row per row and problem.
 

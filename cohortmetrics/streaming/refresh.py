@@ -85,14 +85,19 @@ def refresh_rolling_report(
     """Recompute and upsert the rolling report after every micro-batch.
 
     ``as_of`` and ``days`` are fixed for the whole run.  The report table must
-    exist (see :func:`cohortmetrics.plans.upsert.seed_report_table`).  Returns
-    the table's rows for the rolling dates.
+    exist (see :func:`cohortmetrics.plans.upsert.seed_report_table`).  Its
+    content when the refresh first starts is kept in ``work_dir`` as the base
+    of every batch's upsert, so the final table does not depend on batch
+    boundaries: a date that had cases only in an intermediate state gets its
+    base row back.  Returns the table's rows for the rolling dates.
     """
+    base = f"{work_dir}/base"
+    upsert.snapshot_table(spark, report_table, base)
 
     def publish(session: SparkSession, states, batch_id: int) -> None:
         logs = as_change_logs(session, states)
         rows = report.rolling_rows(logs, as_of, report.run_instant(), rules, days)
-        upsert.upsert_report(session, report_table, rows, f"{work_dir}/staging/batch={batch_id}")
+        upsert.restate_from_base(session, base, report_table, rows, f"{work_dir}/staging/batch={batch_id}")
 
     _run(spark, landing, work_dir, publish, files_per_trigger)
     return rolling_report_rows(spark, report_table, as_of, rules, days)
