@@ -14,17 +14,19 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortmetrics.functions.dates import date_range, is_weekend
 from cohortmetrics.functions.labels import label_in
 from cohortmetrics.functions.measures import MONEY, count_where, safe_pct
+from cohortmetrics.functions.pricing import price_by_pattern
 from cohortmetrics.operators.cohort import (
     case_first_seen,
     cohort_value_rows,
     creation_cohort,
     mark_denials,
+    outcome_class,
 )
 from cohortmetrics.operators.window import logs_for_dates
 from cohortmetrics.rules import DEFAULT_RULES, ReportRules
@@ -150,6 +152,93 @@ def value_measures(
     )
 
 
+def priced_cohort(logs: ChangeLogs, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Cohort rows with denial flags, outcome class, price and a primary-row flag.
+
+    ``primary`` marks one row per order (the first demographics match), so
+    order-level sums such as dollar values do not fan out.  The window is keyed
+    like the joins before it and adds no shuffle.
+    """
+    rows = mark_denials(creation_cohort(logs, rules), logs, rules)
+    first = Window.partitionBy("org_id", "order_id").orderBy(F.col("demo_id").asc_nulls_first())
+    return (
+        rows.withColumn("primary", F.row_number().over(first) == 1)
+        .withColumn("row_type", outcome_class(rules))
+        .withColumn("price", price_by_pattern("regimen_name", rules.price_rules))
+    )
+
+
+def report_measures(
+    logs: ChangeLogs,
+    rules: ReportRules = DEFAULT_RULES,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    weekdays_only: bool = False,
+) -> DataFrame:
+    """The nine cohort measures and both dollar values per tenant and date, in one pass.
+
+    Cohort rows are built once.  They are first aggregated per
+    ``(org_id, case_key, report_date)`` (partial aggregation before the
+    shuffle; NULL case keys form one group per tenant and date), a ``lag``
+    over each case's few dates gives the first-seen flag, and the groups are
+    then summed per tenant and date.  Dollar values are summed over one
+    primary row per order, so they do not fan out with demographics.
+    """
+    rows = priced_cohort(logs, rules)
+    if start is not None:
+        rows = rows.where(F.col("report_date") >= F.lit(start - dt.timedelta(days=rules.lookback_days)))
+    if end is not None:
+        rows = rows.where(F.col("report_date") <= F.lit(end))
+    status, primary = F.col("auth_status"), F.col("primary")
+    resolved = primary & F.col("row_type").isNotNull()
+    groups = rows.groupBy("org_id", "case_key", "report_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        count_where(~F.col("unassigned")).alias("allotted"),
+        F.collect_set(F.when(F.col("unassigned"), F.col("mrn"))).alias("mrns"),
+        count_where(label_in(status, rules.authorized)).alias("authorized"),
+        count_where(label_in(status, rules.nar)).alias("nar"),
+        count_where(label_in(status, rules.pending)).alias("pending"),
+        count_where(F.col("is_denial")).alias("denials"),
+        F.sum(F.when(resolved & (F.col("row_type") == "denial"), F.col("price"))).alias("denial_value"),
+        F.sum(F.when(resolved, F.col("price"))).alias("total_value"),
+    )
+    w = Window.partitionBy("org_id", "case_key").orderBy("report_date")
+    previous = F.lag("report_date").over(w)
+    first_seen = (
+        F.col("case_key").isNull()
+        | previous.isNull()
+        | (F.datediff(F.col("report_date"), previous) > F.lit(rules.lookback_days))
+    )
+    flagged = groups.withColumn("first_seen", first_seen).where(date_window(start, end, weekdays_only))
+    days = flagged.groupBy(*KEYS).agg(
+        F.sum("rows").cast("bigint").alias("cases_added"),
+        F.sum(F.when(F.col("first_seen"), F.col("rows")).otherwise(F.lit(0))).cast("bigint").alias("unique_cases_added"),
+        F.sum("allotted").cast("bigint").alias("allotted_cases"),
+        F.array_distinct(F.flatten(F.collect_list("mrns"))).alias("_mrns"),
+        F.sum("authorized").cast("bigint").alias("authorized_count"),
+        F.sum("nar").cast("bigint").alias("nar_count"),
+        F.sum("pending").cast("bigint").alias("auth_pending_count"),
+        F.sum("denials").cast("bigint").alias("denial_count"),
+        F.coalesce(F.sum("denial_value"), F.lit(0)).cast(MONEY).alias("denial_value_usd"),
+        F.coalesce(F.sum("total_value"), F.lit(0)).cast(MONEY).alias("total_scans_value_usd"),
+    )
+    auth, denials = F.col("authorized_count"), F.col("denial_count")
+    return days.select(
+        *KEYS,
+        "cases_added",
+        "unique_cases_added",
+        safe_pct(F.col("allotted_cases"), F.col("cases_added")).alias("allotted_cases_pct"),
+        sorted_list(F.col("_mrns")).alias("non_allotted_mrns"),
+        "authorized_count",
+        "nar_count",
+        "auth_pending_count",
+        "denial_count",
+        safe_pct(auth, auth + denials).alias("first_pass_approval_rate_pct"),
+        "denial_value_usd",
+        "total_scans_value_usd",
+    )
+
+
 def report_tenants(logs: ChangeLogs) -> DataFrame:
     """Every non-NULL tenant that appears in the order log."""
     return logs.orders.select("org_id").where(F.col("org_id").isNotNull()).distinct()
@@ -176,7 +265,7 @@ def daily_summary(
     """Nine measures per tenant and weekday from start to end, empty dates included."""
     tenants = report_tenants(logs)
     logs = logs_for_dates(logs, start - dt.timedelta(days=rules.lookback_days), end)
-    measures = daily_measures(logs, rules, start, end, weekdays_only=True)
+    measures = report_measures(logs, rules, start, end, weekdays_only=True)
     spine = tenant_spine(tenants, start, end)
     return align_to_spine(measures, spine, COUNT_COLUMNS).select(*SUMMARY_COLUMNS)
 

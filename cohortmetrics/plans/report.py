@@ -31,10 +31,9 @@ from cohortmetrics.operators.metrics import (
     KEYS,
     SUMMARY_COLUMNS,
     align_to_spine,
-    daily_measures,
+    report_measures,
     report_tenants,
     tenant_spine,
-    value_measures,
 )
 from cohortmetrics.rules import DEFAULT_RULES, ReportRules
 from cohortmetrics.sources.change_logs import ChangeLogs
@@ -83,14 +82,12 @@ def published_rows(
     if start > end:
         return _empty_published(logs, run_at)
     logs = logs_for_dates(logs, start - dt.timedelta(days=rules.lookback_days), end)
-    measures = daily_measures(logs, rules, start, end, weekdays_only=weekdays_only)
-    values = value_measures(logs, rules, start, end, weekdays_only=weekdays_only)
+    measures = report_measures(logs, rules, start, end, weekdays_only=weekdays_only)
     if rules.require_cases:
         rows = measures.where(F.col("cases_added") > 0)
     else:
         spine = tenant_spine(tenants, start, end, weekdays_only=weekdays_only)
         rows = align_to_spine(measures, spine, COUNT_COLUMNS)
-    rows = rows.join(values, KEYS, "left")
     zero = F.lit(0).cast(MONEY)
     return rows.select(
         "org_id",
@@ -191,7 +188,7 @@ def summary_as_of(
 ) -> DataFrame:
     """The daily summary as the logs stood at ``instant``, for the tenants of the full log."""
     cut = logs_for_dates(logs_as_of(logs, instant), start - dt.timedelta(days=rules.lookback_days), end)
-    measures = daily_measures(cut, rules, start, end, weekdays_only=True)
+    measures = report_measures(cut, rules, start, end, weekdays_only=True)
     spine = tenant_spine(report_tenants(logs), start, end)
     return align_to_spine(measures, spine, COUNT_COLUMNS).select(*SUMMARY_COLUMNS)
 

@@ -74,3 +74,26 @@ def test_row_order_and_replays_change_nothing(spark):
     a = daily_measures(logs, start=START, end=END).collect()
     b = daily_measures(shuffled, start=START, end=END).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_one_pass_measures_match_hand_worked_report(spark):
+    from cohortmetrics.operators.metrics import report_measures
+
+    rows = report_measures(golden_logs(spark), start=START, end=END).where("org_id = 'org_a'").collect()
+    got = {
+        r.report_date: (
+            r.cases_added,
+            r.unique_cases_added,
+            r.allotted_cases_pct,
+            r.non_allotted_mrns,
+            r.authorized_count,
+            r.nar_count,
+            r.auth_pending_count,
+            r.denial_count,
+            r.first_pass_approval_rate_pct,
+            int(r.denial_value_usd),
+            int(r.total_scans_value_usd),
+        )
+        for r in rows
+    }
+    assert got == EXPECTED
