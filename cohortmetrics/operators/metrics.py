@@ -22,7 +22,6 @@ from cohortmetrics.functions.labels import label_in
 from cohortmetrics.functions.measures import MONEY, count_where, safe_pct
 from cohortmetrics.functions.pricing import price_by_pattern
 from cohortmetrics.operators.cohort import (
-    case_first_seen,
     cohort_value_rows,
     creation_cohort,
     mark_denials,
@@ -76,66 +75,6 @@ def sorted_list(values: Column) -> Column:
     return F.when(F.size(arr) > 0, F.array_join(arr, ", "))
 
 
-def day_counts(rows: DataFrame, rules: ReportRules) -> DataFrame:
-    """Per-date counts over cohort rows that carry ``auth_status`` and ``is_denial``."""
-    status = F.col("auth_status")
-    return rows.groupBy(*KEYS).agg(
-        F.count(F.lit(1)).alias("cases_added"),
-        count_where(F.col("case_key").isNull()).alias("_null_key_rows"),
-        count_where(~F.col("unassigned")).alias("allotted_cases"),
-        F.collect_set(F.when(F.col("unassigned"), F.col("mrn"))).alias("_mrns"),
-        count_where(label_in(status, rules.authorized)).alias("authorized_count"),
-        count_where(label_in(status, rules.nar)).alias("nar_count"),
-        count_where(label_in(status, rules.pending)).alias("auth_pending_count"),
-        count_where(F.col("is_denial")).alias("denial_count"),
-    )
-
-
-def unique_counts(history: DataFrame, days: int, in_range: Column) -> DataFrame:
-    """Rows with a first-seen, non-NULL case key per date, from the key-date table."""
-    firsts = case_first_seen(history, days).where(in_range)
-    return firsts.groupBy(*KEYS).agg(
-        F.sum(F.when(F.col("first_seen"), F.col("rows")).otherwise(F.lit(0))).cast("bigint").alias("_unique_keyed")
-    )
-
-
-def daily_measures(
-    logs: ChangeLogs,
-    rules: ReportRules = DEFAULT_RULES,
-    start: dt.date | None = None,
-    end: dt.date | None = None,
-    weekdays_only: bool = False,
-    cohort: DataFrame | None = None,
-) -> DataFrame:
-    """The nine summary measures for every tenant and date that has cohort rows."""
-    cohort = creation_cohort(logs, rules) if cohort is None else cohort
-    in_range = date_window(start, end, weekdays_only)
-    history = cohort
-    if start is not None:
-        history = history.where(F.col("report_date") >= F.lit(start - dt.timedelta(days=rules.lookback_days)))
-    if end is not None:
-        history = history.where(F.col("report_date") <= F.lit(end))
-    rows = mark_denials(cohort.where(in_range), logs, rules)
-    counts = day_counts(rows, rules)
-    uniques = unique_counts(history, rules.lookback_days, in_range)
-    joined = counts.join(uniques, KEYS, "left")
-    unique = (F.col("_null_key_rows") + F.coalesce(F.col("_unique_keyed"), F.lit(0))).cast("bigint")
-    auth, denials = F.col("authorized_count"), F.col("denial_count")
-    return joined.select(
-        *KEYS,
-        F.col("cases_added").cast("bigint").alias("cases_added"),
-        unique.alias("unique_cases_added"),
-        safe_pct(F.col("allotted_cases"), F.col("cases_added")).alias("allotted_cases_pct"),
-        sorted_list(F.col("_mrns")).alias("non_allotted_mrns"),
-        "authorized_count",
-        "nar_count",
-        "auth_pending_count",
-        "denial_count",
-        safe_pct(auth, auth + denials).alias("first_pass_approval_rate_pct"),
-        F.col("allotted_cases"),
-    )
-
-
 def value_measures(
     logs: ChangeLogs,
     rules: ReportRules = DEFAULT_RULES,

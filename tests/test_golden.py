@@ -6,7 +6,7 @@ from golden import EXPECTED, golden_logs
 from pyspark.sql import functions as F
 
 from cohortmetrics.operators.cohort import creation_cohort, current_orders, first_seen_flags
-from cohortmetrics.operators.metrics import daily_measures, daily_summary, value_measures
+from cohortmetrics.operators.metrics import daily_summary, report_measures, value_measures
 from cohortmetrics.plans.report import published_rows
 
 START, END = dt.date(2023, 12, 8), dt.date(2024, 1, 10)
@@ -20,27 +20,11 @@ def test_live_orders(spark):
     assert len(live) == 10
 
 
-def test_measures_match_hand_worked_report(spark):
-    logs = golden_logs(spark)
-    m = {r.report_date: r for r in daily_measures(logs, start=START, end=END).where("org_id = 'org_a'").collect()}
-    v = {r.report_date: r for r in value_measures(logs, start=START, end=END).where("org_id = 'org_a'").collect()}
-    assert set(m) == set(EXPECTED)
-    for day, want in EXPECTED.items():
-        r = m[day]
-        got = (
-            r.cases_added,
-            r.unique_cases_added,
-            r.allotted_cases_pct,
-            r.non_allotted_mrns,
-            r.authorized_count,
-            r.nar_count,
-            r.auth_pending_count,
-            r.denial_count,
-            r.first_pass_approval_rate_pct,
-            int(v[day].denial_value_usd) if day in v else 0,
-            int(v[day].total_scans_value_usd) if day in v else 0,
-        )
-        assert got == want, day
+def test_order_level_values_match_hand_worked_report(spark):
+    rows = value_measures(golden_logs(spark), start=START, end=END).where("org_id = 'org_a'").collect()
+    got = {r.report_date: (int(r.denial_value_usd), int(r.total_scans_value_usd)) for r in rows}
+    want = {d: v[-2:] for d, v in EXPECTED.items() if v[-1] > 0}
+    assert got == want
 
 
 def test_first_seen_window_boundaries(spark):
@@ -71,14 +55,12 @@ def test_summary_has_a_row_for_every_weekday(spark):
 def test_row_order_and_replays_change_nothing(spark):
     logs = golden_logs(spark)
     shuffled = logs.map(lambda _n, df: df.unionByName(df).orderBy(F.rand(7)))
-    a = daily_measures(logs, start=START, end=END).collect()
-    b = daily_measures(shuffled, start=START, end=END).collect()
+    a = report_measures(logs, start=START, end=END).collect()
+    b = report_measures(shuffled, start=START, end=END).collect()
     assert sorted(a) == sorted(b)
 
 
-def test_one_pass_measures_match_hand_worked_report(spark):
-    from cohortmetrics.operators.metrics import report_measures
-
+def test_measures_match_hand_worked_report(spark):
     rows = report_measures(golden_logs(spark), start=START, end=END).where("org_id = 'org_a'").collect()
     got = {
         r.report_date: (
