@@ -37,36 +37,6 @@ def orders_by_local_date(orders: DataFrame, rules: ReportRules = DEFAULT_RULES)
     return counts.select(*KEYS, "orders", is_weekend("report_date").alias("is_weekend"))
 
 
-def cases_by_date(flagged: DataFrame) -> DataFrame:
-    """Cases, first-seen rows and allotted share per tenant and date (weekends included)."""
-    agg = flagged.groupBy(*KEYS).agg(
-        F.count(F.lit(1)).alias("cases_added"),
-        count_where(F.col("first_seen")).alias("unique_cases_added"),
-        count_where(~F.col("unassigned")).alias("allotted_cases"),
-    )
-    return agg.select(
-        *KEYS,
-        "cases_added",
-        "unique_cases_added",
-        "allotted_cases",
-        safe_pct(F.col("allotted_cases"), F.col("cases_added")).alias("allotted_cases_pct"),
-    )
-
-
-def status_counts_by_date(cohort: DataFrame, logs: ChangeLogs, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
-    """Overlapping status and denial counts, with the first-pass rate, per tenant and date."""
-    rows = mark_denials(cohort, logs, rules)
-    status = F.col("auth_status")
-    agg = rows.groupBy(*KEYS).agg(
-        count_where(label_in(status, rules.authorized)).alias("authorized_count"),
-        count_where(label_in(status, rules.nar)).alias("nar_count"),
-        count_where(label_in(status, rules.pending)).alias("auth_pending_count"),
-        count_where(F.col("is_denial")).alias("denial_count"),
-    )
-    auth, den = F.col("authorized_count"), F.col("denial_count")
-    return agg.withColumn("first_pass_approval_rate_pct", safe_pct(auth, auth + den))
-
-
 def outcome_overlap_by_date(cohort: DataFrame, logs: ChangeLogs, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Cohort rows counted both as authorized/NAR/pending and as a denial."""
     rows = mark_denials(cohort, logs, rules)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmetrics.operators.cohort import ORDER_KEYS, current_demographics, current_orders
+from cohortmetrics.session import checkpoint_root
 from cohortmetrics.sources.change_logs import ChangeLogs
 
 
@@ -43,6 +44,7 @@ def patient_graph(logs: ChangeLogs) -> tuple[DataFrame, DataFrame]:
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(org_id, node, component)`` where component is the smallest node id reachable."""
+    checkpoint_root(edges.sparkSession)
     edges = edges.checkpoint()
     labels = nodes.select("org_id", "node", F.col("node").alias("label")).checkpoint()
     while True:

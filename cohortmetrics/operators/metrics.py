@@ -175,6 +175,7 @@ def report_measures(
         safe_pct(auth, auth + denials).alias("first_pass_approval_rate_pct"),
         "denial_value_usd",
         "total_scans_value_usd",
+        "allotted_cases",
     )
 
 

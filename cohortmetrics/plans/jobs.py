@@ -216,15 +216,25 @@ def denial_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cases_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cases, unique cases and allotted share per tenant and creation date."""
-    rows = cohort.creation_cohort(_logs(spark, tables_dir), RULES, with_status=False)
-    return diagnostics.cases_by_date(cohort.first_seen_flags(rows, RULES.lookback_days))
+    """Cases, unique cases and allotted share per tenant and creation date, weekends included."""
+    measures = metrics.report_measures(_logs(spark, tables_dir), RULES)
+    return measures.select(
+        "org_id", "report_date", "cases_added", "unique_cases_added", "allotted_cases", "allotted_cases_pct"
+    )
 
 
 def status_counts_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status and denial counts and first-pass rate per tenant and creation date."""
-    logs = _logs(spark, tables_dir)
-    return diagnostics.status_counts_by_date(cohort.creation_cohort(logs, RULES), logs, RULES)
+    """Status and denial counts and first-pass rate per tenant and creation date, weekends included."""
+    measures = metrics.report_measures(_logs(spark, tables_dir), RULES)
+    return measures.select(
+        "org_id",
+        "report_date",
+        "authorized_count",
+        "nar_count",
+        "auth_pending_count",
+        "denial_count",
+        "first_pass_approval_rate_pct",
+    )
 
 
 def orders_by_local_date(spark: SparkSession, tables_dir: str) -> DataFrame:
