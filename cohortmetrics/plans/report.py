@@ -1,9 +1,9 @@
 """Publishable report rows and the three ways to produce them.
 
-* :func:`daily_report` — one date, by default the weekday before ``as_of``;
-* :func:`rolling_restatement` — every weekday of the last N days, so late
-  status changes reach rows already published;
-* :func:`backfill` — every weekday of a date range.
+* :func:`daily_report_rows` — one date, by default the weekday before ``as_of``;
+* :func:`rolling_rows` — every weekday of the last N days, so late status
+  changes reach rows already published;
+* :func:`backfill_rows` — every weekday of a date range.
 
 They differ only in their date window; each is one Spark plan over all
 tenants and dates, followed by a single upsert into the report table.
@@ -73,10 +73,11 @@ def published_rows(
 ) -> DataFrame:
     """Report rows for the dates from start to end that would be written.
 
-    The nine cohort measures are joined to the dollar values on
-    ``(org_id, report_date)``; only dates with cases are kept (unless the
-    rules say otherwise), NULL percentages become 0.0 and the patient list
-    stays NULL when there are none.
+    The nine cohort measures and the two dollar values come from one pass
+    over the cohort (see :func:`report_measures`); only dates with cases are
+    kept (unless the rules say otherwise), NULL percentages become 0.0 and the
+    patient list stays NULL when there are none.  The order log is first
+    pruned to orders that can fall in the dates or their lookback.
     """
     tenants = report_tenants(logs)
     if start > end:
