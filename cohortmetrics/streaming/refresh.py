@@ -15,7 +15,7 @@ complete logs.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +81,7 @@ def refresh_rolling_report(
     rules: ReportRules = DEFAULT_RULES,
     days: int | None = None,
     files_per_trigger: int = 1,
+    after_batch: Callable[[int], None] | None = None,
 ) -> DataFrame:
     """Recompute and upsert the rolling report after every micro-batch.
 
@@ -89,7 +90,10 @@ def refresh_rolling_report(
     content when the refresh first starts is kept in ``work_dir`` as the base
     of every batch's upsert, so the final table does not depend on batch
     boundaries: a date that had cases only in an intermediate state gets its
-    base row back.  Returns the table's rows for the rolling dates.
+    base row back.  ``after_batch(batch_id)`` is called after each batch's
+    upsert, before the batch is recorded as done; an exception raised there
+    stops the stream, and the next run processes that batch again.  Returns
+    the table's rows for the rolling dates.
     """
     base = f"{work_dir}/base"
     upsert.snapshot_table(spark, report_table, base)
@@ -98,6 +102,8 @@ def refresh_rolling_report(
         logs = as_change_logs(session, states)
         rows = report.rolling_rows(logs, as_of, report.run_instant(), rules, days)
         upsert.restate_from_base(session, base, report_table, rows, f"{work_dir}/staging/batch={batch_id}")
+        if after_batch is not None:
+            after_batch(batch_id)
 
     _run(spark, landing, work_dir, publish, files_per_trigger)
     return rolling_report_rows(spark, report_table, as_of, rules, days)
