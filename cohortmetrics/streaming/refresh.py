@@ -112,11 +112,17 @@ def refresh_rolling_report(
 def rolling_report_rows(
     spark: SparkSession, report_table: str, as_of: dt.date, rules: ReportRules = DEFAULT_RULES, days: int | None = None
 ) -> DataFrame:
-    """Rows of the report table whose date is one of the rolling dates."""
+    """Rows of the report table for the rolling dates written by the latest restatement.
+
+    Every restatement rewrites all rolling dates with one run instant, so the
+    latest one is the rows with the newest ``last_updated``; older fresh rows
+    (from earlier runs on the same table) and stored rows are left out.
+    """
     bounds = rolling_bounds(as_of, rules.rolling_days if days is None else days)
     table = upsert.read_report_table(spark, report_table)
     if bounds is None:
         return table.where(F.lit(False)).select(*report.PUBLISHED_COLUMNS)
     d = F.col("report_date")
-    rows = table.where(d.between(F.lit(bounds[0]), F.lit(bounds[1])) & ~is_weekend(d) & (F.col("origin") == "fresh"))
-    return rows.select(*report.PUBLISHED_COLUMNS)
+    fresh = table.where(d.between(F.lit(bounds[0]), F.lit(bounds[1])) & ~is_weekend(d) & (F.col("origin") == "fresh"))
+    latest = fresh.agg(F.max("last_updated")).first()[0]
+    return fresh.where(F.col("last_updated") == F.lit(latest)).select(*report.PUBLISHED_COLUMNS)
