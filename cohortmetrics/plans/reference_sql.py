@@ -24,10 +24,22 @@ def reference_sql_names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.name.startswith("_"))
 
 
+VIEWS_MARK = "{current_views}"
+
+
 def reference_sql(name: str) -> str:
-    """The complete DuckDB statement for the job ``name``."""
+    """The complete DuckDB statement for the job ``name``.
+
+    A file normally continues the prelude's WITH list.  A file that must
+    change the inputs first (for example, cut the logs at an instant) starts
+    its own WITH list and marks with ``{current_views}`` where the prelude's
+    views follow.
+    """
     body = (SQL_DIR / f"{name}.sql").read_text()
     prelude = (SQL_DIR / PRELUDE).read_text()
+    if VIEWS_MARK in body:
+        views = prelude[prelude.index("WITH") + len("WITH"):]
+        return body.replace(VIEWS_MARK, "," + views)
     if not body.lstrip().startswith(","):
         body = "\n" + body
     return prelude + body
