@@ -1,0 +1 @@
+"""DataFrame operators: CDC state, cohort rows, measures, diagnostics, identities, scoring."""

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortmetrics.sources.report_store import normalize_stored_date, parse_instant
+
 # Sheet column headers in their fixed order: report date, the eleven
 # measures, last update.
 SHEET_HEADERS = (
@@ -62,3 +64,33 @@ def export_report(rows: DataFrame, path: str, headers=SHEET_HEADERS) -> None:
 def read_exported(spark: SparkSession, path: str) -> DataFrame:
     """Read exported sheets back as text cells (no type inference)."""
     return spark.read.option("header", True).option("inferSchema", False).csv(path)
+
+
+def read_exported_report(spark: SparkSession, path: str, headers=SHEET_HEADERS) -> DataFrame:
+    """Exported sheets as typed report rows; date cells go through the stored-date rules.
+
+    Unreadable date cells give a NULL ``report_date`` and the row is kept, as
+    for rows read from the spreadsheet itself.
+    """
+    cells = read_exported(spark, path)
+    label = dict(headers)
+    money = ("denial_value_usd", "total_scans_value_usd")
+    counts = ("cases_added", "unique_cases_added", "authorized_count", "nar_count", "auth_pending_count", "denial_count")
+    cols = [
+        F.col("org_id").cast("string"),
+        F.col("report_month").cast("string"),
+        normalize_stored_date(F.lit(None).cast("double"), F.col(label["report_date"])).alias("report_date"),
+    ]
+    for name, _ in headers[1:-1]:
+        c = F.col(label[name])
+        if name in counts:
+            c = c.try_cast("bigint")
+        elif name in money:
+            c = c.try_cast("decimal(18,2)")
+        elif name.endswith("_pct"):
+            c = c.try_cast("double")
+        else:
+            c = F.when(c != "", c)
+        cols.append(c.alias(name))
+    cols.append(parse_instant(F.col(label["last_updated"])).alias("last_updated"))
+    return cells.select(*cols)

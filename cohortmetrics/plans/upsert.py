@@ -63,9 +63,14 @@ def fresh_as_table_rows(rows: DataFrame) -> DataFrame:
     return _table_layout(rows.withColumn("origin", F.lit("fresh")).withColumn("row_number", F.lit(None)))
 
 
-def read_report_table(spark: SparkSession, path: str) -> DataFrame:
-    """The report table with its declared types (partition values are not inferred)."""
-    return spark.read.schema(REPORT_TABLE_SCHEMA).parquet(path).select(*TABLE_COLUMNS)
+def read_report_table(spark: SparkSession, path: str, months: list[str] | None = None) -> DataFrame:
+    """The report table with its declared types (partition values are not inferred).
+
+    ``months`` limits the read to those ``report_month`` partitions, which
+    Spark prunes at file listing.
+    """
+    table = spark.read.schema(REPORT_TABLE_SCHEMA).parquet(path).select(*TABLE_COLUMNS)
+    return table if months is None else table.where(F.col("report_month").isin(list(months)))
 
 
 def write_report_table(rows: DataFrame, path: str) -> None:

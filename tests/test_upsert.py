@@ -70,3 +70,25 @@ def test_upsert_replaces_and_appends(spark):
     upsert_report(spark, table, updates, f"{tmp}/s2")
     again = read_report_table(spark, table).collect()
     assert sorted(map(tuple, again), key=str) == sorted(map(tuple, rows), key=str)
+
+
+def test_export_round_trip(spark):
+    from cohortmetrics.plans.export import export_report, read_exported_report
+
+    tmp = f"{checkpoint_root(spark)}/export-{uuid.uuid4().hex[:8]}"
+    rows = fresh_rows(spark, [dt.date(2024, 1, 8), dt.date(2024, 1, 9), dt.date(2024, 2, 1)])
+    export_report(rows, f"{tmp}/sheets")
+    back = read_exported_report(spark, f"{tmp}/sheets")
+    cols = rows.columns
+    want = sorted(tuple(r[c] for c in cols) for r in rows.collect())
+    got = sorted(tuple(r[c] for c in cols) for r in back.select(*cols).collect())
+    assert got == want
+    months = {r.report_month for r in read_report_months(spark, rows, tmp)}
+    assert months == {"2024-01_summary"}
+
+
+def read_report_months(spark, rows, tmp):
+    from cohortmetrics.plans.upsert import read_report_table, write_report_table
+
+    write_report_table(rows.withColumn("origin", F.lit("fresh")).withColumn("row_number", F.lit(None)), f"{tmp}/t")
+    return read_report_table(spark, f"{tmp}/t", months=["2024-01_summary"]).collect()
