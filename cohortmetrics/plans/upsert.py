@@ -105,11 +105,24 @@ def merge_report_rows(existing: DataFrame, fresh: DataFrame) -> DataFrame:
     return _table_layout(carried).unionByName(fresh)
 
 
+def stage_fresh(spark: SparkSession, fresh: DataFrame, staging: str) -> DataFrame:
+    """Compute the fresh rows once and read them back from ``staging``.
+
+    The merge uses the fresh rows three times (touched months, replaced keys,
+    new rows); staging them keeps the report computation from running three
+    times.  Fresh rows are one per tenant and date, so the copy is small.
+    """
+    rows = fresh_as_table_rows(fresh)
+    rows.write.mode("overwrite").parquet(staging)
+    return spark.read.schema(rows.schema).parquet(staging)
+
+
 def upsert_report(spark: SparkSession, path: str, fresh: DataFrame, staging: str) -> None:
     """Merge ``fresh`` rows into the table at ``path``; one write for all months."""
-    merged = merge_report_rows(read_report_table(spark, path), fresh)
-    merged.write.mode("overwrite").parquet(staging)
-    write_report_table(spark.read.schema(merged.schema).parquet(staging), path)
+    staged = stage_fresh(spark, fresh, f"{staging}/fresh")
+    merged = merge_report_rows(read_report_table(spark, path), staged)
+    merged.write.mode("overwrite").parquet(f"{staging}/merged")
+    write_report_table(spark.read.schema(merged.schema).parquet(f"{staging}/merged"), path)
 
 
 def restate_from_base(spark: SparkSession, base: str, path: str, fresh: DataFrame, staging: str) -> None:
@@ -122,13 +135,14 @@ def restate_from_base(spark: SparkSession, base: str, path: str, fresh: DataFram
     rewriting it whole from a staged copy is cheap.
     """
     existing = read_report_table(spark, base)
-    touched = fresh_as_table_rows(fresh).select(*PARTITION_COLUMNS).distinct()
+    staged = stage_fresh(spark, fresh, f"{staging}/fresh")
+    touched = staged.select(*PARTITION_COLUMNS).distinct()
     untouched = existing.join(touched, PARTITION_COLUMNS, "left_anti")
-    merged = _table_layout(untouched).unionByName(merge_report_rows(existing, fresh))
-    merged.write.mode("overwrite").parquet(staging)
+    merged = _table_layout(untouched).unionByName(merge_report_rows(existing, staged))
+    merged.write.mode("overwrite").parquet(f"{staging}/merged")
     (
         spark.read.schema(merged.schema)
-        .parquet(staging)
+        .parquet(f"{staging}/merged")
         .repartition(*PARTITION_COLUMNS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
