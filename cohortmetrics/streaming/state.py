@@ -3,20 +3,23 @@
 Change records land as Parquet files in one folder per log.  A Structured
 Streaming query reads the folders (all logs in one query, tagged by log
 name) and, per micro-batch, merges the new records into a compacted state
-table per log: the newest version of every ``(org_id, key)``, tombstones
-included.  Because the merge keeps the newest version by the version order,
-the state does not depend on batch boundaries, arrival order or replays, and
-a late record older than the stored version changes nothing.
+per log: the newest version of every ``(org_id, key)``, tombstones included.
+Because the merge keeps the newest version by the version order, the state
+does not depend on batch boundaries, arrival order or replays, and a late
+record older than the stored version changes nothing.
 
 There is no watermark: the report exists to show late changes, so no record
 is dropped for being late.  ``row_number`` is not allowed on a streaming
 DataFrame, so the merge runs in ``foreachBatch`` on each batch as a static
 DataFrame.
 
-State snapshots are written per batch id (``<state>/<log>/batch=<id>``).  A
-batch that is processed again after a failure overwrites its own snapshot
-from the previous batch's snapshot, so reprocessing is idempotent, and the
-stream's checkpoint records which batches are done.
+Layout.  Each log's state is split into hash buckets of its key.  Batch
+``n`` writes new snapshots only for the buckets its records touch
+(``<state>/<log>/batch=<n>/bucket=<b>``), and a manifest records, per log
+and bucket, which batch holds the bucket's latest snapshot (at most
+``logs x buckets`` rows per batch).  Snapshots are never modified: a batch
+processed again after a failure reads the manifest of the batches before it
+and overwrites only its own snapshots, so reprocessing is idempotent.
 """
 
 from __future__ import annotations
@@ -25,29 +28,72 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from cohortmetrics.operators.cdc import merge_versions
 from cohortmetrics.sources.change_logs import LOG_SPECS, ChangeLogs, LogSpec
 
 LOG_TAG = "_log"
+BUCKET = "bucket"
 
 BatchHook = Callable[[SparkSession, Mapping[str, DataFrame], int], None]
 
+MANIFEST_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("log", T.StringType()),
+        T.StructField(BUCKET, T.IntegerType()),
+        T.StructField("snapshot_batch", T.LongType()),
+    ]
+)
+
+# Latest snapshot batch per bucket, for one log: {bucket: batch}.
+Placement = dict[int, int]
+
+
+def _root(state_root: str) -> str:
+    return state_root.rstrip("/")
+
+
+def _manifest(state_root: str) -> str:
+    return f"{_root(state_root)}/_manifest"
+
 
 def snapshot_path(state_root: str, log: str, batch_id: int) -> str:
-    return f"{state_root.rstrip('/')}/{log}/batch={batch_id}"
+    return f"{_root(state_root)}/{log}/batch={batch_id}"
+
+
+def bucket_of(spec: LogSpec, buckets: int):
+    return F.pmod(F.xxhash64(F.col("org_id"), F.col(spec.key)), F.lit(buckets)).cast("int")
 
 
 def empty_state(spark: SparkSession, spec: LogSpec) -> DataFrame:
     return spark.createDataFrame([], spec.schema)
 
 
-def read_snapshot(spark: SparkSession, state_root: str, spec: LogSpec, batch_id: int) -> DataFrame:
-    """The compacted state after ``batch_id``; empty before the first batch."""
-    if batch_id < 0:
+def read_placement(spark: SparkSession, state_root: str, before: int) -> tuple[int, dict[str, Placement]]:
+    """The last completed batch before ``before`` and its bucket placement per log."""
+    try:
+        manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(_manifest(state_root))
+        last = manifest.where(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
+    except AnalysisException:
+        return -1, {}
+    if last is None:
+        return -1, {}
+    rows = manifest.where(F.col("batch_id") == last).distinct().collect()
+    placement: dict[str, Placement] = {}
+    for r in rows:
+        placement.setdefault(r.log, {})[r[BUCKET]] = r.snapshot_batch
+    return int(last), placement
+
+
+def read_state(spark: SparkSession, state_root: str, spec: LogSpec, placement: Placement) -> DataFrame:
+    """The compacted state of one log assembled from its buckets' latest snapshots."""
+    if not placement:
         return empty_state(spark, spec)
-    return spark.read.schema(spec.schema).parquet(snapshot_path(state_root, spec.name, batch_id))
+    paths = [f"{snapshot_path(state_root, spec.name, b)}/{BUCKET}={k}" for k, b in sorted(placement.items())]
+    return spark.read.schema(spec.schema).parquet(*paths).select(*[f.name for f in spec.schema.fields])
 
 
 def change_stream(spark: SparkSession, landing: Mapping[str, str], files_per_trigger: int = 1) -> DataFrame:
@@ -69,19 +115,36 @@ def change_stream(spark: SparkSession, landing: Mapping[str, str], files_per_tri
 
 
 def merge_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: int, state_root: str, logs: list[str]
-) -> dict[str, DataFrame]:
-    """Merge one micro-batch into every log's state and write the new snapshots."""
-    states = {}
+    spark: SparkSession, batch: DataFrame, batch_id: int, state_root: str, logs: list[str], buckets: int
+) -> tuple[dict[str, DataFrame], dict[str, Placement]]:
+    """Merge one micro-batch into every log's state, rewriting only touched buckets."""
+    _, previous = read_placement(spark, state_root, batch_id)
+    states, placement = {}, {}
     for name in logs:
         spec = LOG_SPECS[name]
-        previous = read_snapshot(spark, state_root, spec, batch_id - 1)
-        changes = batch.where(F.col(LOG_TAG) == name).select(*[f.name for f in spec.schema.fields])
-        merged = merge_versions(previous, changes, spec.key)
-        target = snapshot_path(state_root, name, batch_id)
-        merged.write.mode("overwrite").parquet(target)
-        states[name] = spark.read.schema(spec.schema).parquet(target)
-    return states
+        columns = [f.name for f in spec.schema.fields]
+        changes = batch.where(F.col(LOG_TAG) == name).select(*columns).withColumn(BUCKET, bucket_of(spec, buckets))
+        touched = sorted(r[0] for r in changes.select(BUCKET).distinct().collect())
+        old = dict(previous.get(name, {}))
+        if touched:
+            base = read_state(spark, state_root, spec, {k: b for k, b in old.items() if k in touched})
+            merged = merge_versions(base, changes.drop(BUCKET), spec.key).withColumn(BUCKET, bucket_of(spec, buckets))
+            merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(
+                snapshot_path(state_root, name, batch_id)
+            )
+            # Every touched bucket keeps at least the newest version of each key it received.
+            for k in touched:
+                old[k] = batch_id
+        placement[name] = old
+        states[name] = read_state(spark, state_root, spec, old)
+    return states, placement
+
+
+def record_batch(spark: SparkSession, state_root: str, batch_id: int, placement: Mapping[str, Placement]) -> None:
+    """Append the batch's bucket placement; a batch counts as complete once recorded."""
+    rows = [(batch_id, log, k, b) for log, buckets in placement.items() for k, b in buckets.items()]
+    rows.append((batch_id, "", -1, batch_id))
+    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(_manifest(state_root))
 
 
 def run_change_streams(
@@ -91,23 +154,27 @@ def run_change_streams(
     checkpoint: str,
     on_batch: BatchHook | None = None,
     files_per_trigger: int = 1,
+    buckets: int = 16,
 ) -> int:
     """Process every record now in the landing folders; return the last batch id.
 
     ``on_batch(spark, states, batch_id)`` runs after each batch's snapshots
     are written, with the compacted state of every log.  The query stops
     when the folders are drained (``availableNow``); running it again with the
-    same checkpoint resumes where it stopped.
+    same checkpoint resumes where it stopped.  ``buckets`` sets how finely the
+    state is split; a batch rewrites only the buckets it touches.
     """
     logs = list(landing)
-    last = {"id": last_committed_batch(spark, state_root, logs)}
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        states = merge_batch(spark, batch, batch_id, state_root, logs)
-        if on_batch is not None:
-            on_batch(spark, states, batch_id)
-        record_batch(spark, state_root, batch_id)
-        last["id"] = max(last["id"], batch_id)
+        batch = batch.persist()
+        try:
+            states, placement = merge_batch(spark, batch, batch_id, state_root, logs, buckets)
+            if on_batch is not None:
+                on_batch(spark, states, batch_id)
+            record_batch(spark, state_root, batch_id, placement)
+        finally:
+            batch.unpersist()
 
     query = (
         change_stream(spark, landing, files_per_trigger)
@@ -117,32 +184,18 @@ def run_change_streams(
         .start()
     )
     query.awaitTermination()
-    return last["id"]
-
-
-def _head(state_root: str) -> str:
-    return f"{state_root.rstrip('/')}/_head"
-
-
-def record_batch(spark: SparkSession, state_root: str, batch_id: int) -> None:
-    """Note that every snapshot and hook of ``batch_id`` is complete."""
-    spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id")).write.mode("append").parquet(
-        _head(state_root)
-    )
+    return last_committed_batch(spark, state_root)
 
 
 def last_committed_batch(spark: SparkSession, state_root: str, logs: list[str] | None = None) -> int:
-    """Largest batch id whose snapshots are complete, or -1 before the first batch."""
-    try:
-        top = spark.read.parquet(_head(state_root)).agg(F.max("batch_id")).first()[0]
-    except AnalysisException:
-        return -1
-    return -1 if top is None else int(top)
+    """Largest completed batch id, or -1 before the first batch."""
+    return read_placement(spark, state_root, 2**62)[0]
 
 
 def final_states(spark: SparkSession, state_root: str, logs: list[str], batch_id: int) -> dict[str, DataFrame]:
     """The compacted state of each log after ``batch_id``."""
-    return {name: read_snapshot(spark, state_root, LOG_SPECS[name], batch_id) for name in logs}
+    _, placement = read_placement(spark, state_root, batch_id + 1)
+    return {name: read_state(spark, state_root, LOG_SPECS[name], placement.get(name, {})) for name in logs}
 
 
 def as_change_logs(spark: SparkSession, states: Mapping[str, DataFrame]) -> ChangeLogs:
