@@ -3,10 +3,12 @@
 The table is Parquet partitioned by ``org_id`` and ``report_month``.  An
 upsert rewrites only the months that receive updates, with dynamic partition
 overwrite: rows of those months whose ``(org_id, report_month, report_date)``
-is not updated are carried forward, other months are not touched.  The merged
-months are first written to a staging folder, so a lost executor during the
-final overwrite re-reads stable files instead of the table being replaced.
-A skipped date is never deleted.  A single writer per table is assumed.
+is not updated are carried forward, other months are not touched.  The fresh
+rows are computed once into a staging folder; the merged months are written
+to Spark's own staging area and replace the old months only at job commit,
+so a task retried after a lost executor re-reads unchanged files.  A skipped
+date is never deleted.  A single writer per table is assumed; replacing
+several months at commit is not atomic across months.
 """
 
 from __future__ import annotations
@@ -120,9 +122,7 @@ def stage_fresh(spark: SparkSession, fresh: DataFrame, staging: str) -> DataFram
 def upsert_report(spark: SparkSession, path: str, fresh: DataFrame, staging: str) -> None:
     """Merge ``fresh`` rows into the table at ``path``; one write for all months."""
     staged = stage_fresh(spark, fresh, f"{staging}/fresh")
-    merged = merge_report_rows(read_report_table(spark, path), staged)
-    merged.write.mode("overwrite").parquet(f"{staging}/merged")
-    write_report_table(spark.read.schema(merged.schema).parquet(f"{staging}/merged"), path)
+    write_report_table(merge_report_rows(read_report_table(spark, path), staged), path)
 
 
 def restate_from_base(spark: SparkSession, base: str, path: str, fresh: DataFrame, staging: str) -> None:
@@ -132,18 +132,16 @@ def restate_from_base(spark: SparkSession, base: str, path: str, fresh: DataFram
     refresh): every restatement starts from the same base, so a row that an
     earlier restatement published for a date that has since lost its cases
     does not linger.  The report table is an aggregate (tenants x days), so
-    rewriting it whole from a staged copy is cheap.
+    rewriting it whole is cheap; if a rewrite fails, processing the batch
+    again rebuilds it from the base.
     """
     existing = read_report_table(spark, base)
     staged = stage_fresh(spark, fresh, f"{staging}/fresh")
     touched = staged.select(*PARTITION_COLUMNS).distinct()
     untouched = existing.join(touched, PARTITION_COLUMNS, "left_anti")
     merged = _table_layout(untouched).unionByName(merge_report_rows(existing, staged))
-    merged.write.mode("overwrite").parquet(f"{staging}/merged")
     (
-        spark.read.schema(merged.schema)
-        .parquet(f"{staging}/merged")
-        .repartition(*PARTITION_COLUMNS)
+        merged.repartition(*PARTITION_COLUMNS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*PARTITION_COLUMNS)
