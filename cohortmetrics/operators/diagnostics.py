@@ -7,14 +7,13 @@ replication feed (volume per day, orphans, replays, hot keys).
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortmetrics.functions.dates import is_weekend, local_date, month_label
 from cohortmetrics.functions.labels import label_in, normalize_label
-from cohortmetrics.functions.measures import MONEY, count_where, safe_pct
+from cohortmetrics.functions.measures import MONEY, count_where
 from cohortmetrics.operators.cdc import TENANT, current_state, is_tombstone
 from cohortmetrics.operators.cohort import (
     ORDER_KEYS,
