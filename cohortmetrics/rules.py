@@ -8,8 +8,11 @@ stored lower-cased here.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import json
+from collections.abc import Mapping
+from dataclasses import dataclass, field, fields
 from decimal import Decimal
+from pathlib import Path
 
 # Characters a word pattern must not touch on either side: ASCII letters,
 # digits and underscore, the same boundary a regex engine with ASCII-only
@@ -69,5 +72,42 @@ class ReportRules:
         if self.lookback_days < 0:
             raise ValueError("lookback_days must be >= 0")
 
+    @classmethod
+    def from_mapping(cls, settings: Mapping) -> "ReportRules":
+        """Rules from a plain mapping (e.g. parsed JSON); absent keys keep their defaults.
+
+        ``price_rules`` is a list of ``{"pattern": ..., "price": ...}`` in
+        priority order; label sets are lists of strings.
+        """
+        known = {f.name for f in fields(cls)}
+        unknown = set(settings) - known
+        if unknown:
+            raise ValueError(f"unknown report settings: {sorted(unknown)}")
+        values = {}
+        for name, value in settings.items():
+            if name == "price_rules":
+                value = tuple(PriceRule(r["pattern"], Decimal(str(r["price"]))) for r in value)
+            elif isinstance(value, list):
+                value = tuple(value)
+            values[name] = value
+        return cls(**values)
+
+    def to_mapping(self) -> dict:
+        """A JSON-ready mapping that :meth:`from_mapping` reads back."""
+        out = {}
+        for f in fields(self):
+            value = getattr(self, f.name)
+            if f.name == "price_rules":
+                value = [{"pattern": r.pattern, "price": str(r.price)} for r in value]
+            elif isinstance(value, tuple):
+                value = list(value)
+            out[f.name] = value
+        return out
+
+
+def load_rules(path: str | Path) -> ReportRules:
+    """Read report rules from a JSON file on the machine that builds the plan."""
+    return ReportRules.from_mapping(json.loads(Path(path).read_text()))
+
 
 DEFAULT_RULES = ReportRules()
