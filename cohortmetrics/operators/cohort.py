@@ -19,6 +19,7 @@ from cohortmetrics.functions.labels import label_in, normalize_label, normalize_
 from cohortmetrics.functions.pricing import price_by_pattern
 from cohortmetrics.operators.cdc import current_state
 from cohortmetrics.rules import DEFAULT_RULES, ReportRules
+from cohortmetrics.session import checkpoint_root
 from cohortmetrics.sources.change_logs import ChangeLogs
 
 ORDER_KEYS = ["org_id", "order_id"]
@@ -220,7 +221,11 @@ def first_seen_flags(cohort: DataFrame, days: int) -> DataFrame:
 
     The flags join back on ``(org_id, case_key, report_date)``.  Rows with a
     NULL key are spread by order id instead of sharing one join partition.
+    The cohort feeds both the flags and the join, so it is checkpointed once
+    to the shared checkpoint folder rather than rebuilt from the logs twice.
     """
+    checkpoint_root(cohort.sparkSession)
+    cohort = cohort.checkpoint()
     flags = case_first_seen(cohort, days).select(
         "org_id",
         F.col("case_key").alias("_key"),
