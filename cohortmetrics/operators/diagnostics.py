@@ -98,26 +98,23 @@ def orders_across_tenants(logs: ChangeLogs) -> DataFrame:
 
 
 def orphan_change_records(logs: ChangeLogs) -> DataFrame:
-    """Live status, demographics and comment records with no live order of their tenant."""
+    """Live status, demographics and comment records with no live order of their tenant.
+
+    The three logs' live records are tagged and unioned first, so the live
+    orders are built and joined once.
+    """
     live_orders = current_orders(logs).select(*ORDER_KEYS).withColumn("_order_live", F.lit(True))
-    children = [
-        ("status_log", current_state(logs.statuses, "order_id").select(*ORDER_KEYS)),
-        ("demographics_log", current_state(logs.demographics, "id").select(*ORDER_KEYS)),
-        ("comment_log", current_state(logs.comments, "id").select(*ORDER_KEYS)),
-    ]
-    parts = []
-    for name, live in children:
-        marked = live.join(live_orders, ORDER_KEYS, "left")
-        parts.append(
-            marked.groupBy("org_id").agg(
-                count_where(F.col("_order_live").isNull()).alias("orphan_count"),
-                F.count(F.lit(1)).alias("live_count"),
-            ).select(F.lit(name).alias("log"), "org_id", "orphan_count", "live_count")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("orphan_count") > 0)
+    children = (
+        current_state(logs.statuses, "order_id").select(F.lit("status_log").alias("log"), *ORDER_KEYS)
+        .unionByName(current_state(logs.demographics, "id").select(F.lit("demographics_log").alias("log"), *ORDER_KEYS))
+        .unionByName(current_state(logs.comments, "id").select(F.lit("comment_log").alias("log"), *ORDER_KEYS))
+    )
+    marked = children.join(live_orders, ORDER_KEYS, "left")
+    counts = marked.groupBy("log", "org_id").agg(
+        count_where(F.col("_order_live").isNull()).alias("orphan_count"),
+        F.count(F.lit(1)).alias("live_count"),
+    )
+    return counts.where(F.col("orphan_count") > 0)
 
 
 def change_volume_by_day(logs: ChangeLogs, rules: ReportRules = DEFAULT_RULES) -> DataFrame:

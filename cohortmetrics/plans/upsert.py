@@ -20,6 +20,7 @@ from pyspark.sql.utils import AnalysisException
 
 from cohortmetrics.functions.dates import is_weekend, month_label
 from cohortmetrics.functions.measures import MONEY
+from cohortmetrics.session import checkpoint_root
 from cohortmetrics.sources.report_store import MEASURE_COLUMNS, parse_instant
 
 PARTITION_COLUMNS = ["org_id", "report_month"]
@@ -196,9 +197,12 @@ def restatement_changes(fresh: DataFrame, stored: DataFrame, dates: DataFrame) -
     """Classify each tenant and rolling date as insert, update, same or kept.
 
     ``stored`` rows are limited to the rolling ``dates``; every stored copy is
-    compared with the fresh row in all eleven measures.
+    compared with the fresh row in all eleven measures.  The fresh rows (one
+    per tenant and date) are used twice, so they are checkpointed once.
     """
     keys = ["org_id", "report_date"]
+    checkpoint_root(fresh.sparkSession)
+    fresh = fresh.checkpoint()
     s = stored.join(F.broadcast(dates), ["report_date"], "left_semi").select(
         *keys, *[F.col(c).alias("s_" + c) for c in MEASURE_COLUMNS]
     )
