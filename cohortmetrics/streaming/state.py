@@ -205,3 +205,15 @@ def as_change_logs(spark: SparkSession, states: Mapping[str, DataFrame]) -> Chan
         return states[name] if name in states else empty_state(spark, LOG_SPECS[name])
 
     return ChangeLogs(get("order_log"), get("status_log"), get("demographics_log"), get("comment_log"))
+
+
+def latest_change_logs(spark: SparkSession, state_root: str, logs: list[str] | None = None) -> ChangeLogs:
+    """The compacted state after the last completed batch, usable wherever raw logs are.
+
+    Each key has one row (its newest version, tombstones kept), so current
+    state, cohorts and every report computed from it equal those computed
+    from the full logs, at the cost of the state rather than the history.
+    """
+    names = list(LOG_SPECS) if logs is None else logs
+    last = last_committed_batch(spark, state_root)
+    return as_change_logs(spark, final_states(spark, state_root, names, last))

@@ -63,3 +63,17 @@ def test_report_refresh_equals_rolling_restatement(spark, small_tables_dir):
     cols = [c for c in want.columns if c != "last_updated"]
     assert spark_rows(got, cols) == spark_rows(want, cols)
     assert got.groupBy("org_id", "report_date").count().where("count > 1").count() == 0
+
+
+def test_report_from_compacted_state_equals_report_from_logs(spark, small_tables_dir):
+    from cohortmetrics.operators.metrics import daily_summary
+    from cohortmetrics.streaming.state import latest_change_logs, run_change_streams
+
+    work = workdir(spark, "state")
+    logs = ["order_log", "status_log", "demographics_log", "comment_log"]
+    landing = land(spark, small_tables_dir, f"{work}/landing", logs)
+    run_change_streams(spark, landing, f"{work}/state", f"{work}/checkpoint", files_per_trigger=2)
+    start, end = dt.date(2025, 3, 3), dt.date(2025, 8, 29)
+    got = daily_summary(latest_change_logs(spark, f"{work}/state"), start, end)
+    want = daily_summary(load_logs(spark, small_tables_dir), start, end)
+    assert spark_rows(got, want.columns) == spark_rows(want, want.columns)
