@@ -277,6 +277,11 @@ def value_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.value_by_outcome(_logs(spark, tables_dir), START, SUMMARY_END, RULES)
 
 
+def report_date_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dates of the daily, rolling and backfill runs for every tenant."""
+    return report.run_date_spine(_logs(spark, tables_dir), AS_OF, START, BACKFILL_END, RULES)
+
+
 def publish_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each tenant and calendar date would be published, and why not."""
     return report.publish_gate(_logs(spark, tables_dir), GATE_START, GATE_END, RULES)

@@ -153,6 +153,34 @@ def backfill_rows(
     return published_rows(logs, start, start if end is None else end, run_at, rules)
 
 
+def run_date_spine(
+    logs: ChangeLogs,
+    as_of: dt.date,
+    backfill_start: dt.date,
+    backfill_end: dt.date | None = None,
+    rules: ReportRules = DEFAULT_RULES,
+) -> DataFrame:
+    """The dates each run mode would compute, per tenant: ``(mode, org_id, report_date)``.
+
+    ``daily`` is the weekday before ``as_of``; ``rolling`` the weekdays among
+    the last ``rules.rolling_days`` calendar days ending at ``as_of``;
+    ``backfill`` the weekdays from ``backfill_start`` through ``backfill_end``
+    (default: the start).  Generated per tenant, not by a join.
+    """
+    tenants = report_tenants(logs)
+    day = prior_weekday_of(as_of)
+    spines = [("daily", day, day)]
+    bounds = rolling_bounds(as_of, rules.rolling_days)
+    if bounds is not None:
+        spines.append(("rolling", bounds[0], bounds[1]))
+    spines.append(("backfill", backfill_start, backfill_start if backfill_end is None else backfill_end))
+    out = None
+    for mode, lo, hi in spines:
+        part = tenant_spine(tenants, lo, hi).select(F.lit(mode).alias("mode"), *KEYS)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def publish_gate(
     logs: ChangeLogs, start: dt.date, end: dt.date, rules: ReportRules = DEFAULT_RULES
 ) -> DataFrame:

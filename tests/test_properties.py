@@ -43,3 +43,16 @@ def test_reversed_range_is_empty(spark, small_tables_dir):
 def test_denial_value_never_exceeds_total(spark, small_tables_dir):
     rows = backfill_rows(load_logs(spark, small_tables_dir), dt.date(2025, 3, 3), RUN_AT, dt.date(2025, 8, 29))
     assert rows.where(F.col("denial_value_usd") > F.col("total_scans_value_usd")).count() == 0
+
+
+def test_run_date_spine(spark, small_tables_dir):
+    from cohortmetrics.plans.report import run_date_spine
+
+    logs = load_logs(spark, small_tables_dir)
+    spine = run_date_spine(logs, dt.date(2025, 9, 1), dt.date(2025, 3, 3), dt.date(2025, 3, 9))
+    tenants = logs.orders.where("org_id IS NOT NULL").select("org_id").distinct().count()
+    per_mode = {r["mode"]: r["count"] for r in spine.groupBy("mode").count().collect()}
+    # 2025-08-03 is a Sunday: the rolling window holds the 21 weekdays 2025-08-04 .. 2025-09-01.
+    assert per_mode == {"daily": tenants, "rolling": 21 * tenants, "backfill": 5 * tenants}
+    daily = {r.report_date for r in spine.where("mode = 'daily'").collect()}
+    assert daily == {dt.date(2025, 8, 29)}
