@@ -92,3 +92,24 @@ def read_report_months(spark, rows, tmp):
 
     write_report_table(rows.withColumn("origin", F.lit("fresh")).withColumn("row_number", F.lit(None)), f"{tmp}/t")
     return read_report_table(spark, f"{tmp}/t", months=["2024-01_summary"]).collect()
+
+
+def test_backfill_rerun_changes_only_last_updated(spark, small_tables_dir):
+    from cohortmetrics.plans.report import backfill_rows, run_instant
+    from cohortmetrics.sources import load_logs
+
+    tmp = f"{checkpoint_root(spark)}/rerun-{uuid.uuid4().hex[:8]}"
+    table = f"{tmp}/table"
+    seed_report_table(read_stored_report(spark, f"{small_tables_dir}/report_rows.parquet"), table)
+    logs = load_logs(spark, small_tables_dir)
+
+    def snapshot():
+        rows = read_report_table(spark, table).drop("last_updated").collect()
+        return sorted(map(tuple, rows), key=str)
+
+    upsert_report(spark, table, backfill_rows(logs, dt.date(2025, 3, 3), run_instant(), dt.date(2025, 4, 30)), f"{tmp}/s1")
+    first = snapshot()
+    upsert_report(spark, table, backfill_rows(logs, dt.date(2025, 3, 3), run_instant(), dt.date(2025, 4, 30)), f"{tmp}/s2")
+    assert snapshot() == first
+    months = {r.report_month for r in read_report_table(spark, table).where("origin = 'fresh'").collect()}
+    assert months == {"2025-03_summary", "2025-04_summary"}
