@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cohortmetrics.functions.dates import rolling_spine
 from cohortmetrics.functions.pricing import price_by_pattern
 from cohortmetrics.operators import cdc, cohort, diagnostics, identity, metrics, scoring
+from cohortmetrics.operators.window import logs_for_dates
 from cohortmetrics.plans import export, report, upsert
 from cohortmetrics.rules import DEFAULT_RULES
 from cohortmetrics.session import prepare_session, shared_work_dir
@@ -143,7 +144,8 @@ def creation_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookback_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cohort rows within the lookback window before the June report dates."""
-    rows = cohort.creation_cohort(_logs(spark, tables_dir), RULES, with_status=False)
+    logs = logs_for_dates(_logs(spark, tables_dir), LOOKBACK_START - dt.timedelta(days=RULES.lookback_days), LOOKBACK_END)
+    rows = cohort.creation_cohort(logs, RULES, with_status=False)
     return cohort.lookback_orders(rows, LOOKBACK_START, LOOKBACK_END, RULES.lookback_days)
 
 

@@ -185,7 +185,7 @@ def publish_gate(
     logs: ChangeLogs, start: dt.date, end: dt.date, rules: ReportRules = DEFAULT_RULES
 ) -> DataFrame:
     """For each tenant and calendar date: would a report row be written, and if not, why."""
-    cohort = creation_cohort(logs, rules, with_status=False)
+    cohort = creation_cohort(logs_for_dates(logs, start, end), rules, with_status=False)
     counts = (
         cohort.where(F.col("report_date").between(F.lit(start), F.lit(end)))
         .groupBy(*KEYS)
