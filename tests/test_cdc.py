@@ -1,6 +1,10 @@
 """Current-state rules on small made-up logs."""
 
 import datetime as dt
+import random
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from cohortmetrics.operators.cdc import compact_log, current_state, merge_versions
 from cohortmetrics.sources.change_logs import STATUS_LOG
@@ -66,3 +70,20 @@ def test_merge_keeps_tombstones_and_ignores_late_older_versions(spark):
     assert live(merged) == {}
     twice = merge_versions(merged, late, "order_id")
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, merged.collect()))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.integers(0, 10_000), st.integers(2, 5))
+def test_any_batch_split_gives_the_same_state(spark, seed, batches):
+    from golden import STATUSES, version
+
+    rows = [(o, "org_a", s, *version(v), ct) for o, s, v, ct in STATUSES]
+    rng = random.Random(seed)
+    arrivals = rows + rng.sample(rows, 3)  # a few replays
+    rng.shuffle(arrivals)
+    cuts = sorted(rng.sample(range(1, len(arrivals)), batches - 1))
+    pieces = [arrivals[a:b] for a, b in zip([0, *cuts], [*cuts, len(arrivals)])]
+    state = spark.createDataFrame([], STATUS_LOG.schema)
+    for piece in pieces:
+        state = merge_versions(state, spark.createDataFrame(piece, STATUS_LOG.schema), "order_id")
+    assert live(state) == live(spark.createDataFrame(rows, STATUS_LOG.schema))
