@@ -56,3 +56,18 @@ def test_run_date_spine(spark, small_tables_dir):
     assert per_mode == {"daily": tenants, "rolling": 21 * tenants, "backfill": 5 * tenants}
     daily = {r.report_date for r in spine.where("mode = 'daily'").collect()}
     assert daily == {dt.date(2025, 8, 29)}
+
+
+def test_lookback_boundaries(spark, small_tables_dir):
+    from pyspark.sql import functions as F
+
+    from cohortmetrics.operators.cohort import creation_cohort, lookback_orders
+
+    cohort = creation_cohort(load_logs(spark, small_tables_dir), with_status=False)
+    start, end = dt.date(2025, 6, 2), dt.date(2025, 6, 30)
+    zero = lookback_orders(cohort, start, end, 0)
+    plain = cohort.where(F.col("report_date").between(start, end)).select(*zero.columns)
+    assert spark_rows(zero, zero.columns) == spark_rows(plain, zero.columns)
+    assert lookback_orders(cohort, end, start, 30).count() == 0
+    wide = lookback_orders(cohort, start, end, 30)
+    assert wide.agg(F.min("report_date")).first()[0] >= start - dt.timedelta(days=30)
