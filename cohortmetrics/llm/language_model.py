@@ -32,7 +32,7 @@ from cohortmetrics.llm.storage import stored
 from cohortmetrics.llm.texts import mixed, utf8, word_hashes
 
 END, START = np.uint64(0xE2D), np.uint64(0x57A27)
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 BUCKETS = 48
 HALVES = 2
 
@@ -58,6 +58,16 @@ def _keys(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys, places, first
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers as bytes, all first bytes before all second ones: the zeros of small numbers then compress well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    size = np.dtype(kind).itemsize
+    return [np.ascontiguousarray(np.frombuffer(x.as_buffer(), np.uint8).reshape(size, -1).T).view(kind).ravel() for x in column]
+
+
 def _sent(parts: int):
     edges = (np.arange(1, parts, dtype=object) * (2**64 // parts)).astype(np.uint64)
 
@@ -66,7 +76,8 @@ def _sent(parts: int):
         learned = np.repeat(~batch.column("held_out").to_numpy(), np.diff(first))
         counts = np.bincount(places, np.concatenate([learned, learned]), len(keys)).astype(np.int32)
         cuts = [0, *np.searchsorted(keys, edges), len(keys)]
-        rows = [(i, keys[a:b].tobytes(), counts[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+        # Sorted keys are sent as their differences, which are smaller numbers.
+        rows = [(i, _packed(np.diff(keys[a:b], prepend=np.uint64(0))), _packed(counts[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
         ranges, sent, own = zip(*rows)
         return pa.table({"range": pa.array(ranges, pa.int32()), "batch": pa.array([batch.column("batch")[0].as_py()] * len(rows), pa.int64()),
                          "keys": pa.array(sent, pa.binary()), "counts": pa.array(own, pa.binary())})
@@ -76,19 +87,19 @@ def _sent(parts: int):
 
 def _totals(part: pa.Table) -> pa.Table:
     """Corpus counts for the keys that each batch sent, in the order sent."""
-    sent = [np.frombuffer(x.as_buffer(), np.uint64) for x in part.column("keys")]
-    own = np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in part.column("counts")])
+    sent = [np.cumsum(x, dtype=np.uint64) for x in _unpacked(part.column("keys"), np.uint64)]
+    own = np.concatenate(_unpacked(part.column("counts"), np.int32))
     _, places = np.unique(np.concatenate(sent), return_inverse=True)
     totals = np.bincount(places, own).astype(np.int64)[places]
     ends = np.cumsum([len(x) for x in sent])
-    answers = [x.tobytes() for x in np.split(totals.astype(np.uint32), ends[:-1])]
+    answers = [_packed(x) for x in np.split(totals.astype(np.uint32), ends[:-1])]
     return pa.table({"batch": part.column("batch"), "range": part.column("range"), "totals": pa.array(answers, pa.binary())})
 
 
 def _answered(texts: pa.Table, answers: pa.Table) -> pa.Table:
     keys, places, first = _keys(texts.column("text"))
     answers = answers.sort_by("range")
-    totals = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in answers.column("totals")])[places]
+    totals = np.concatenate(_unpacked(answers.column("totals"), np.uint32))[places]
     starts = pa.array(first, pa.int32())
     words, pairs = np.split(totals.astype(np.int64), 2)
     return pa.table({"id": texts.column("id"), "held_out": texts.column("held_out"),

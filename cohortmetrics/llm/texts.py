@@ -84,8 +84,9 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     powers = np.full(int(lengths.max()), _BASE)
     powers[0] = 1
     powers = np.multiply.accumulate(powers)
-    places = np.arange(len(data)) - np.repeat(begins, lengths)
-    return mixed(np.add.reduceat(_BYTE_VALUES[data] * powers[places], begins)), first
+    weights = powers[np.arange(len(data)) - np.repeat(begins, lengths)]
+    weights *= _BYTE_VALUES[data]
+    return mixed(np.add.reduceat(weights, begins)), first
 
 
 def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
