@@ -9,8 +9,8 @@ Values that nobody shares are skipped, and so are classes that share too few.
 
 Links are confirmed on the full sets, in two passes.  First every class meets
 the smallest of each of its posting lists, which links most groups without
-listing all of their pairs.  Then only classes of different groups that still
-share a list are compared.  At 64 coordinates and 34 matches a pair of
+listing all of their pairs.  Then classes of different groups that still share
+a list are compared, tile by tile.  At 64 coordinates and 34 matches a pair of
 similarity 0.8 is missed with probability 3e-7.
 
 Texts without words are linked with nothing.  Rows that repeat a key count as
@@ -32,6 +32,9 @@ from cohortmetrics.llm.storage import stored
 from cohortmetrics.llm.texts import byte_slices, shingle_hashes, utf8, word_hashes
 from cohortmetrics.operators.identity import connected_components
 
+TILE = 256
+COLUMNS = 4096
+
 _FACTORS = np.random.default_rng(11).integers(0, 2**64, (2, 256), dtype=np.uint64) | np.uint64(1)
 
 
@@ -107,6 +110,72 @@ def _groups(postings: DataFrame, links: DataFrame) -> DataFrame:
     return connected_components(postings.select(one, "node").distinct(), edges).select("node", "component")
 
 
+def _compared(percent: int):
+    """Links between the strays and the others of each block, one for each stray and group that it resembles."""
+
+    def compare(block: pa.Table) -> pa.Table:
+        found = []
+        sets = block.column("shingles").combine_chunks()
+        values, sizes = sets.flatten().to_numpy(), sets.value_lengths().to_numpy().astype(np.int64)
+        ends = np.cumsum(sizes)
+        keys = np.stack([block.column(c).to_numpy() for c in ("tile", "stray")], 1)
+        node, group = (block.column(c).to_numpy() for c in ("node", "component"))
+        order = np.lexsort(keys.T[::-1])
+        for own in np.split(order, np.flatnonzero(np.diff(keys[order, 0])) + 1):
+            mine, others = own[keys[own, 1] == 1], own[keys[own, 1] == 0]
+            if not len(mine) or not len(others):
+                continue
+            parts = [np.concatenate([values[ends[i] - sizes[i]:ends[i]] for i in side]) for side in (mine, others)]
+            shared = np.intersect1d(np.unique(parts[0]), np.unique(parts[1]))
+            common = np.zeros((len(mine), len(others)), np.float32)
+            at = [np.searchsorted(shared, part) for part in parts]
+            row = [np.repeat(np.arange(len(side)), sizes[side]) for side in (mine, others)]
+            held = [shared[np.minimum(a, len(shared) - 1)] == part if len(shared) else np.zeros(len(a), bool) for a, part in zip(at, parts)]
+            for first in range(0, len(shared), COLUMNS):
+                pair = []
+                for a, r, h, side in zip(at, row, held, (mine, others)):
+                    use = h & (a >= first) & (a < first + COLUMNS)
+                    pair.append(np.zeros((len(side), COLUMNS), np.float32))
+                    pair[-1][r[use], a[use] - first] = 1
+                common += pair[0] @ pair[1].T
+            alike = 100 * common >= percent * (sizes[mine][:, None] + sizes[others] - common)
+            alike &= group[mine][:, None] != group[others]
+            for i, j in zip(*np.nonzero(alike)):
+                found.append((node[mine[i]], node[others[j]], group[others[j]]))
+        once = {(a, g): b for a, b, g in found}
+        return pa.table({"a": pa.array([a for a, _ in once], block.schema.field("node").type),
+                         "b": pa.array(list(once.values()), block.schema.field("node").type)})
+
+    return compare
+
+
+def _links_between_groups(postings: DataFrame, groups: DataFrame, sheets: DataFrame, percent: int) -> DataFrame:
+    """Links between classes of different groups that share a posting list.
+
+    Lists are gathered by the largest group in them.  Its strays, the classes
+    of other groups, are compared with all classes of these lists in tiles of
+    bounded size, so that neither pairs nor large groups are ever listed.
+    """
+    grouped = postings.select("value", "node").join(groups, "node")
+    sizes = grouped.groupBy("value", "component").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("value").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("groups")
+    ).where("groups > 1").drop("groups")
+    met = stored(grouped.join(main, "value").select("main", "node", "component").distinct(), "open-lists")
+    tiles = met.groupBy("main").agg(
+        F.ceil(F.count("*") / TILE).alias("across"), F.ceil(F.count_if(F.col("component") != F.col("main")) / TILE).alias("down"))
+    placed = met.join(tiles, "main").withColumn("at", F.xxhash64("node"))
+    column, line = F.pmod("at", "across"), F.pmod("at", "down")
+    others = placed.withColumn("stray", F.lit(0)).withColumn("tile", F.explode(F.transform(
+        F.sequence(F.lit(0), F.col("down") - 1), lambda i: F.xxhash64("main", i, column))))
+    strays = placed.where("component != main").withColumn("stray", F.lit(1)).withColumn("tile", F.explode(F.transform(
+        F.sequence(F.lit(0), F.col("across") - 1), lambda i: F.xxhash64("main", line, i))))
+    rows = others.unionByName(strays).select("tile", "stray", "node", "component")
+    bags = int(rows.count() // (8 * TILE)) + 1
+    return rows.join(sheets.select("node", "shingles"), "node").groupBy(F.pmod("tile", F.lit(bags)).alias("bag")).applyInArrow(
+        _compared(percent), T.StructType([T.StructField("a", postings.schema["node"].dataType), T.StructField("b", postings.schema["node"].dataType)]))
+
+
 def near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 80,
     coordinates: int = 64, least_matches: int = 34,
@@ -133,19 +202,7 @@ def near_duplicates(
     star = postings.where("a < node").select("a", F.col("node").alias("b")).distinct()
     links = stored(_confirmed(star, sheets, least_matches, percent), "links")
     groups = _groups(postings, links)
-
-    grouped = postings.select("node", "value").join(groups, "node")
-    sizes = grouped.groupBy("value", "component").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("value").agg(
-        F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("groups")
-    ).where("groups > 1").drop("groups")
-    open_lists = grouped.join(main, "value")
-    strays = open_lists.where("component != main").select("value", F.col("node").alias("x"), F.col("component").alias("x_group"))
-    apart = strays.join(open_lists, "value").where(
-        (F.col("component") != F.col("x_group")) & ((F.col("component") == F.col("main")) | (F.col("x") < F.col("node")))
-    )
-    pairs = apart.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
-    more = stored(_confirmed(pairs.join(star, ["a", "b"], "left_anti"), sheets, least_matches, percent), "more-links")
+    more = stored(_links_between_groups(postings, groups, sheets, percent), "more-links")
     if not more.isEmpty():
         groups = _groups(postings, links.unionByName(more))
 
