@@ -88,10 +88,7 @@ def train(texts: list[str], labels: list[str], width: int = 16, epochs: int = 6,
     names = sorted(set(labels))
     truth = np.searchsorted(names, labels)
     rng = np.random.default_rng(7)
-    rows, where = subwords(*utf8(pa.array(texts, pa.string())))
-    order = np.argsort(where, kind="stable")
-    cuts = np.searchsorted(where[order], np.arange(len(texts) + 1))
-    bags = [np.unique(rows[order[a:b]], return_counts=True) for a, b in zip(cuts, cuts[1:])]
+    bags = [np.unique(subwords(*utf8(pa.array([text])))[0], return_counts=True) for text in texts]
     table = rng.normal(0, 0.1, (1 << ROW_BITS, width)).astype(np.float32)
     linear, bias = np.zeros((width, len(names)), np.float32), np.zeros(len(names), np.float32)
     aside = np.arange(len(texts)) % 5 == 4 if len(texts) >= 50 else np.zeros(len(texts), bool)
@@ -119,7 +116,7 @@ def train(texts: list[str], labels: list[str], width: int = 16, epochs: int = 6,
 
 def calibrate(model: LanguageModel, texts: list[str], truth: np.ndarray, precision: float) -> None:
     """Set the temperature of least log loss, then the lowest score bound that keeps ``precision``."""
-    logits = model.logits(*utf8(pa.array(texts, pa.string())))
+    logits = np.vstack([model.logits(*utf8(pa.array([text]))) for text in texts])
     grid = np.geomspace(0.05, 20, 60)
     model.temperature = min(grid, key=lambda t: -np.log(softmax(logits / t)[np.arange(len(truth)), truth] + 1e-12).mean())
     p = softmax(logits / model.temperature)
@@ -128,11 +125,11 @@ def calibrate(model: LanguageModel, texts: list[str], truth: np.ndarray, precisi
     good = np.flatnonzero(np.cumsum(right[order]) >= precision * np.arange(1, len(order) + 1))
     accepted = good[-1] + 1 if len(good) else 0
     # Where even the least certain predictions hold, scores well below all of them are still rejected.
-    model.reject_below = 0.9 * float(best.min()) if accepted == len(order) else float(best[order[accepted]]) + 1e-9
+    model.reject_below = 0.5 * float(best.min()) if accepted == len(order) else float(best[order[accepted]]) + 1e-9
 
 
 def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
-        per_language: int = 1500) -> LanguageModel:
+        per_language: int = 1000) -> LanguageModel:
     """Train on about ``per_language`` texts of each label; rows without a text or label don't count."""
     sample, _ = labelled_sample(labelled.where(labelled[text].isNotNull()), key, lang, per_language)
     rows = sorted((r for r in sample.select(key, text, lang).collect()), key=lambda r: (r[0] is None, r[0], r[1]))

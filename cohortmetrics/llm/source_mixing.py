@@ -79,8 +79,8 @@ def train(texts: list[str], labels: list[str], rates: dict[str, float], words_pe
           ridge: float = 1e-4) -> DomainModel:
     """Softmax on the most telling words by accelerated gradient descent; ``rates`` undo the sampling of the labels."""
     names, n = sorted(rates), len(texts)
-    rows, first = word_rows(*utf8(pa.array(texts, pa.string())))
-    where = np.repeat(np.arange(n), np.diff(first))
+    bags = [word_rows(*utf8(pa.array([text])))[0].astype(np.int32) for text in texts]
+    rows, where = np.concatenate(bags), np.repeat(np.arange(n), [len(bag) for bag in bags])
     target = np.eye(len(names))[np.searchsorted(names, labels)]
     ids = telling_words(rows, where, target, words_per_domain)
     used = np.isin(rows, ids)
@@ -102,7 +102,7 @@ def train(texts: list[str], labels: list[str], rates: dict[str, float], words_pe
 
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", domain: str = "domain",
-        per_domain: int = 3000) -> DomainModel:
+        per_domain: int = 2000) -> DomainModel:
     """Learn from about ``per_domain`` labelled documents of each domain; unlabelled rows don't count."""
     sample, rates = labelled_sample(labels.where(F.col(domain).isNotNull()), key, domain, per_domain)
     # The sample is bounded by the number of domains times per_domain, whatever the size of the tables.
