@@ -224,13 +224,15 @@ def approx_unique_patients_by_month(cohort: DataFrame, rules: ReportRules = DEFA
     """
     rows = cohort.withColumn("report_month", month_label("report_date", rules.month_suffix))
     agg = rows.groupBy("org_id", "report_month").agg(
-        F.count(F.lit(1)).alias("rows"), F.hll_sketch_agg(F.col("mrn"), lg_k).alias("_sketch")
+        F.count(F.lit(1)).alias("rows"), F.hll_sketch_agg(F.col("mrn"), lg_k).alias("_sketch"),
+        # The sketch skips empty strings; an empty id is one more patient.
+        F.coalesce(F.max((F.col("mrn") == "").cast("int")), F.lit(0)).alias("_empty"),
     )
     return agg.select(
         "org_id",
         "report_month",
         "rows",
-        F.round(F.hll_sketch_estimate("_sketch").cast("double"), 0).alias("patients_estimate"),
+        (F.round(F.hll_sketch_estimate("_sketch").cast("double"), 0) + F.col("_empty")).alias("patients_estimate"),
     )
 
 

@@ -47,6 +47,10 @@ def sheet_layout(rows: DataFrame, headers=SHEET_HEADERS) -> DataFrame:
     return rows.select("org_id", "report_month", *cells)
 
 
+#: Patient ids that differ in outer spaces are different patients.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def export_report(rows: DataFrame, path: str, headers=SHEET_HEADERS) -> None:
     """Write one CSV sheet per tenant and month under ``path``, rows in date order."""
     date_label = headers[0][1]
@@ -56,14 +60,17 @@ def export_report(rows: DataFrame, path: str, headers=SHEET_HEADERS) -> None:
         .sortWithinPartitions(date_label)
         .write.mode("overwrite")
         .option("header", True)
+        .options(**KEEP_SPACES)
         .partitionBy("org_id", "report_month")
         .csv(path)
     )
 
 
-def read_exported(spark: SparkSession, path: str) -> DataFrame:
-    """Read exported sheets back as text cells (no type inference)."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+def read_exported(spark: SparkSession, path: str, headers=SHEET_HEADERS) -> DataFrame:
+    """Read exported sheets back as text cells, tenant and month included (no type inference)."""
+    columns = [*(label for _, label in headers), "org_id", "report_month"]
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    return spark.read.option("header", True).options(**KEEP_SPACES).schema(schema).csv(path)
 
 
 def read_exported_report(spark: SparkSession, path: str, headers=SHEET_HEADERS) -> DataFrame:
@@ -72,7 +79,7 @@ def read_exported_report(spark: SparkSession, path: str, headers=SHEET_HEADERS)
     Unreadable date cells give a NULL ``report_date`` and the row is kept, as
     for rows read from the spreadsheet itself.
     """
-    cells = read_exported(spark, path)
+    cells = read_exported(spark, path, headers)
     label = dict(headers)
     money = ("denial_value_usd", "total_scans_value_usd")
     counts = ("cases_added", "unique_cases_added", "authorized_count", "nar_count", "auth_pending_count", "denial_count")

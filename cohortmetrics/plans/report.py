@@ -193,7 +193,9 @@ def publish_gate(
     )
     spine = tenant_spine(report_tenants(logs), start, end, weekdays_only=False)
     rows = align_to_spine(counts, spine, ["cases_added"])
-    reason = F.when(is_weekend("report_date"), F.lit("weekend")).when(F.col("cases_added") == 0, F.lit("no_cases"))
+    reason = F.when(is_weekend("report_date") & F.lit(rules.skip_weekends), F.lit("weekend")).when(
+        (F.col("cases_added") == 0) & F.lit(rules.require_cases), F.lit("no_cases")
+    )
     return rows.select(
         *KEYS, F.col("cases_added").cast("bigint"), reason.isNull().alias("published"), reason.alias("reason")
     )

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from cohortmetrics.operators.cdc import current_state, merge_versions
+from cohortmetrics.session import check_missing
 from cohortmetrics.sources.change_logs import LogSpec
 
 BUCKET = "bucket"
@@ -34,7 +35,8 @@ def read_state_table(spark: SparkSession, path: str, spec: LogSpec) -> DataFrame
     """The stored state without its bucket column; empty when the table does not exist yet."""
     try:
         return spark.read.schema(_table_schema(spec)).parquet(path).drop(BUCKET)
-    except AnalysisException:
+    except AnalysisException as error:
+        check_missing(error)
         return spark.createDataFrame([], spec.schema)
 
 
@@ -49,7 +51,8 @@ def merge_into_state_table(
         return
     try:
         stored = spark.read.schema(_table_schema(spec)).parquet(path).where(F.col(BUCKET).isin(touched))
-    except AnalysisException:
+    except AnalysisException as error:
+        check_missing(error)
         stored = spark.createDataFrame([], _table_schema(spec))
     merged = merge_versions(stored.drop(BUCKET), batch.drop(BUCKET), spec.key).withColumn(
         BUCKET, bucket_of(spec, buckets)

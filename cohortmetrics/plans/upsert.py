@@ -13,6 +13,8 @@ several months at commit is not atomic across months.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +22,7 @@ from pyspark.sql.utils import AnalysisException
 
 from cohortmetrics.functions.dates import is_weekend, month_label
 from cohortmetrics.functions.measures import MONEY
-from cohortmetrics.session import checkpoint_root
+from cohortmetrics.session import check_missing, checkpoint_root
 from cohortmetrics.sources.report_store import MEASURE_COLUMNS, parse_instant
 
 PARTITION_COLUMNS = ["org_id", "report_month"]
@@ -126,38 +128,36 @@ def upsert_report(spark: SparkSession, path: str, fresh: DataFrame, staging: str
     write_report_table(merge_report_rows(read_report_table(spark, path), staged), path)
 
 
-def restate_from_base(spark: SparkSession, base: str, path: str, fresh: DataFrame, staging: str) -> None:
-    """Rebuild the table at ``path`` as the ``base`` table with ``fresh`` rows upserted.
+def restate_dates(
+    spark: SparkSession, base: str, path: str, fresh: DataFrame, staging: str, first: dt.date, last: dt.date
+) -> None:
+    """Set the dates ``first`` to ``last`` of the table at ``path`` to their ``base`` rows with ``fresh`` ones upserted.
 
     Used when the same dates are restated again and again (a streaming
-    refresh): every restatement starts from the same base, so a row that an
-    earlier restatement published for a date that has since lost its cases
-    does not linger.  The report table is an aggregate (tenants x days), so
-    rewriting it whole is cheap; if a rewrite fails, processing the batch
-    again rebuilds it from the base.
+    refresh).  Rows of other dates stay as they are now, whoever wrote them.
+    Within the dates every restatement starts from the same base, so a date
+    that had cases only in an intermediate state gets its base row back.
     """
-    existing = read_report_table(spark, base)
     staged = stage_fresh(spark, fresh, f"{staging}/fresh")
-    touched = staged.select(*PARTITION_COLUMNS).distinct()
-    untouched = existing.join(touched, PARTITION_COLUMNS, "left_anti")
-    merged = _table_layout(untouched).unionByName(merge_report_rows(existing, staged))
-    (
-        merged.repartition(*PARTITION_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(path)
-    )
+    inside = F.coalesce(F.col("report_date").between(F.lit(first), F.lit(last)), F.lit(False))
+    others = read_report_table(spark, path).where(~inside)
+    kept = others.unionByName(read_report_table(spark, base).where(inside))
+    carried = kept.join(staged.select(*MATCH_KEYS), MATCH_KEYS, "left_anti")
+    write_report_table(_table_layout(carried).unionByName(staged), path)
 
 
 def snapshot_table(spark: SparkSession, path: str, target: str) -> None:
-    """Copy the report table at ``path`` to ``target`` unless ``target`` already exists."""
+    """Copy the report table at ``path`` to ``target`` unless a finished copy exists.
+
+    The mark beside the copy is written last; a copy without it is made anew.
+    """
+    mark = f"{target}-finished"
     try:
-        read_report_table(spark, target)
-        return
-    except AnalysisException:
-        pass
-    read_report_table(spark, path).write.parquet(target)
+        spark.read.schema("finished boolean").parquet(mark)
+    except AnalysisException as error:
+        check_missing(error)
+        read_report_table(spark, path).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(target)
+        spark.range(1).selectExpr("true AS finished").write.parquet(mark)
 
 
 def stored_date_conflicts(stored: DataFrame, suffix: str = "summary") -> DataFrame:

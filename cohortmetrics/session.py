@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Settings every session of this library relies on.  The session time zone is
@@ -59,6 +60,12 @@ def shared_work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def check_missing(error: AnalysisException) -> None:
+    """Raise error again unless it says that a path does not exist yet."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 def prepare_session(spark: SparkSession) -> SparkSession:
     """Apply the settings report jobs need on an existing session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

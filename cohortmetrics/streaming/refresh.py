@@ -88,20 +88,22 @@ def refresh_rolling_report(
     ``as_of`` and ``days`` are fixed for the whole run.  The report table must
     exist (see :func:`cohortmetrics.plans.upsert.seed_report_table`).  Its
     content when the refresh first starts is kept in ``work_dir`` as the base
-    of every batch's upsert, so the final table does not depend on batch
+    of the rolling dates, so their final rows do not depend on batch
     boundaries: a date that had cases only in an intermediate state gets its
-    base row back.  ``after_batch(batch_id)`` is called after each batch's
+    base row back.  Rows of all other dates stay as other runs left them.  ``after_batch(batch_id)`` is called after each batch's
     upsert, before the batch is recorded as done; an exception raised there
     stops the stream, and the next run processes that batch again.  Returns
     the table's rows for the rolling dates.
     """
     base = f"{work_dir}/base"
     upsert.snapshot_table(spark, report_table, base)
+    bounds = rolling_bounds(as_of, rules.rolling_days if days is None else days)
 
     def publish(session: SparkSession, states, batch_id: int) -> None:
         logs = as_change_logs(session, states)
         rows = report.rolling_rows(logs, as_of, report.run_instant(), rules, days)
-        upsert.restate_from_base(session, base, report_table, rows, f"{work_dir}/staging/batch={batch_id}")
+        if bounds is not None:
+            upsert.restate_dates(session, base, report_table, rows, f"{work_dir}/staging/batch={batch_id}", *bounds)
         if after_batch is not None:
             after_batch(batch_id)
 

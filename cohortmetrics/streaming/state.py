@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from cohortmetrics.operators.cdc import merge_versions
+from cohortmetrics.session import check_missing
 from cohortmetrics.sources.change_logs import LOG_SPECS, ChangeLogs, LogSpec
 
 LOG_TAG = "_log"
@@ -77,7 +78,8 @@ def read_placement(spark: SparkSession, state_root: str, before: int) -> tuple[i
     try:
         manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(_manifest(state_root))
         last = manifest.where(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
-    except AnalysisException:
+    except AnalysisException as error:
+        check_missing(error)
         return -1, {}
     if last is None:
         return -1, {}
