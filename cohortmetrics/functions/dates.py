@@ -81,9 +81,3 @@ def rolling_spine(spark: SparkSession, as_of: dt.date, days: int) -> DataFrame:
     if bounds is None:
         return weekday_spine(spark, as_of, as_of - dt.timedelta(days=1))
     return weekday_spine(spark, *bounds)
-
-
-def weekdays_between(start: dt.date, end: dt.date) -> Column:
-    """Predicate on ``report_date``: a weekday from start through end inclusive."""
-    d = F.col("report_date")
-    return d.between(F.lit(start), F.lit(end)) & ~is_weekend(d)

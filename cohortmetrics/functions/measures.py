@@ -21,7 +21,3 @@ def safe_pct(num: Column, den: Column) -> Column:
 def count_where(cond: Column) -> Column:
     """Number of rows where ``cond`` is true, as a bigint (0 for none)."""
     return F.count_if(cond).cast("bigint")
-
-
-def money(c: Column) -> Column:
-    return c.cast(MONEY)

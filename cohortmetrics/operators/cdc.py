@@ -35,13 +35,6 @@ def is_tombstone(change_type: str = "change_type") -> Column:
     return F.col(change_type).eqNullSafe(F.lit("DELETE"))
 
 
-def filter_tenants(log: DataFrame, org_ids: Sequence[str] | None) -> DataFrame:
-    """Keep the given tenants' versions; must run before ranking.  None keeps all."""
-    if org_ids is None:
-        return log
-    return log.where(F.col(TENANT).isin(list(org_ids)))
-
-
 def newest_versions(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The newest version of each key, tombstones included."""
     w = Window.partitionBy(*keys).orderBy(*newest_first())

@@ -7,14 +7,13 @@ replication feed (volume per day, orphans, replays, hot keys).
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortmetrics.functions.dates import is_weekend, local_date, month_label
 from cohortmetrics.functions.labels import label_in, normalize_label
 from cohortmetrics.functions.measures import MONEY, count_where
-from cohortmetrics.operators.cdc import TENANT, current_state, is_tombstone
+from cohortmetrics.operators.cdc import CHANGE_COLUMNS, TENANT, current_state, is_tombstone
 from cohortmetrics.operators.cohort import (
     ORDER_KEYS,
     current_demographics,
@@ -259,13 +258,14 @@ def _stack(name: str, wide: DataFrame, checks: list[str]) -> DataFrame:
 def change_log_checks(logs: ChangeLogs) -> DataFrame:
     """Record counts per log and data-quality check, all nine checks for every log.
 
-    Rows are first grouped by all their columns, so replays collapse into one
-    row with a copy count before the global totals are taken.
+    Rows are first grouped by their key and change columns, which identify a
+    change record, so replays collapse into one row with a copy count and no
+    payload (such as long comment texts) is shuffled.
     """
     parts = []
     for name, df in logs.by_name().items():
         spec = LOG_SPECS[name]
-        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        copies = df.groupBy(TENANT, spec.key, *CHANGE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
         n, ct = F.col("_copies"), F.col("change_type")
 
         def where(cond):

@@ -116,11 +116,11 @@ def report_measures(
 ) -> DataFrame:
     """The nine cohort measures and both dollar values per tenant and date, in one pass.
 
-    Cohort rows are built once.  They are first aggregated per
-    ``(org_id, case_key, report_date)`` (partial aggregation before the
-    shuffle; NULL case keys form one group per tenant and date), a ``lag``
-    over each case's few dates gives the first-seen flag, and the groups are
-    then summed per tenant and date.  Dollar values are summed over one
+    Cohort rows are built once.  They are first summed per case, date and
+    patient (partial aggregation before the shuffle; rows without a case key
+    form one group per tenant and date), the latest earlier date of each case
+    gives the first-seen flag, and the groups are then summed per tenant and
+    date.  Dollar values are summed over one
     primary row per order, so they do not fan out with demographics.
     """
     rows = priced_cohort(logs, rules)
@@ -130,10 +130,10 @@ def report_measures(
         rows = rows.where(F.col("report_date") <= F.lit(end))
     status, primary = F.col("auth_status"), F.col("primary")
     resolved = primary & F.col("row_type").isNotNull()
-    groups = rows.groupBy("org_id", "case_key", "report_date").agg(
+    groups = rows.groupBy("org_id", "case_key", "report_date", "mrn").agg(
         F.count(F.lit(1)).alias("rows"),
         count_where(~F.col("unassigned")).alias("allotted"),
-        F.collect_set(F.when(F.col("unassigned"), F.col("mrn"))).alias("mrns"),
+        F.bool_or("unassigned").alias("waiting"),
         count_where(label_in(status, rules.authorized)).alias("authorized"),
         count_where(label_in(status, rules.nar)).alias("nar"),
         count_where(label_in(status, rules.pending)).alias("pending"),
@@ -141,8 +141,8 @@ def report_measures(
         F.sum(F.when(resolved & (F.col("row_type") == "denial"), F.col("price"))).alias("denial_value"),
         F.sum(F.when(resolved, F.col("price"))).alias("total_value"),
     )
-    w = Window.partitionBy("org_id", "case_key").orderBy("report_date")
-    previous = F.lag("report_date").over(w)
+    earlier = Window.partitionBy("org_id", "case_key").orderBy(F.unix_date("report_date"))
+    previous = F.max("report_date").over(earlier.rangeBetween(Window.unboundedPreceding, -1))
     first_seen = (
         F.col("case_key").isNull()
         | previous.isNull()
@@ -153,7 +153,7 @@ def report_measures(
         F.sum("rows").cast("bigint").alias("cases_added"),
         F.sum(F.when(F.col("first_seen"), F.col("rows")).otherwise(F.lit(0))).cast("bigint").alias("unique_cases_added"),
         F.sum("allotted").cast("bigint").alias("allotted_cases"),
-        F.array_distinct(F.flatten(F.collect_list("mrns"))).alias("_mrns"),
+        F.collect_set(F.when(F.col("waiting"), F.col("mrn"))).alias("_mrns"),
         F.sum("authorized").cast("bigint").alias("authorized_count"),
         F.sum("nar").cast("bigint").alias("nar_count"),
         F.sum("pending").cast("bigint").alias("auth_pending_count"),

@@ -1,35 +1,22 @@
 """Reading only what a run's dates need from the change logs.
 
-A run for a few dates should not rank the whole order history.
-:func:`logs_for_dates` keeps the orders that have any version created within
-the dates a run needs (the report dates plus the lookback), expressed as a
-UTC range on the raw ``created_at`` column so the Parquet scan can skip row
-groups, and then all versions of those orders.  Whole keys are kept, so
-current state over the pruned log equals current state over the full log for
-every order that can reach the report.  The semi-join is keyed like the
-ranking window, so it adds no shuffle of its own.
-
-The status, demographics and comment logs are not pruned before ranking: a
-hot key there (one order can hold a tenth of the status log) would be
-shuffled whole into one task by a semi-join, whereas ranking first reduces
-every key to one row per input partition before any shuffle.  Their current
-state is then pruned by the join to the cohort's orders.
-
-:func:`compact` can also reduce the pruned logs to one newest version per key
-(tombstones kept) and checkpoint them to the shared checkpoint folder.  That
-pays off when one run derives many measures from very large logs; for the
-report's two aggregations it costs more than it saves, so the report paths
-do not use it.
+In a compacted state every order has one row, so :func:`logs_for_dates` filters
+it by ``created_at``, a range that the Parquet scan uses to skip row groups.  In
+a raw log an order's creation instant can change between versions; there the
+whole log is ranked first, which sends one row per order and input partition
+through the shuffle, and the report's own date filter follows.
+
+The other logs have no creation instant; the join to the cohort's orders prunes
+their current state.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmetrics.operators.cdc import TENANT, compact_log
 from cohortmetrics.sources.change_logs import ChangeLogs
 
 # Local dates differ from UTC dates by less than a day in every zone, so
@@ -44,35 +31,10 @@ def creation_range(start: dt.date, end: dt.date) -> tuple[dt.datetime, dt.dateti
     return lo, hi
 
 
-def candidate_orders(orders: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """``(org_id, order_id)`` of orders with any version created in the range."""
+def logs_for_dates(logs: ChangeLogs, start: dt.date, end: dt.date) -> ChangeLogs:
+    """The logs, without the orders that a compacted state shows to lie outside start to end."""
+    if not logs.newest_only:
+        return logs
     lo, hi = creation_range(start, end)
     created = F.col("created_at")
-    return (
-        orders.where(F.col(TENANT).isNotNull() & (created >= F.lit(lo)) & (created < F.lit(hi)))
-        .select(TENANT, "order_id")
-        .distinct()
-    )
-
-
-def compact(logs: ChangeLogs, checkpoint: bool = True) -> ChangeLogs:
-    """Each log reduced to its newest version per ``(org_id, key)``, tombstones kept."""
-
-    def one(name: str, df: DataFrame) -> DataFrame:
-        key = "order_id" if name in ("order_log", "status_log") else "id"
-        out = compact_log(df.where(F.col(TENANT).isNotNull()), key)
-        return out.checkpoint() if checkpoint else out
-
-    return logs.map(one)
-
-
-def logs_for_dates(logs: ChangeLogs, start: dt.date, end: dt.date, compacted: bool = False) -> ChangeLogs:
-    """The logs with the order log restricted to orders that can be created from start to end."""
-    keys = candidate_orders(logs.orders, start, end)
-    pruned = ChangeLogs(
-        logs.orders.join(keys, [TENANT, "order_id"], "left_semi"),
-        logs.statuses,
-        logs.demographics,
-        logs.comments,
-    )
-    return compact(pruned) if compacted else pruned
+    return dataclasses.replace(logs, orders=logs.orders.where((created >= F.lit(lo)) & (created < F.lit(hi))))

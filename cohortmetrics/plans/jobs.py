@@ -19,7 +19,7 @@ from cohortmetrics.functions.dates import rolling_spine
 from cohortmetrics.functions.pricing import price_by_pattern
 from cohortmetrics.operators import cdc, cohort, diagnostics, identity, metrics, scoring
 from cohortmetrics.operators.window import logs_for_dates
-from cohortmetrics.plans import export, report, upsert
+from cohortmetrics.plans import export, publish, report, upsert
 from cohortmetrics.rules import DEFAULT_RULES
 from cohortmetrics.session import prepare_session, shared_work_dir
 from cohortmetrics.sources.change_logs import STATUS_LOG, ChangeLogs, load_logs, log_path
@@ -303,47 +303,50 @@ def monthly_report_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ publishing
 
 
-def _publish(spark: SparkSession, tables_dir: str, rows: DataFrame) -> tuple[str, DataFrame]:
-    """Seed a report table from the stored rows, upsert ``rows`` and read the table back."""
-    work = shared_work_dir(spark, "report")
-    table = f"{work}/table"
+def _report_table(spark: SparkSession, tables_dir: str) -> str:
+    """A new report table that holds the stored rows."""
+    table = shared_work_dir(spark, "report")
     upsert.seed_report_table(_stored(spark, tables_dir), table)
-    upsert.upsert_report(spark, table, rows, f"{work}/staging")
-    return table, upsert.read_report_table(spark, table)
+    return table
 
 
-def _fresh(table_rows: DataFrame) -> DataFrame:
-    return table_rows.where(F.col("origin") == "fresh").select(*report.PUBLISHED_COLUMNS)
+def _fresh(spark: SparkSession, table: str) -> DataFrame:
+    rows = upsert.read_report_table(spark, table)
+    return rows.where(F.col("origin") == "fresh").select(*report.PUBLISHED_COLUMNS)
 
 
 def daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every tenant's row for the weekday before AS_OF and upsert it."""
-    rows = report.daily_report_rows(_logs(spark, tables_dir), AS_OF, report.run_instant(), RULES)
-    return _fresh(_publish(spark, tables_dir, rows)[1])
+    logs, table = _logs(spark, tables_dir), _report_table(spark, tables_dir)
+    publish.update_day(logs, table, AS_OF, rules=RULES)
+    return _fresh(spark, table)
 
 
 def rolling_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recompute and upsert the weekdays of the last 30 days before AS_OF."""
-    rows = report.rolling_rows(_logs(spark, tables_dir), AS_OF, report.run_instant(), RULES)
-    return _fresh(_publish(spark, tables_dir, rows)[1])
+    logs, table = _logs(spark, tables_dir), _report_table(spark, tables_dir)
+    publish.update_rolling(logs, table, AS_OF, rules=RULES)
+    return _fresh(spark, table)
 
 
 def backfill_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recompute and upsert every weekday of the reporting period."""
-    rows = report.backfill_rows(_logs(spark, tables_dir), START, report.run_instant(), BACKFILL_END, RULES)
-    return _fresh(_publish(spark, tables_dir, rows)[1])
+    logs, table = _logs(spark, tables_dir), _report_table(spark, tables_dir)
+    publish.update_range(logs, table, START, BACKFILL_END, rules=RULES)
+    return _fresh(spark, table)
 
 
 def report_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored report after merging a rolling restatement into it."""
-    rows = report.rolling_rows(_logs(spark, tables_dir), AS_OF, report.run_instant(), RULES)
-    return _publish(spark, tables_dir, rows)[1]
+    logs, table = _logs(spark, tables_dir), _report_table(spark, tables_dir)
+    publish.update_rolling(logs, table, AS_OF, rules=RULES)
+    return upsert.read_report_table(spark, table)
 
 
 def export_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill the report table and export it as one CSV sheet per tenant and month."""
-    rows = report.backfill_rows(_logs(spark, tables_dir), START, report.run_instant(), BACKFILL_END, RULES)
-    table, _ = _publish(spark, tables_dir, rows)
+    logs, table = _logs(spark, tables_dir), _report_table(spark, tables_dir)
+    publish.update_range(logs, table, START, BACKFILL_END, rules=RULES)
     target = shared_work_dir(spark, "report-sheets")
     export.export_report(upsert.read_report_table(spark, table), target)
     return export.read_exported(spark, target)

@@ -76,8 +76,7 @@ def published_rows(
     The nine cohort measures and the two dollar values come from one pass
     over the cohort (see :func:`report_measures`); only dates with cases are
     kept (unless the rules say otherwise), NULL percentages become 0.0 and the
-    patient list stays NULL when there are none.  The order log is first
-    pruned to orders that can fall in the dates or their lookback.
+    patient list stays NULL when there are none.
     """
     tenants = report_tenants(logs)
     if start > end:
@@ -204,8 +203,11 @@ def publish_gate(
 def logs_as_of(logs: ChangeLogs, instant: dt.datetime) -> ChangeLogs:
     """Each log cut to versions with a known source timestamp at or before ``instant``.
 
-    The cut is a plain range on the raw column, so Parquet pushes it down.
+    The cut is a plain range on the raw column, so Parquet pushes it down.  It
+    needs the older versions, which a compacted state no longer has.
     """
+    if logs.newest_only:
+        raise ValueError("a compacted state holds no earlier versions; read the full logs")
     ts = F.col(VERSION_ORDER[0])
     return logs.map(lambda _name, df: df.where(ts.isNotNull() & (ts <= F.lit(instant))))
 

@@ -123,9 +123,15 @@ def stage_fresh(spark: SparkSession, fresh: DataFrame, staging: str) -> DataFram
 
 
 def upsert_report(spark: SparkSession, path: str, fresh: DataFrame, staging: str) -> None:
-    """Merge ``fresh`` rows into the table at ``path``; one write for all months."""
+    """Merge ``fresh`` rows into the table at ``path``, made if missing; reads and writes only their months."""
     staged = stage_fresh(spark, fresh, f"{staging}/fresh")
-    write_report_table(merge_report_rows(read_report_table(spark, path), staged), path)
+    months = [r[0] for r in staged.select("report_month").distinct().collect()]
+    try:
+        existing = read_report_table(spark, path, months)
+    except AnalysisException as error:
+        check_missing(error)
+        existing = spark.createDataFrame([], REPORT_TABLE_SCHEMA)
+    write_report_table(merge_report_rows(existing, staged), path)
 
 
 def restate_dates(

@@ -96,12 +96,17 @@ def log_path(tables_dir: str, name: str) -> str:
 
 @dataclass(frozen=True)
 class ChangeLogs:
-    """The four logs a report run reads."""
+    """The four logs a report run reads.
+
+    ``newest_only`` says that every key has just its newest version, as in a
+    compacted state; rows can then be filtered before any ranking.
+    """
 
     orders: DataFrame
     statuses: DataFrame
     demographics: DataFrame
     comments: DataFrame
+    newest_only: bool = False
 
     def by_name(self) -> dict[str, DataFrame]:
         return {
@@ -118,8 +123,13 @@ class ChangeLogs:
             fn("status_log", self.statuses),
             fn("demographics_log", self.demographics),
             fn("comment_log", self.comments),
+            self.newest_only,
         )
 
+    def of_tenants(self, tenants: list[str] | None) -> "ChangeLogs":
+        """The given tenants' versions, filtered in the scan; None keeps all."""
+        return self if tenants is None else self.map(lambda _name, df: df.where(F.col("org_id").isin(list(tenants))))
+
 
 def load_logs(spark: SparkSession, tables_dir: str, tenants: list[str] | None = None) -> ChangeLogs:
     """Read the four logs from ``<tables_dir>/<log>.parquet``, optionally for some tenants only.
@@ -133,6 +143,4 @@ def load_logs(spark: SparkSession, tables_dir: str, tenants: list[str] | None =
         read_change_log(spark, log_path(tables_dir, "demographics_log"), DEMOGRAPHICS_LOG),
         read_change_log(spark, log_path(tables_dir, "comment_log"), COMMENT_LOG),
     )
-    if tenants is None:
-        return logs
-    return logs.map(lambda _name, df: df.where(F.col("org_id").isin(list(tenants))))
+    return logs.of_tenants(tenants)

@@ -1,4 +1,4 @@
-"""Streaming jobs built on the compacted change-log state.
+"""Streaming jobs built on the stored change-log state.
 
 * :func:`track_current_status` — current order statuses from the status log;
 * :func:`track_live_orders_by_date` — live orders per tenant and creation date;
@@ -8,8 +8,9 @@
 
 Each runs the change streams to the end of what has landed (and can be run
 again later with the same folders to continue), then returns its result
-computed from the final compacted state, which equals the batch job over the
-complete logs.
+computed from the final state, which equals the batch job over the complete
+logs.  Progress is kept in ``work_dir``, and so is the state unless ``state_dir``
+names another folder, such as one that ``compact_state`` wrote.
 """
 
 from __future__ import annotations
@@ -24,21 +25,31 @@ from cohortmetrics.functions.dates import is_weekend, rolling_bounds
 from cohortmetrics.operators import cohort, diagnostics
 from cohortmetrics.plans import report, upsert
 from cohortmetrics.rules import DEFAULT_RULES, ReportRules
-from cohortmetrics.streaming.state import as_change_logs, final_states, run_change_streams
+from cohortmetrics.sources.change_logs import ChangeLogs
+from cohortmetrics.streaming.state import BatchHook, run_change_streams
 
 
-def _run(spark: SparkSession, landing: Mapping[str, str], work_dir: str, on_batch=None, files_per_trigger: int = 1):
-    last = run_change_streams(
-        spark, landing, f"{work_dir}/state", f"{work_dir}/checkpoint", on_batch, files_per_trigger
-    )
-    return as_change_logs(spark, final_states(spark, f"{work_dir}/state", list(landing), last))
+def _run(
+    spark: SparkSession,
+    landing: Mapping[str, str],
+    work_dir: str,
+    state_dir: str | None,
+    files_per_trigger: int | None,
+    on_batch: BatchHook | None = None,
+) -> ChangeLogs:
+    state = state_dir or f"{work_dir}/state"
+    return run_change_streams(spark, landing, state, f"{work_dir}/checkpoint", on_batch, files_per_trigger)
 
 
 def track_current_status(
-    spark: SparkSession, status_landing: str, work_dir: str, files_per_trigger: int = 1
+    spark: SparkSession,
+    status_landing: str,
+    work_dir: str,
+    files_per_trigger: int | None = None,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Live statuses after all landed status records, tombstones kept in the state."""
-    logs = _run(spark, {"status_log": status_landing}, work_dir, files_per_trigger=files_per_trigger)
+    logs = _run(spark, {"status_log": status_landing}, work_dir, state_dir, files_per_trigger)
     return cohort.current_status(logs)
 
 
@@ -47,14 +58,15 @@ def track_live_orders_by_date(
     order_landing: str,
     work_dir: str,
     rules: ReportRules = DEFAULT_RULES,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Live orders per tenant and local creation date after all landed order records.
 
     The state holds every order's newest version, so an order that is
     deleted or moved to another date leaves its old date.
     """
-    logs = _run(spark, {"order_log": order_landing}, work_dir, files_per_trigger=files_per_trigger)
+    logs = _run(spark, {"order_log": order_landing}, work_dir, state_dir, files_per_trigger)
     return diagnostics.orders_by_local_date(cohort.current_orders(logs), rules)
 
 
@@ -64,11 +76,12 @@ def track_denial_commented_orders(
     comment_landing: str,
     work_dir: str,
     rules: ReportRules = DEFAULT_RULES,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Live orders with a live denial comment after all landed order and comment records."""
     landing = {"order_log": order_landing, "comment_log": comment_landing}
-    logs = _run(spark, landing, work_dir, files_per_trigger=files_per_trigger)
+    logs = _run(spark, landing, work_dir, state_dir, files_per_trigger)
     return cohort.denial_commented_orders(logs, rules)
 
 
@@ -80,7 +93,8 @@ def refresh_rolling_report(
     as_of: dt.date,
     rules: ReportRules = DEFAULT_RULES,
     days: int | None = None,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
+    state_dir: str | None = None,
     after_batch: Callable[[int], None] | None = None,
 ) -> DataFrame:
     """Recompute and upsert the rolling report after every micro-batch.
@@ -90,24 +104,24 @@ def refresh_rolling_report(
     content when the refresh first starts is kept in ``work_dir`` as the base
     of the rolling dates, so their final rows do not depend on batch
     boundaries: a date that had cases only in an intermediate state gets its
-    base row back.  Rows of all other dates stay as other runs left them.  ``after_batch(batch_id)`` is called after each batch's
-    upsert, before the batch is recorded as done; an exception raised there
-    stops the stream, and the next run processes that batch again.  Returns
-    the table's rows for the rolling dates.
+    base row back.  Rows of all other dates stay as other runs left them.
+    ``after_batch(batch_id)`` is called after each batch's upsert, before the
+    batch is recorded as done; an exception raised there stops the stream, and
+    the next run processes that batch again.  Returns the table's rows for the
+    rolling dates.
     """
     base = f"{work_dir}/base"
     upsert.snapshot_table(spark, report_table, base)
     bounds = rolling_bounds(as_of, rules.rolling_days if days is None else days)
 
-    def publish(session: SparkSession, states, batch_id: int) -> None:
-        logs = as_change_logs(session, states)
+    def publish(session: SparkSession, logs: ChangeLogs, batch_id: int) -> None:
         rows = report.rolling_rows(logs, as_of, report.run_instant(), rules, days)
         if bounds is not None:
             upsert.restate_dates(session, base, report_table, rows, f"{work_dir}/staging/batch={batch_id}", *bounds)
         if after_batch is not None:
             after_batch(batch_id)
 
-    _run(spark, landing, work_dir, publish, files_per_trigger)
+    _run(spark, landing, work_dir, state_dir, files_per_trigger, publish)
     return rolling_report_rows(spark, report_table, as_of, rules, days)
 
 

@@ -1,182 +1,102 @@
-"""Change-log streams folded into compacted current-state tables.
+"""Change-log streams folded into a small change log of newest versions.
 
 Change records land as Parquet files in one folder per log.  A Structured
-Streaming query reads the folders (all logs in one query, tagged by log
-name) and, per micro-batch, merges the new records into a compacted state
-per log: the newest version of every ``(org_id, key)``, tombstones included.
-Because the merge keeps the newest version by the version order, the state
-does not depend on batch boundaries, arrival order or replays, and a late
-record older than the stored version changes nothing.
-
-There is no watermark: the report exists to show late changes, so no record
-is dropped for being late.  ``row_number`` is not allowed on a streaming
-DataFrame, so the merge runs in ``foreachBatch`` on each batch as a static
-DataFrame.
-
-Layout.  Each log's state is split into hash buckets of its key.  Batch
-``n`` writes new snapshots only for the buckets its records touch
-(``<state>/<log>/batch=<n>/bucket=<b>``), and a manifest records, per log
-and bucket, which batch holds the bucket's latest snapshot (at most
-``logs x buckets`` rows per batch).  Snapshots are never modified: a batch
-processed again after a failure reads the manifest of the batches before it
-and overwrites only its own snapshots, so reprocessing is idempotent.
+Streaming query reads the folders (all logs in one query, tagged by log name)
+and appends the newest version of every ``(org_id, key)`` in each micro-batch,
+tombstones included, to ``<state>/<log>.parquet``.  The state is itself a change
+log in the usual layout, so every report and diagnostic reads it by the usual
+newest-version rule.  A batch writes only its own keys.  Records that arrive
+late, are replayed, or are appended twice because a batch ran again after a
+failure change nothing: an older version loses, and a copy equals its original.
+
+:func:`compact_state` writes one version per key to a new folder.  Run it from
+time to time, let the streams go on from the new folder, and remove the old one.
+
+There is no watermark: the report exists to show late changes, so no record is
+dropped for being late.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
-from cohortmetrics.operators.cdc import merge_versions
+from cohortmetrics.operators.cdc import compact_log
 from cohortmetrics.session import check_missing
-from cohortmetrics.sources.change_logs import LOG_SPECS, ChangeLogs, LogSpec
+from cohortmetrics.sources.change_logs import LOG_SPECS, ChangeLogs, LogSpec, log_path
 
 LOG_TAG = "_log"
-BUCKET = "bucket"
 
-BatchHook = Callable[[SparkSession, Mapping[str, DataFrame], int], None]
+BatchHook = Callable[[SparkSession, ChangeLogs, int], None]
 
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("log", T.StringType()),
-        T.StructField(BUCKET, T.IntegerType()),
-        T.StructField("snapshot_batch", T.LongType()),
-    ]
-)
 
-# Latest snapshot batch per bucket, for one log: {bucket: batch}.
-Placement = dict[int, int]
+def append_changes(changes: DataFrame, state: str, spec: LogSpec) -> None:
+    """Add the newest version of each key in ``changes`` to the stored state."""
+    newest = compact_log(changes.select(*spec.schema.names), spec.key)
+    newest.write.mode("append").parquet(log_path(state, spec.name))
 
 
-def _root(state_root: str) -> str:
-    return state_root.rstrip("/")
+def read_state(spark: SparkSession, state: str, newest_only: bool = False) -> ChangeLogs:
+    """The stored state as change logs; a log without any record yet is empty.
 
+    ``newest_only`` promises one version per key, as :func:`compact_state` leaves them.
+    """
 
-def _manifest(state_root: str) -> str:
-    return f"{_root(state_root)}/_manifest"
-
-
-def snapshot_path(state_root: str, log: str, batch_id: int) -> str:
-    return f"{_root(state_root)}/{log}/batch={batch_id}"
-
-
-def bucket_of(spec: LogSpec, buckets: int):
-    return F.pmod(F.xxhash64(F.col("org_id"), F.col(spec.key)), F.lit(buckets)).cast("int")
-
-
-def empty_state(spark: SparkSession, spec: LogSpec) -> DataFrame:
-    return spark.createDataFrame([], spec.schema)
-
+    def read(name: str) -> DataFrame:
+        schema = LOG_SPECS[name].schema
+        try:
+            return spark.read.schema(schema).parquet(log_path(state, name))
+        except AnalysisException as error:
+            check_missing(error)
+            return spark.createDataFrame([], schema)
 
-def read_placement(spark: SparkSession, state_root: str, before: int) -> tuple[int, dict[str, Placement]]:
-    """The last completed batch before ``before`` and its bucket placement per log."""
-    try:
-        manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(_manifest(state_root))
-        last = manifest.where(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
-    except AnalysisException as error:
-        check_missing(error)
-        return -1, {}
-    if last is None:
-        return -1, {}
-    rows = manifest.where(F.col("batch_id") == last).distinct().collect()
-    placement: dict[str, Placement] = {}
-    for r in rows:
-        placement.setdefault(r.log, {})[r[BUCKET]] = r.snapshot_batch
-    return int(last), placement
+    return ChangeLogs(*map(read, ("order_log", "status_log", "demographics_log", "comment_log")), newest_only=newest_only)
 
 
-def read_state(spark: SparkSession, state_root: str, spec: LogSpec, placement: Placement) -> DataFrame:
-    """The compacted state of one log assembled from its buckets' latest snapshots."""
-    if not placement:
-        return empty_state(spark, spec)
-    paths = [f"{snapshot_path(state_root, spec.name, b)}/{BUCKET}={k}" for k, b in sorted(placement.items())]
-    return spark.read.schema(spec.schema).parquet(*paths).select(*[f.name for f in spec.schema.fields])
+def compact_state(spark: SparkSession, state: str, target: str) -> ChangeLogs:
+    """Write one version per key, tombstones kept, to the new folder ``target`` and read it back."""
+    for name, log in read_state(spark, state).by_name().items():
+        compact_log(log, LOG_SPECS[name].key).write.parquet(log_path(target, name))
+    return read_state(spark, target, newest_only=True)
 
 
-def change_stream(spark: SparkSession, landing: Mapping[str, str], files_per_trigger: int = 1) -> DataFrame:
+def change_stream(spark: SparkSession, landing: Mapping[str, str], files_per_trigger: int | None = None) -> DataFrame:
     """One stream over the landing folders of several logs, tagged with the log name."""
-    streams = []
+    limit = {} if files_per_trigger is None else {"maxFilesPerTrigger": files_per_trigger}
+    out = None
     for name, folder in landing.items():
-        spec = LOG_SPECS[name]
-        s = (
-            spark.readStream.schema(spec.schema)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(folder)
-            .withColumn(LOG_TAG, F.lit(name))
-        )
-        streams.append(s)
-    out = streams[0]
-    for s in streams[1:]:
-        out = out.unionByName(s, allowMissingColumns=True)
+        log = spark.readStream.schema(LOG_SPECS[name].schema).options(**limit).parquet(folder).withColumn(LOG_TAG, F.lit(name))
+        out = log if out is None else out.unionByName(log, allowMissingColumns=True)
     return out
 
 
-def merge_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: int, state_root: str, logs: list[str], buckets: int
-) -> tuple[dict[str, DataFrame], dict[str, Placement]]:
-    """Merge one micro-batch into every log's state, rewriting only touched buckets."""
-    _, previous = read_placement(spark, state_root, batch_id)
-    states, placement = {}, {}
-    for name in logs:
-        spec = LOG_SPECS[name]
-        columns = [f.name for f in spec.schema.fields]
-        changes = batch.where(F.col(LOG_TAG) == name).select(*columns).withColumn(BUCKET, bucket_of(spec, buckets))
-        touched = sorted(r[0] for r in changes.select(BUCKET).distinct().collect())
-        old = dict(previous.get(name, {}))
-        if touched:
-            base = read_state(spark, state_root, spec, {k: b for k, b in old.items() if k in touched})
-            merged = merge_versions(base, changes.drop(BUCKET), spec.key).withColumn(BUCKET, bucket_of(spec, buckets))
-            merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(
-                snapshot_path(state_root, name, batch_id)
-            )
-            # Every touched bucket keeps at least the newest version of each key it received.
-            for k in touched:
-                old[k] = batch_id
-        placement[name] = old
-        states[name] = read_state(spark, state_root, spec, old)
-    return states, placement
-
-
-def record_batch(spark: SparkSession, state_root: str, batch_id: int, placement: Mapping[str, Placement]) -> None:
-    """Append the batch's bucket placement; a batch counts as complete once recorded."""
-    rows = [(batch_id, log, k, b) for log, buckets in placement.items() for k, b in buckets.items()]
-    rows.append((batch_id, "", -1, batch_id))
-    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(_manifest(state_root))
-
-
 def run_change_streams(
     spark: SparkSession,
     landing: Mapping[str, str],
-    state_root: str,
+    state: str,
     checkpoint: str,
     on_batch: BatchHook | None = None,
-    files_per_trigger: int = 1,
-    buckets: int = 16,
-) -> int:
-    """Process every record now in the landing folders; return the last batch id.
-
-    ``on_batch(spark, states, batch_id)`` runs after each batch's snapshots
-    are written, with the compacted state of every log.  The query stops
-    when the folders are drained (``availableNow``); running it again with the
-    same checkpoint resumes where it stopped.  ``buckets`` sets how finely the
-    state is split; a batch rewrites only the buckets it touches.
+    files_per_trigger: int | None = None,
+) -> ChangeLogs:
+    """Process every record now in the landing folders and return the state after them.
+
+    ``on_batch(spark, logs, batch_id)`` runs after each batch with the state so
+    far.  The query stops when the folders are drained; running it again with
+    the same checkpoint resumes where it stopped.  ``files_per_trigger`` limits
+    a batch to that many files of each log.
     """
-    logs = list(landing)
-
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            states, placement = merge_batch(spark, batch, batch_id, state_root, logs, buckets)
-            if on_batch is not None:
-                on_batch(spark, states, batch_id)
-            record_batch(spark, state_root, batch_id, placement)
+            for name in landing:
+                append_changes(batch.where(F.col(LOG_TAG) == name), state, LOG_SPECS[name])
         finally:
             batch.unpersist()
+        if on_batch is not None:
+            on_batch(spark, read_state(spark, state), batch_id)
 
     query = (
         change_stream(spark, landing, files_per_trigger)
@@ -186,36 +106,4 @@ def run_change_streams(
         .start()
     )
     query.awaitTermination()
-    return last_committed_batch(spark, state_root)
-
-
-def last_committed_batch(spark: SparkSession, state_root: str, logs: list[str] | None = None) -> int:
-    """Largest completed batch id, or -1 before the first batch."""
-    return read_placement(spark, state_root, 2**62)[0]
-
-
-def final_states(spark: SparkSession, state_root: str, logs: list[str], batch_id: int) -> dict[str, DataFrame]:
-    """The compacted state of each log after ``batch_id``."""
-    _, placement = read_placement(spark, state_root, batch_id + 1)
-    return {name: read_state(spark, state_root, LOG_SPECS[name], placement.get(name, {})) for name in logs}
-
-
-def as_change_logs(spark: SparkSession, states: Mapping[str, DataFrame]) -> ChangeLogs:
-    """Compacted states as a ChangeLogs bundle; absent logs are empty."""
-
-    def get(name: str) -> DataFrame:
-        return states[name] if name in states else empty_state(spark, LOG_SPECS[name])
-
-    return ChangeLogs(get("order_log"), get("status_log"), get("demographics_log"), get("comment_log"))
-
-
-def latest_change_logs(spark: SparkSession, state_root: str, logs: list[str] | None = None) -> ChangeLogs:
-    """The compacted state after the last completed batch, usable wherever raw logs are.
-
-    Each key has one row (its newest version, tombstones kept), so current
-    state, cohorts and every report computed from it equal those computed
-    from the full logs, at the cost of the state rather than the history.
-    """
-    names = list(LOG_SPECS) if logs is None else logs
-    last = last_committed_batch(spark, state_root)
-    return as_change_logs(spark, final_states(spark, state_root, names, last))
+    return read_state(spark, state)

@@ -1,18 +1,20 @@
 """Streaming jobs equal their batch counterparts, whatever the batch boundaries."""
 
+import dataclasses
 import datetime as dt
 import uuid
 
+import pytest
 from compare import spark_rows
 from pyspark.sql import functions as F
 
 from cohortmetrics.operators.cohort import current_status, denial_commented_orders
-from cohortmetrics.plans.report import rolling_rows, run_instant
+from cohortmetrics.plans.report import logs_as_of, rolling_rows, run_instant
 from cohortmetrics.plans.upsert import seed_report_table
 from cohortmetrics.session import checkpoint_root
 from cohortmetrics.sources import load_logs, read_stored_report
 from cohortmetrics.sources.change_logs import LOG_SPECS
-from cohortmetrics.streaming import refresh
+from cohortmetrics.streaming import refresh, state
 
 AS_OF = dt.date(2025, 9, 1)
 
@@ -65,15 +67,31 @@ def test_report_refresh_equals_rolling_restatement(spark, small_tables_dir):
     assert got.groupBy("org_id", "report_date").count().where("count > 1").count() == 0
 
 
-def test_report_from_compacted_state_equals_report_from_logs(spark, small_tables_dir):
-    from cohortmetrics.operators.metrics import daily_summary
-    from cohortmetrics.streaming.state import latest_change_logs, run_change_streams
-
+def test_reports_from_compacted_state_equal_those_from_the_logs(spark, small_tables_dir):
     work = workdir(spark, "state")
-    logs = ["order_log", "status_log", "demographics_log", "comment_log"]
-    landing = land(spark, small_tables_dir, f"{work}/landing", logs)
-    run_change_streams(spark, landing, f"{work}/state", f"{work}/checkpoint", files_per_trigger=2)
-    start, end = dt.date(2025, 3, 3), dt.date(2025, 8, 29)
-    got = daily_summary(latest_change_logs(spark, f"{work}/state"), start, end)
-    want = daily_summary(load_logs(spark, small_tables_dir), start, end)
+    landing = land(spark, small_tables_dir, f"{work}/landing", list(LOG_SPECS))
+    state.run_change_streams(spark, landing, f"{work}/state", f"{work}/checkpoint", files_per_trigger=2)
+    compacted, full = state.compact_state(spark, f"{work}/state", f"{work}/compacted"), load_logs(spark, small_tables_dir)
+    assert compacted.orders.count() == full.orders.select("org_id", "order_id").distinct().count()
+
+    got, want = (rolling_rows(logs, AS_OF, run_instant()).drop("last_updated") for logs in (compacted, full))
     assert spark_rows(got, want.columns) == spark_rows(want, want.columns)
+    scans = [line for line in got._jdf.queryExecution().executedPlan().toString().splitlines() if "PushedFilters" in line]
+    assert any("GreaterThanOrEqual(created_at" in line for line in scans)
+
+
+def test_streams_go_on_from_a_compacted_state(spark, small_tables_dir):
+    work = workdir(spark, "compaction")
+    landing = land(spark, small_tables_dir, f"{work}/landing", ["status_log"], keep=[0, 1])["status_log"]
+    refresh.track_current_status(spark, landing, work)
+    state.compact_state(spark, f"{work}/state", f"{work}/compacted")
+    land(spark, small_tables_dir, f"{work}/landing", ["status_log"], keep=[2])
+    got = refresh.track_current_status(spark, landing, work, state_dir=f"{work}/compacted")
+    want = current_status(load_logs(spark, small_tables_dir))
+    assert spark_rows(got, want.columns) == spark_rows(want, want.columns)
+
+
+def test_compacted_state_cannot_show_the_past(spark, small_tables_dir):
+    logs = dataclasses.replace(load_logs(spark, small_tables_dir), newest_only=True)
+    with pytest.raises(ValueError):
+        logs_as_of(logs, run_instant())

@@ -6,8 +6,10 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from cohortmetrics.plans import publish
 from cohortmetrics.plans.upsert import read_report_table, seed_report_table, upsert_report
 from cohortmetrics.session import checkpoint_root
+from cohortmetrics.sources.change_logs import load_logs
 from cohortmetrics.sources.report_store import read_stored_report
 
 RUN_AT = dt.datetime(2024, 1, 12, 5, tzinfo=dt.timezone.utc)
@@ -113,3 +115,17 @@ def test_backfill_rerun_changes_only_last_updated(spark, small_tables_dir):
     assert snapshot() == first
     months = {r.report_month for r in read_report_table(spark, table).where("origin = 'fresh'").collect()}
     assert months == {"2025-03_summary", "2025-04_summary"}
+
+
+def test_runs_on_different_dates_share_one_table(spark, small_tables_dir):
+    table = f"{checkpoint_root(spark)}/shared-{uuid.uuid4().hex[:8]}"
+    logs = load_logs(spark, small_tables_dir)
+    tenant = logs.orders.where("org_id is not null").agg({"org_id": "min"}).first()[0]
+    publish.update_day(logs, table, dt.date(2025, 6, 11))
+    publish.update_range(logs, table, dt.date(2025, 4, 7), dt.date(2025, 4, 8), tenants=[tenant])
+    publish.update_rolling(logs, table, dt.date(2025, 6, 13), days=2)
+    rows = read_report_table(spark, table).select("org_id", "report_date").collect()
+    days = {r.report_date for r in rows}
+    assert dt.date(2025, 6, 10) in days and days & {dt.date(2025, 4, 7), dt.date(2025, 4, 8)}
+    assert {r.org_id for r in rows if r.report_date.month == 4} == {tenant}
+    assert len(rows) == len(set(rows))
