@@ -53,12 +53,15 @@ def current_demographics(logs: ChangeLogs) -> DataFrame:
     return current_state(logs.demographics, "id").select("org_id", "id", "order_id", "patient_id")
 
 
-def current_comments(logs: ChangeLogs, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+def current_comments(
+    logs: ChangeLogs, rules: ReportRules = DEFAULT_RULES, keep_change_columns: bool = False
+) -> DataFrame:
     """Live comments with a flag for denial comments (a NULL type never matches)."""
-    live = current_state(logs.comments, "id")
+    live = current_state(logs.comments, "id", keep_change_columns=keep_change_columns)
+    extra = ["source_timestamp", "change_sequence_number", "uuid", "change_type"] if keep_change_columns else []
     kind = normalize_label_keep_null("comment_type")
     flag = F.coalesce(label_in(kind, rules.denial_comment_types), F.lit(False))
-    return live.select("org_id", "id", "order_id", "comment_type", "comment_text", flag.alias("is_denial_comment"))
+    return live.select("org_id", "id", "order_id", "comment_type", "comment_text", flag.alias("is_denial_comment"), *extra)
 
 
 # ---------------------------------------------------------------- order-level joins

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from cohortmetrics.functions.dates import rolling_spine
 from cohortmetrics.functions.pricing import price_by_pattern
-from cohortmetrics.operators import cdc, cohort, diagnostics, identity, metrics, scoring
+from cohortmetrics.operators import cdc, cohort, diagnostics, identity, metrics, scoring, worklist
 from cohortmetrics.operators.window import logs_for_dates
-from cohortmetrics.plans import export, publish, report, upsert
+from cohortmetrics.plans import export, history, publish, report, upsert
 from cohortmetrics.rules import DEFAULT_RULES
 from cohortmetrics.session import prepare_session, shared_work_dir
 from cohortmetrics.sources.change_logs import STATUS_LOG, ChangeLogs, load_logs, log_path
@@ -37,6 +37,8 @@ LOOKBACK_START, LOOKBACK_END = dt.date(2025, 6, 2), dt.date(2025, 6, 30)
 REPLAY_INSTANT = dt.datetime(2025, 6, 30, 18, 30, tzinfo=dt.timezone.utc)
 REPLAY_END = dt.date(2025, 6, 30)
 LATE_WINDOW_DAYS = 30
+FIRST_RUN, RUNS = dt.datetime(2025, 3, 3, 5, 30, tzinfo=dt.timezone.utc), 212
+LEARN_BEFORE = dt.date(2025, 8, 1)
 RULES = DEFAULT_RULES
 
 
@@ -266,6 +268,18 @@ def approx_unique_patients_by_month(spark: SparkSession, tables_dir: str) -> Dat
     return diagnostics.approx_unique_patients_by_month(rows, RULES)
 
 
+def assignee_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, decisions and hours to the first decision per assignee and month."""
+    return worklist.assignee_turnaround(worklist.order_turnaround(_logs(spark, tables_dir), RULES))
+
+
+def open_order_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders still open on AS_OF; also writes how far each service date is covered."""
+    progress = worklist.order_progress(_logs(spark, tables_dir), RULES).checkpoint()
+    worklist.service_date_coverage(progress).write.parquet(shared_work_dir(spark, "service-date-coverage"))
+    return worklist.open_order_alerts(progress, AS_OF)
+
+
 # ------------------------------------------------------------------ daily measures
 
 
@@ -343,6 +357,26 @@ def report_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert.read_report_table(spark, table)
 
 
+def report_table_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One report table updated by a range, a rolling window of two tenants, a chosen date and the default date."""
+    logs, table = _logs(spark, tables_dir), _report_table(spark, tables_dir)
+    publish.update_range(logs, table, START, dt.date(2025, 4, 30), rules=RULES, run="backfill")
+    publish.update_rolling(
+        logs, table, dt.date(2025, 5, 9), days=14, tenants=["org_4q7m", "org_b21x"], rules=RULES, run="rolling")
+    publish.update_day(logs, table, dt.date(2025, 5, 12), report_date=dt.date(2025, 5, 2), rules=RULES, run="date")
+    publish.update_day(logs, table, dt.date(2025, 5, 12), rules=RULES, run="default")
+    rows = upsert.read_report_table(spark, table).withColumn("run", F.expr("nullif(origin, 'stored')"))
+    return rows.select(*upsert.MATCH_KEYS, "run", "row_number", *report.PUBLISHED_COLUMNS[3:])
+
+
+def report_table_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every report row that the daily runs from March through September stored."""
+    landings = spark.read.parquet(log_path(tables_dir, "landings"))
+    table = shared_work_dir(spark, "report-history")
+    history.store_runs(history.rows_of_runs(_logs(spark, tables_dir), landings, FIRST_RUN, RUNS, RULES), table)
+    return history.report_versions(spark, table)
+
+
 def export_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill the report table and export it as one CSV sheet per tenant and month."""
     logs, table = _logs(spark, tables_dir), _report_table(spark, tables_dir)
@@ -382,5 +416,6 @@ def patient_link_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def denial_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Open orders scored by their likelihood of ending in a denial."""
-    return scoring.score_open_orders(_logs(spark, tables_dir), RULES)
+    """Open orders, and those resolved since August, scored by their likelihood of ending in a denial."""
+    requests = spark.read.parquet(log_path(tables_dir, "request_details"))
+    return scoring.denial_likelihood(_logs(spark, tables_dir), requests, LEARN_BEFORE, RULES)

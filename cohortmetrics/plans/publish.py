@@ -3,7 +3,8 @@
 Each computes the rows of its dates and replaces them in the table; all other
 dates stay, whichever run wrote them.  A table that does not exist yet is
 created.  ``logs`` may be the full change logs or a compacted state, which costs
-one row per order instead of the whole history.
+one row per order instead of the whole history.  ``run`` is kept with the rows that
+a run writes, as their ``origin``.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortmetrics.plans import report
 from cohortmetrics.plans.upsert import upsert_report
@@ -19,9 +21,9 @@ from cohortmetrics.session import shared_work_dir
 from cohortmetrics.sources.change_logs import ChangeLogs
 
 
-def _update(rows: DataFrame, table: str) -> None:
+def _update(rows: DataFrame, table: str, run: str) -> None:
     spark = rows.sparkSession
-    upsert_report(spark, table, rows, shared_work_dir(spark, "report-rows"))
+    upsert_report(spark, table, rows.withColumn("origin", F.lit(run)), shared_work_dir(spark, "report-rows"))
 
 
 def update_day(
@@ -31,9 +33,10 @@ def update_day(
     report_date: dt.date | None = None,
     tenants: list[str] | None = None,
     rules: ReportRules = DEFAULT_RULES,
+    run: str = "fresh",
 ) -> None:
     """Publish ``report_date``, by default the weekday before ``as_of``."""
-    _update(report.daily_report_rows(logs.of_tenants(tenants), as_of, report.run_instant(), rules, report_date), table)
+    _update(report.daily_report_rows(logs.of_tenants(tenants), as_of, report.run_instant(), rules, report_date), table, run)
 
 
 def update_rolling(
@@ -43,9 +46,10 @@ def update_rolling(
     days: int | None = None,
     tenants: list[str] | None = None,
     rules: ReportRules = DEFAULT_RULES,
+    run: str = "fresh",
 ) -> None:
     """Publish the weekdays of the last ``days`` days again, so that late status changes reach them."""
-    _update(report.rolling_rows(logs.of_tenants(tenants), as_of, report.run_instant(), rules, days), table)
+    _update(report.rolling_rows(logs.of_tenants(tenants), as_of, report.run_instant(), rules, days), table, run)
 
 
 def update_range(
@@ -55,6 +59,7 @@ def update_range(
     end: dt.date | None = None,
     tenants: list[str] | None = None,
     rules: ReportRules = DEFAULT_RULES,
+    run: str = "fresh",
 ) -> None:
     """Publish the weekdays from ``start`` through ``end`` (default: only ``start``)."""
-    _update(report.backfill_rows(logs.of_tenants(tenants), start, report.run_instant(), end, rules), table)
+    _update(report.backfill_rows(logs.of_tenants(tenants), start, report.run_instant(), end, rules), table, run)

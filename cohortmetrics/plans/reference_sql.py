@@ -16,7 +16,7 @@ PRELUDE = "_current_views.sql"
 
 # Jobs whose result carries the run's own instant (last_updated); their SQL
 # states every other column.
-RUN_STAMPED = ("daily_report", "rolling_restatement", "backfill_report", "report_upsert")
+RUN_STAMPED = ("daily_report", "rolling_restatement", "backfill_report", "report_upsert", "report_table_runs")
 
 
 def reference_sql_names() -> list[str]:

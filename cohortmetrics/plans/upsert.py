@@ -64,8 +64,9 @@ def stored_as_table_rows(stored: DataFrame) -> DataFrame:
 
 
 def fresh_as_table_rows(rows: DataFrame) -> DataFrame:
-    """Freshly published rows in table layout, marked as fresh."""
-    return _table_layout(rows.withColumn("origin", F.lit("fresh")).withColumn("row_number", F.lit(None)))
+    """Freshly published rows in table layout; ``origin`` names the run, if known, or says that they are fresh."""
+    origin = F.col("origin") if "origin" in rows.columns else F.lit("fresh")
+    return _table_layout(rows.withColumn("origin", origin).withColumn("row_number", F.lit(None)))
 
 
 def read_report_table(spark: SparkSession, path: str, months: list[str] | None = None) -> DataFrame:

@@ -144,3 +144,19 @@ def load_logs(spark: SparkSession, tables_dir: str, tenants: list[str] | None =
         read_change_log(spark, log_path(tables_dir, "comment_log"), COMMENT_LOG),
     )
     return logs.of_tenants(tenants)
+
+
+def load_log_tables(
+    spark: SparkSession, tables: dict[str, str], change_struct: str, tenants: list[str] | None = None
+) -> ChangeLogs:
+    """Read the four logs from named tables whose change columns lie inside the struct ``change_struct``.
+
+    ``tables`` maps each log's name to the table that holds it.
+    """
+
+    def read(spec: LogSpec) -> DataFrame:
+        table = spark.table(tables[spec.name])
+        inside = [F.col(f"{change_struct}.{name}") for name, _ in CHANGE_COLUMNS]
+        return check_schema(table.select(*(F.col(c) for c in table.columns if c != change_struct), *inside), spec)
+
+    return ChangeLogs(*map(read, (ORDER_LOG, STATUS_LOG, DEMOGRAPHICS_LOG, COMMENT_LOG))).of_tenants(tenants)

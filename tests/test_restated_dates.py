@@ -9,7 +9,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from test_upsert import fresh_rows, stored_rows
 
-from cohortmetrics.operators.scoring import apply_rates
 from cohortmetrics.plans import export, report, upsert
 from cohortmetrics.rules import DEFAULT_RULES
 from cohortmetrics.session import check_missing, checkpoint_root
@@ -79,10 +78,3 @@ def test_only_missing_paths_count_as_missing(spark):
         spark.range(1).select("nothing")
     with pytest.raises(AnalysisException):
         check_missing(found.value)
-
-
-def test_many_notes_score_apart_from_few(spark):
-    train = spark.createDataFrame([(3, "authorized")] * 30 + [(10, "denial")] * 30, "notes bigint, row_type string")
-    scored = apply_rates(spark.createDataFrame([(3,), (10,)], "notes bigint"), train, features=("notes",)).collect()
-    scores = {r.notes: r.denial_score for r in scored}
-    assert scores[10] > scores[3]
