@@ -14,7 +14,8 @@ suffix leaves its text unless its surroundings repeat:
   which strings in it occur twice.
 
 An anchor with very many different stretches, such as the edge of a notice on
-most pages, is split: its strings go to shards one by one, by their content.
+most pages, is split: its strings are counted one by one, by hash, so that no
+task has to hold all copies of one string.
 
 Texts are UTF-8 bytes; null counts as empty.  Rows that repeat a key must be
 copies of each other.  Rows without a key count as occurrences but stay whole.
@@ -99,28 +100,43 @@ def _stretches_of(docs: DataFrame, key: str, text: str, length: int) -> DataFram
 
 
 def _cut(shards: int, length: int):
-    """The bytes of the wanted stretches, each with the shard of its anchor or, if split, of each string."""
+    """The bytes of the wanted stretches, each with the shard of its anchor."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in byte_slices(batches, "text"):
-            rows = []
-            for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist()):
-                data = (text or "").encode()
-                for w in wanted:
-                    own = data[w["at"]:w["at"] + w["strings"] + length - 1]
-                    if w["kinds"] <= MOST_STRETCHES:
-                        rows.append((w["anchor"] % shards, w["anchor"], w["content"], 0, own))
-                        continue
-                    keys = _Hashes(np.frombuffer(own, np.uint8))(np.arange(w["strings"]), np.arange(w["strings"]) + length)
-                    rows += [(int(k % np.uint64(shards)), w["anchor"], w["content"], i, own[i:i + length]) for i, k in enumerate(keys)]
+            rows = [(w["anchor"] % shards, w["anchor"], w["content"], own) for w, own in _wanted(batch, length)]
             if rows:
-                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)],
-                                                 ["shard", "anchor", "content", "first", "bytes"])
+                                                 ["shard", "anchor", "content", "bytes"])
 
     return cut
 
 
+def _hashed(length: int):
+    """The hashes of all strings in the wanted stretches, in order."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in byte_slices(batches, "text", 1 << 20):
+            rows = []
+            for w, own in _wanted(batch, length):
+                starts = np.arange(w["strings"])
+                rows.append((w["anchor"], w["content"], _Hashes(np.frombuffer(own, np.uint8))(starts, starts + length).view(np.int64)))
+            if rows:
+                kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)],
+                                                 ["anchor", "content", "hashes"])
+
+    return hashed
+
+
+def _wanted(batch: pa.RecordBatch, length: int) -> Iterator[tuple[dict, bytes]]:
+    for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist()):
+        data = (text or "").encode()
+        for w in wanted:
+            yield w, data[w["at"]:w["at"] + w["strings"] + length - 1]
+
+
 def _repeats(length: int):
     """Ranges of strings that occur twice in a shard, by its suffix array."""
 
@@ -139,13 +155,31 @@ def _repeats(length: int):
         edges = np.flatnonzero(np.diff(np.concatenate([[False], twice, [False]])))
         starts, stops = edges[::2], edges[1::2]
         own = owner[starts]
-        first = shard.column("first").to_numpy()[own] - begins[own]
         return pa.table({"anchor": shard.column("anchor").take(own), "content": shard.column("content").take(own),
-                         "from": pa.array(starts + first), "to": pa.array(stops + first)})
+                         "from": pa.array(starts - begins[own]), "to": pa.array(stops - begins[own])})
 
     return find
 
 
+def _texts_of(samples: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
+    """The texts that hold the given stretches, each with a list of its own, ``wanted``."""
+    wanted = samples.where("node is not null").groupBy("node").agg(
+        F.collect_list(F.struct("anchor", "content", "at", "strings")).alias("wanted"))
+    return docs.select(F.col(key).alias("node"), F.col(text).alias("text")).dropDuplicates(["node"]).join(wanted, "node")
+
+
+def _counted(texts: DataFrame, length: int) -> DataFrame:
+    """Ranges of strings that occur twice in the wanted stretches, by their hashes.
+
+    Copies are added up before they are shuffled, and the join back to the stretches can be split.
+    """
+    hashes = stored(texts.mapInArrow(_hashed(length), "anchor bigint, content bigint, hashes array<bigint>"), "string-hashes")
+    strings = hashes.select("anchor", "content", F.posexplode("hashes").alias("from", "string"))
+    twice = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
+    start = F.col("from").cast("long")
+    return strings.join(twice, "string").select("anchor", "content", start.alias("from"), (start + 1).alias("to"))
+
+
 def repeated_spans(docs: DataFrame, key: str, text: str, length: int) -> DataFrame:
     """``(node, spans)``: byte ranges ``(start, end)`` that repeated strings cover; they may overlap."""
     found = _stretches_of(docs, key, text, length)
@@ -155,13 +189,13 @@ def repeated_spans(docs: DataFrame, key: str, text: str, length: int) -> DataFra
         F.count("*").alias("copies"), F.min(F.struct("node", "at", "strings")).alias("one"))
     several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
     samples = stored(kinds.join(several, "anchor").select("anchor", "content", "kinds", "one.*"), "stretches")
-    size = samples.agg(F.sum(F.col("strings") + length)).first()[0] or 0
-    wanted = samples.where("node is not null").groupBy("node").agg(
-        F.collect_list(F.struct("anchor", "content", "kinds", "at", "strings")).alias("wanted"))
-    texts = docs.select(F.col(key).alias("node"), F.col(text).alias("text")).dropDuplicates(["node"]).join(wanted, "node")
-    cut = texts.mapInArrow(_cut(int(size // SHARD_BYTES) + 1, length),
-                           "shard bigint, anchor bigint, content bigint, first bigint, bytes binary")
+    few, many = samples.where(F.col("kinds") <= MOST_STRETCHES), samples.where(F.col("kinds") > MOST_STRETCHES)
+    size = few.agg(F.sum(F.col("strings") + length)).first()[0] or 0
+    cut = _texts_of(few, docs, key, text).mapInArrow(
+        _cut(int(size // SHARD_BYTES) + 1, length), "shard bigint, anchor bigint, content bigint, bytes binary")
     partly = cut.groupBy("shard").applyInArrow(_repeats(length), "anchor bigint, content bigint, from bigint, to bigint")
+    if not many.isEmpty():
+        partly = partly.unionByName(_counted(_texts_of(many, docs, key, text), length))
     wholly = kinds.where("copies > 1").select("anchor", "content", F.lit(0).cast("long").alias("from"), F.col("one.strings").alias("to"))
     ranges = places.join(partly.unionByName(wholly), ["anchor", "content"])
     span = F.struct((F.col("at") + F.col("from")).alias("start"), (F.col("at") + F.col("to") + length - 1).alias("end"))
