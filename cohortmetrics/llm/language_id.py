@@ -83,7 +83,7 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 
 def train(texts: list[str], labels: list[str], width: int = 16, epochs: int = 6, rate: float = 0.5,
-          precision: float = 0.995) -> LanguageModel:
+          least_accuracy: float = 0.9) -> LanguageModel:
     """Fit embeddings and softmax on four fifths of the texts and calibrate on the rest."""
     names = sorted(set(labels))
     truth = np.searchsorted(names, labels)
@@ -110,22 +110,27 @@ def train(texts: list[str], labels: list[str], width: int = 16, epochs: int = 6,
             table[ids] -= step * np.float32(10) * weights[:, None] * back
     model = LanguageModel(names, table @ linear, bias)
     if aside.any():
-        calibrate(model, [t for t, a in zip(texts, aside) if a], truth[aside], precision)
+        calibrate(model, [t for t, a in zip(texts, aside) if a], truth[aside], least_accuracy)
     return model
 
 
-def calibrate(model: LanguageModel, texts: list[str], truth: np.ndarray, precision: float) -> None:
-    """Set the temperature of least log loss, then the lowest score bound that keeps ``precision``."""
+def calibrate(model: LanguageModel, texts: list[str], truth: np.ndarray, least_accuracy: float) -> None:
+    """Set the temperature of least log loss, then the score bound.
+
+    Predictions are rejected where those of similar score are right less than ``least_accuracy`` times as
+    often as all are.  Wrong labels that occur at every score lower both alike and so reject nothing.
+    """
     logits = np.vstack([model.logits(*utf8(pa.array([text]))) for text in texts])
     grid = np.geomspace(0.05, 20, 60)
     model.temperature = min(grid, key=lambda t: -np.log(softmax(logits / t)[np.arange(len(truth)), truth] + 1e-12).mean())
     p = softmax(logits / model.temperature)
     best, right = p.max(1), p.argmax(1) == truth
-    order = np.argsort(-best)
-    good = np.flatnonzero(np.cumsum(right[order]) >= precision * np.arange(1, len(order) + 1))
-    accepted = good[-1] + 1 if len(good) else 0
+    order = np.argsort(best, kind="stable")
+    # Where this sum peaks, a rising curve fitted to the accuracy by score passes the bound.
+    lacking = np.cumsum(least_accuracy * right.mean() - right[order])
+    rejected = int(lacking.argmax()) + 1 if lacking.max() > 0 else 0
     # Where even the least certain predictions hold, scores well below all of them are still rejected.
-    model.reject_below = 0.5 * float(best.min()) if accepted == len(order) else float(best[order[accepted]]) + 1e-9
+    model.reject_below = float(best[order[rejected]]) - 1e-9 if rejected else 0.5 * float(best.min())
 
 
 def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
