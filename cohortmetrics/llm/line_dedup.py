@@ -2,7 +2,9 @@
 
 A line's frequency is the share of its site's pages that contain it.  Pages
 with the same text count as one, so copies of a page don't turn its own
-sentences into boilerplate.  Lines are compared without outer white space.
+sentences into boilerplate.  A line on one page only always stays.  On a site
+so small that one page exceeds the ratio, a line goes if half of the pages
+have it.  Lines are compared without outer white space.
 
 Rows without a host form one site, together with those of an empty host name.
 Null texts stay null.  A page that consists of boilerplate only keeps its text.
@@ -31,9 +33,10 @@ def boilerplate(pages: DataFrame, host: str, text: str, ratio: float, least_page
     lines = texts.select("site", "page", F.explode(F.array_distinct(_line_keys(F.col("body")))).alias("line"))
     holding = lines.distinct().groupBy("site", "line").agg(F.count("*").alias("holding"))
     return (
-        holding.where((F.col("holding") >= least_pages) & (F.col("line") != F.xxhash64(F.lit(""))))
+        holding.where((F.col("holding") > 1) & (F.col("line") != F.xxhash64(F.lit(""))))
         .join(totals, "site")
         .where(F.col("holding") > ratio * F.col("pages"))
+        .where((ratio * F.col("pages") >= 1) | (F.col("holding") >= least_pages) | (2 * F.col("holding") >= F.col("pages")))
         .groupBy("site")
         .agg(F.collect_set("line").alias("repeated"))
     )
@@ -45,7 +48,7 @@ def drop_boilerplate(
 ) -> DataFrame:
     """``pages`` with the same columns and rows, ``text`` without lines on more than ``ratio`` of the site's pages.
 
-    Lines on fewer than ``least_pages`` pages stay, whatever their share.
+    On sites of fewer than 1 / ``ratio`` pages, a line must also be on half of them or on ``least_pages``.
     ``dropped`` names a column for the number of lines removed.
     """
     # Stored first: Spark then knows the size of this table and broadcasts it only if it is small.
