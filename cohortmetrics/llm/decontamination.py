@@ -11,8 +11,9 @@ its question and its answer.
 
 Items are split over several indexes of bounded size if there are many, and
 every document is matched with each of them.  Words are runs of letters and
-digits, whatever their case.  Items of fewer than ``least_words`` words say
-too little to prove a leak and are left out.  Null texts hold nothing.
+digits, whatever their case.  Items of fewer than ``least_words`` words share
+most of their words with many passages by chance; they count as leaked only
+where the whole item occurs as one unbroken run.  Null texts hold nothing.
 """
 
 from __future__ import annotations
@@ -56,6 +57,10 @@ class ItemIndex:
     def __init__(self, items: list[tuple[object, str]], least_words: int):
         words, first = _words([text for _, text in items])
         sizes = np.diff(first)
+        self.short: dict[int, dict[int, list]] = {}
+        for i in np.flatnonzero((sizes > 0) & (sizes < least_words)):
+            run = shingle_hashes(words[first[i]:first[i + 1]], np.array([0, sizes[i]]), int(sizes[i]))[0]
+            self.short.setdefault(int(sizes[i]), {}).setdefault(int(run[0]), []).append(items[i][0])
         chosen = np.argsort(sizes, kind="stable")
         chosen = chosen[sizes[chosen] >= least_words]
         self.ids = [items[i][0] for i in chosen]
@@ -117,8 +122,20 @@ class ItemIndex:
             cursors = following
         return found
 
+    def whole_runs(self, words: np.ndarray, first: np.ndarray):
+        """Rows that hold a short item as one run of words, in the form that ``leaks`` gives."""
+        for size, items in self.short.items():
+            runs, ends = shingle_hashes(words, first, size)
+            places = np.flatnonzero(np.isin(runs, np.array(list(items), np.uint64)))
+            rows = np.searchsorted(ends, places, "right") - 1
+            for row, run in sorted(set(zip(rows.tolist(), runs[places].tolist()))):
+                for item in dict.fromkeys(items[run]):
+                    yield row, item, 1.0, 1.0, 1.0
+
     def leaks(self, words: np.ndarray, first: np.ndarray, least_score: float, least_overlap: float):
         """``(row, item, score, question overlap, answer overlap)`` of the best passage per row and item."""
+        if len(words):
+            yield from self.whole_runs(words, first)
         if not len(self.ids) or not len(words):
             return
         term = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
