@@ -8,7 +8,8 @@ gradient descent from rate 1: in each step Spark sums the expected tokens of
 all domains, and every document moves along its own probabilities and stops
 at 0.  Steps are measured in tokens, so a document's length does not change
 its rate.  All rates follow from the short list of past steps, so nothing but
-one vector of domain totals per step reaches the driver.
+one vector of domain totals per step reaches the driver.  Documents that mostly
+belong to domains with target 0 have rate 0 throughout.
 
 Null and empty texts have no tokens and no words; they keep the rate that
 their probabilities give.  Without any labelled document all rates stay 1, and an
@@ -135,12 +136,17 @@ def memberships(docs: DataFrame, model: DomainModel, text: str = "text", drop_te
     return docs.select(*kept).mapInArrow(describe, schema)
 
 
-def rates_after(steps: np.ndarray, members: np.ndarray) -> np.ndarray:
-    """Rates of documents after the given steps, one row per step, from rate 1."""
+def unwanted_domains(model: DomainModel, weights: dict[str, float]) -> np.ndarray:
+    """Which of the model's domains have target 0."""
+    return np.array([d != UNLABELLED and weights.get(d, 0.0) == 0 for d in model.domains])
+
+
+def rates_after(steps: np.ndarray, members: np.ndarray, unwanted: np.ndarray) -> np.ndarray:
+    """Rates of documents after the given steps, one row per step, from rate 1; 0 for mostly unwanted ones."""
     rates = np.ones(len(members))
     for step in steps:
         rates = np.maximum(0.0, rates + members @ step)
-    return rates
+    return np.where(members[:, unwanted].sum(1) > 0.5, 0.0, rates)
 
 
 def _matrix(column: pa.Array, domains: int) -> np.ndarray:
@@ -148,8 +154,12 @@ def _matrix(column: pa.Array, domains: int) -> np.ndarray:
 
 
 def solve_steps(members: DataFrame, model: DomainModel, weights: dict[str, float], most: int = 60,
-                tolerance: float = 2e-3) -> np.ndarray:
-    """Steps of the projected gradient for ``members`` (a stored table with tokens and membership)."""
+                tolerance: float = 2e-3, own_tolerance: float = 2e-2) -> np.ndarray:
+    """Steps of the projected gradient for ``members`` (a stored table with tokens and membership).
+
+    They end when each domain is within ``tolerance`` of all tokens and, if it has a target, within
+    ``own_tolerance`` of that target.
+    """
     k = len(model.domains)
     if model.domains == [UNLABELLED]:
         return np.zeros((0, k))
@@ -157,18 +167,20 @@ def solve_steps(members: DataFrame, model: DomainModel, weights: dict[str, float
     if any(weights[d] > 0 for d in unknown):
         raise ValueError(f"no labelled document belongs to {sorted(unknown)}")
     share = np.array([weights.get(d, 0.0) for d in model.domains])
+    unwanted = unwanted_domains(model, weights)
 
     def sums(steps: np.ndarray) -> np.ndarray:
-        """Total tokens, expected tokens per domain and their products between domains, as one row."""
+        """Total tokens, expected tokens per domain and, of documents that can have a rate, their products between domains."""
 
         def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(1 + k + k * k)
             for batch in batches:
                 q, t = _matrix(batch.column("membership"), k), batch.column("tokens").to_numpy()
-                rates = rates_after(steps, q)
+                rates = rates_after(steps, q, unwanted)
                 total[0] += t.sum()
                 total[1:1 + k] += (t * rates) @ q
-                total[1 + k:] += ((q * t[:, None]).T @ q).ravel()
+                free = t * (q[:, unwanted].sum(1) <= 0.5)
+                total[1 + k:] += ((q * free[:, None]).T @ q).ravel()
             yield pa.RecordBatch.from_arrays([pa.array(range(len(total))), pa.array(total)], ["at", "value"])
 
         parts = members.select("tokens", "membership").mapInArrow(partial, "at bigint, value double")
@@ -177,11 +189,12 @@ def solve_steps(members: DataFrame, model: DomainModel, weights: dict[str, float
     steps = np.zeros((0, k))
     for _ in range(most):
         found = sums(steps)
-        if not len(found) or found[0] == 0:
+        if not len(found) or not found[1 + k:].any():
             break
         target = share / share.sum() * found[0]
         missing = target - found[1:1 + k]
-        if np.abs(missing).max() <= tolerance * found[0]:
+        allowed = np.where(target > 0, np.minimum(own_tolerance * target, tolerance * found[0]), tolerance * found[0])
+        if (np.abs(missing) <= allowed).all():
             break
         # Each domain's equation is divided by the tokens it can move; the step is then safe for all of them.
         products = found[1 + k:].reshape(k, k)
@@ -194,11 +207,12 @@ def solve_steps(members: DataFrame, model: DomainModel, weights: dict[str, float
 def mix(members: DataFrame, model: DomainModel, weights: dict[str, float], to: str = "rate") -> DataFrame:
     """``members`` with the rate of each document in column ``to`` (replaced if it exists)."""
     steps, k = solve_steps(members, model, weights), len(model.domains)
+    unwanted = unwanted_domains(model, weights)
     kept = [c for c in members.columns if c != to]
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rates = rates_after(steps, _matrix(batch.column("membership"), k))
+            rates = rates_after(steps, _matrix(batch.column("membership"), k), unwanted)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(rates)], [*kept, to])
 
     return members.select(*kept).mapInArrow(
