@@ -7,7 +7,7 @@ so small that one page exceeds the ratio, a line goes if half of the pages
 have it.  Lines are compared without outer white space.
 
 Rows without a host form one site, together with those of an empty host name.
-Null texts stay null.  A page that consists of boilerplate only keeps its text.
+Null texts stay null.  A page that consists of boilerplate only is left empty.
 """
 
 from __future__ import annotations
@@ -59,8 +59,8 @@ def drop_boilerplate(
     joined = pages.join(repeated, F.coalesce(F.col(host), F.lit("")) == F.col("_site"), "left").withColumn(
         "_kept", F.when(F.col("_repeated").isNotNull(), kept)
     )
-    worth = F.exists("_kept", lambda line: F.trim(line) != "")
-    out = joined.withColumn("_gone", F.when(worth, F.size(lines) - F.size("_kept")).otherwise(0).cast("long"))
+    gone = F.when(F.col("_kept").isNotNull(), F.size(lines) - F.size("_kept")).otherwise(0)
+    out = joined.withColumn("_gone", gone.cast("long"))
     clean = out.withColumn(text, F.when(F.col("_gone") > 0, F.array_join("_kept", "\n")).otherwise(F.col(text)))
     extra = [F.col("_gone").alias(dropped)] if dropped else []
     return clean.select(*[F.col(f"`{c}`") for c in pages.columns if c != dropped], *extra)

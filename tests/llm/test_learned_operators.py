@@ -23,7 +23,7 @@ def test_site_lines_go_and_other_lines_stay(spark):
     rows = [(i, "a", f"menu\nown line {i}") for i in range(20)] + [(20, "b", "menu\nrare"), (21, None, None), (22, "a", "menu")]
     docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
     got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(docs, ratio=0.5).collect()}
-    assert got == {**{i: f"own line {i}" for i in range(20)}, 20: "menu\nrare", 21: None, 22: "menu"}
+    assert got == {**{i: f"own line {i}" for i in range(20)}, 20: "menu\nrare", 21: None, 22: ""}
 
 
 def test_leaks_are_found_in_any_passage(spark):
