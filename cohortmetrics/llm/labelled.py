@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_PARTS = 1_000_000
-
 
 def labelled_sample(rows: DataFrame, key: str, label: str, per_label: int) -> tuple[DataFrame, dict[str, float]]:
     """About ``per_label`` rows of each label (all, where there are fewer), and the share kept of each label.
@@ -17,6 +15,6 @@ def labelled_sample(rows: DataFrame, key: str, label: str, per_label: int) -> tu
     rates = {name: min(1.0, per_label / n) for name, n in sizes.items()}
     chosen = F.lit(False)
     for name, rate in rates.items():
-        place = F.pmod(F.xxhash64(F.lit(17), key), F.lit(_PARTS))
-        chosen = chosen | ((F.col(label) == name) & (place < int(rate * _PARTS)))
+        last = min(int(rate * 2**64), 2**64 - 1) - 2**63
+        chosen = chosen | ((F.col(label) == name) & (F.xxhash64(F.lit(17), key) <= F.lit(last).cast("long")))
     return rows.where(chosen), rates
