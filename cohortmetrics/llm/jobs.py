@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmetrics.llm import (
-    decontamination, fingerprints, language_id, language_model, line_dedup, near_duplicates, repeated_passages,
-    secret_scan, source_mixing, token_counts,
+    bpe, collocations, decontamination, fingerprints, language_id, language_model, line_dedup, near_duplicates,
+    repeated_passages, secret_scan, source_mixing, token_counts, whitening,
 )
 from cohortmetrics.llm.storage import send_library, stored
 from cohortmetrics.session import shared_work_dir
@@ -114,3 +114,25 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share most of their word pairs; the first of each group is kept."""
     groups = near_duplicates.near_duplicates(_documents(spark, tables_dir), shingle_words=2)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coordinates of each embedding on the eight leading components, scaled to unit variance."""
+    send_library(spark)
+    return whitening.whiten(spark.read.parquet(f"{tables_dir}/embeddings.parquet").select("vec_id", "embedding"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(_documents(spark, tables_dir))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the text they decode to."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    ids = bpe.encode(_documents(spark, tables_dir).select("doc_id", "text"), path)
+    return bpe.decode(ids, path).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
