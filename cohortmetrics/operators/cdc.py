@@ -41,14 +41,17 @@ def newest_versions(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return log.withColumn("_version", F.row_number().over(w)).where(F.col("_version") == 1).drop("_version")
 
 
-def current_state(log: DataFrame, key: str, keep_change_columns: bool = False) -> DataFrame:
+def current_state(log: DataFrame, key: str, keep_change_columns: bool = False, newest_only: bool = False) -> DataFrame:
     """Live rows of a change log per ``(org_id, key)``.
 
     The tenant filter runs before ranking, so one tenant's versions never
     affect another's.  Ranking runs before the tombstone filter, so a deleted
-    key stays deleted until a newer version revives it.
+    key stays deleted until a newer version revives it.  ``newest_only`` says
+    that the log has one version per key, which then needs no ranking.
     """
-    newest = newest_versions(log.where(F.col(TENANT).isNotNull()), [TENANT, key])
+    newest = log.where(F.col(TENANT).isNotNull())
+    if not newest_only:
+        newest = newest_versions(newest, [TENANT, key])
     live = newest.where(~is_tombstone())
     return live if keep_change_columns else live.drop(*CHANGE_COLUMNS)
 

@@ -30,14 +30,14 @@ ORDER_KEYS = ["org_id", "order_id"]
 
 def current_orders(logs: ChangeLogs) -> DataFrame:
     """Live orders with the newest version's payload unchanged."""
-    return current_state(logs.orders, "order_id").select(
+    return current_state(logs.orders, "order_id", newest_only=logs.newest_only).select(
         "org_id", "order_id", "patient_id", "regimen_name", "date_of_service", "assigned_to_name", "created_at"
     )
 
 
 def current_status(logs: ChangeLogs, keep_change_columns: bool = False) -> DataFrame:
     """Live status per order with the raw and the normalized label."""
-    live = current_state(logs.statuses, "order_id", keep_change_columns=keep_change_columns)
+    live = current_state(logs.statuses, "order_id", keep_change_columns, logs.newest_only)
     extra = ["source_timestamp", "change_sequence_number", "uuid", "change_type"] if keep_change_columns else []
     return live.select(
         "org_id",
@@ -50,14 +50,14 @@ def current_status(logs: ChangeLogs, keep_change_columns: bool = False) -> DataF
 
 def current_demographics(logs: ChangeLogs) -> DataFrame:
     """Live demographics records, deduplicated by record id, not by order."""
-    return current_state(logs.demographics, "id").select("org_id", "id", "order_id", "patient_id")
+    return current_state(logs.demographics, "id", newest_only=logs.newest_only).select("org_id", "id", "order_id", "patient_id")
 
 
 def current_comments(
     logs: ChangeLogs, rules: ReportRules = DEFAULT_RULES, keep_change_columns: bool = False
 ) -> DataFrame:
     """Live comments with a flag for denial comments (a NULL type never matches)."""
-    live = current_state(logs.comments, "id", keep_change_columns=keep_change_columns)
+    live = current_state(logs.comments, "id", keep_change_columns, logs.newest_only)
     extra = ["source_timestamp", "change_sequence_number", "uuid", "change_type"] if keep_change_columns else []
     kind = normalize_label_keep_null("comment_type")
     flag = F.coalesce(label_in(kind, rules.denial_comment_types), F.lit(False))

@@ -6,8 +6,9 @@ a raw log an order's creation instant can change between versions; there the
 whole log is ranked first, which sends one row per order and input partition
 through the shuffle, and the report's own date filter follows.
 
-The other logs have no creation instant; the join to the cohort's orders prunes
-their current state.
+The other logs have no creation instant.  In a compacted state they are filtered
+by the orders that are left, before any shuffle, as long as these are few enough
+to be sent to every task; otherwise the join to the cohort's orders prunes them.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from cohortmetrics.sources.change_logs import ChangeLogs
 # this margin on each side of the UTC range covers any report time zone.
 ZONE_MARGIN = dt.timedelta(days=1)
 
+#: Orders whose keys, some tens of bytes each, may be sent to every task.
+MOST_SENT_ORDERS = 500_000
+
 
 def creation_range(start: dt.date, end: dt.date) -> tuple[dt.datetime, dt.datetime]:
     """UTC instants bounding every order created on a local date from start to end."""
@@ -37,4 +41,9 @@ def logs_for_dates(logs: ChangeLogs, start: dt.date, end: dt.date) -> ChangeLogs
         return logs
     lo, hi = creation_range(start, end)
     created = F.col("created_at")
-    return dataclasses.replace(logs, orders=logs.orders.where((created >= F.lit(lo)) & (created < F.lit(hi))))
+    orders = logs.orders.where((created >= F.lit(lo)) & (created < F.lit(hi)))
+    own = orders.select("org_id", "order_id")
+    if own.limit(MOST_SENT_ORDERS + 1).count() > MOST_SENT_ORDERS:
+        return dataclasses.replace(logs, orders=orders)
+    filtered = [log.join(F.broadcast(own), ["org_id", "order_id"], "left_semi") for log in (logs.statuses, logs.demographics, logs.comments)]
+    return ChangeLogs(orders, *filtered, newest_only=True)

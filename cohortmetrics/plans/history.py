@@ -23,8 +23,8 @@ from cohortmetrics.operators.cdc import VERSION_ORDER, is_tombstone, newest_vers
 from cohortmetrics.operators.cohort import ORDER_KEYS
 from cohortmetrics.plans.report import PUBLISHED_COLUMNS, published_rows
 from cohortmetrics.rules import DEFAULT_RULES, ReportRules
-from cohortmetrics.session import checkpoint_root
-from cohortmetrics.sources.change_logs import LOG_SPECS, ChangeLogs
+from cohortmetrics.session import checkpoint_root, shared_work_dir
+from cohortmetrics.sources.change_logs import LOG_SPECS, ChangeLogs, log_path
 from cohortmetrics.sources.report_store import MEASURE_COLUMNS
 
 RUN_DIGITS = 6
@@ -34,6 +34,23 @@ def _micros(instant: dt.datetime) -> int:
     return (instant - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
 
 
+def landed_logs(logs: ChangeLogs, landings: DataFrame, until: dt.datetime) -> ChangeLogs:
+    """The records that had landed by ``until``, with the instant ``landed_at`` of their first delivery.
+
+    They are stored once in the shared folder, so later cuts by that instant are filters of a scan.
+    """
+    spark = landings.sparkSession
+    folder = shared_work_dir(spark, "landed-logs")
+
+    def landed(name: str, log: DataFrame) -> DataFrame:
+        first = landings.where((F.col("log") == name) & (F.col("landed_at") <= F.lit(until))).groupBy("uuid").agg(
+            F.min("landed_at").alias("landed_at"))
+        log.drop("landed_at").join(first, "uuid").write.parquet(log_path(folder, name))
+        return spark.read.parquet(log_path(folder, name))
+
+    return logs.map(landed)
+
+
 def version_spans(log: DataFrame, key: str, landed: DataFrame, first_run: dt.datetime, runs: int) -> DataFrame:
     """Live versions with the runs, from ``_from`` to before ``_until``, in which each was its key's newest.
 

@@ -38,6 +38,8 @@ REPLAY_INSTANT = dt.datetime(2025, 6, 30, 18, 30, tzinfo=dt.timezone.utc)
 REPLAY_END = dt.date(2025, 6, 30)
 LATE_WINDOW_DAYS = 30
 FIRST_RUN, RUNS = dt.datetime(2025, 3, 3, 5, 30, tzinfo=dt.timezone.utc), 212
+KNOWN_FIRST = dt.datetime(2025, 8, 25, 5, 30, tzinfo=dt.timezone.utc)
+KNOWN_NEXT = dt.datetime(2025, 9, 1, 5, 30, tzinfo=dt.timezone.utc)
 LEARN_BEFORE = dt.date(2025, 8, 1)
 RULES = DEFAULT_RULES
 
@@ -369,6 +371,18 @@ def report_table_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select(*upsert.MATCH_KEYS, "run", "row_number", *report.PUBLISHED_COLUMNS[3:])
 
 
+def report_change_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report table of KNOWN_FIRST brought up to date with what landed until KNOWN_NEXT."""
+    landed = history.landed_logs(_logs(spark, tables_dir), spark.read.parquet(log_path(tables_dir, "landings")), KNOWN_NEXT)
+    table = shared_work_dir(spark, "changed-report")
+    known = landed.map(lambda _name, log: log.where(F.col("landed_at") <= F.lit(KNOWN_FIRST)))
+    changes = landed.map(lambda _name, log: log.where(F.col("landed_at") > F.lit(KNOWN_FIRST)))
+    first = report.backfill_rows(known, START, KNOWN_FIRST, SUMMARY_END, RULES)
+    upsert.upsert_report(spark, table, first, shared_work_dir(spark, "report-rows"))
+    publish.update_changed(landed, changes, table, KNOWN_NEXT, RULES)
+    return upsert.read_report_table(spark, table).select(*report.PUBLISHED_COLUMNS)
+
+
 def report_table_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of every report row that the daily runs from March through September stored."""
     landings = spark.read.parquet(log_path(tables_dir, "landings"))

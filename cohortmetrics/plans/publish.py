@@ -1,4 +1,4 @@
-"""Runs that bring a report table up to date for one day, a rolling window or a range.
+"""Runs that bring a report table up to date for one day, a rolling window, a range or after changes.
 
 Each computes the rows of its dates and replaces them in the table; all other
 dates stay, whichever run wrote them.  A table that does not exist yet is
@@ -14,10 +14,11 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortmetrics.operators.changes import affected_dates
 from cohortmetrics.plans import report
-from cohortmetrics.plans.upsert import upsert_report
+from cohortmetrics.plans.upsert import new_or_changed, upsert_report
 from cohortmetrics.rules import DEFAULT_RULES, ReportRules
-from cohortmetrics.session import shared_work_dir
+from cohortmetrics.session import checkpoint_root, shared_work_dir
 from cohortmetrics.sources.change_logs import ChangeLogs
 
 
@@ -63,3 +64,25 @@ def update_range(
 ) -> None:
     """Publish the weekdays from ``start`` through ``end`` (default: only ``start``)."""
     _update(report.backfill_rows(logs.of_tenants(tenants), start, report.run_instant(), end, rules), table, run)
+
+
+def update_changed(
+    logs: ChangeLogs,
+    changes: ChangeLogs,
+    table: str,
+    run_at: dt.datetime | None = None,
+    rules: ReportRules = DEFAULT_RULES,
+    run: str = "fresh",
+) -> None:
+    """Publish again what ``changes`` can alter, on any date, and write only rows that are new or differ.
+
+    ``logs`` are the full logs, with the changes in them.  Only the tenants and
+    dates that the changes can reach are computed, and only months with a new
+    or different row are written.  A date that lost its cases keeps its row.
+    Running the same changes again writes nothing.
+    """
+    spark = logs.orders.sparkSession
+    checkpoint_root(spark)
+    dates = affected_dates(logs, changes, rules).checkpoint()
+    rows = report.rows_of_dates(logs, dates, run_at or report.run_instant(), rules)
+    _update(new_or_changed(spark, table, rows), table, run)

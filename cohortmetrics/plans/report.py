@@ -24,6 +24,7 @@ from cohortmetrics.functions.dates import (
 )
 from cohortmetrics.functions.measures import MONEY, safe_pct
 from cohortmetrics.operators.cdc import VERSION_ORDER
+from cohortmetrics.operators.changes import logs_behind
 from cohortmetrics.operators.cohort import creation_cohort
 from cohortmetrics.operators.window import logs_for_dates
 from cohortmetrics.operators.metrics import (
@@ -131,6 +132,20 @@ def daily_report_rows(
     return published_rows(logs, day, day, run_at, rules, weekdays_only=rules.skip_weekends)
 
 
+def rows_of_dates(
+    logs: ChangeLogs, dates: DataFrame, run_at: dt.datetime, rules: ReportRules = DEFAULT_RULES
+) -> DataFrame:
+    """Rows for the given ``(org_id, report_date)`` only, computed from the orders that they rest on.
+
+    ``dates`` is read several times, so it should be a stored or checkpointed table.
+    """
+    first, last = dates.agg(F.min("report_date"), F.max("report_date")).first()
+    if first is None:
+        return _empty_published(logs, run_at)
+    rows = published_rows(logs_behind(logs, dates, rules), first, last, run_at, rules, weekdays_only=rules.skip_weekends)
+    return rows.join(dates, KEYS, "left_semi").select(*PUBLISHED_COLUMNS)
+
+
 def rolling_rows(
     logs: ChangeLogs, as_of: dt.date, run_at: dt.datetime, rules: ReportRules = DEFAULT_RULES, days: int | None = None
 ) -> DataFrame:

@@ -49,6 +49,8 @@ REPORT_TABLE_SCHEMA = T.StructType(
         T.StructField("report_month", T.StringType()),
     ]
 )
+#: Origin of the one row that stands for a month whose last row went; readers leave it out.
+EMPTY_MONTH = "empty month"
 TABLE_COLUMNS = ["org_id", "report_month"] + [f.name for f in REPORT_TABLE_SCHEMA.fields[:-2]]
 
 
@@ -76,6 +78,7 @@ def read_report_table(spark: SparkSession, path: str, months: list[str] | None =
     Spark prunes at file listing.
     """
     table = spark.read.schema(REPORT_TABLE_SCHEMA).parquet(path).select(*TABLE_COLUMNS)
+    table = table.where(~F.col("origin").eqNullSafe(F.lit(EMPTY_MONTH)))
     return table if months is None else table.where(F.col("report_month").isin(list(months)))
 
 
@@ -135,22 +138,42 @@ def upsert_report(spark: SparkSession, path: str, fresh: DataFrame, staging: str
     write_report_table(merge_report_rows(existing, staged), path)
 
 
+def new_or_changed(spark: SparkSession, path: str, fresh: DataFrame) -> DataFrame:
+    """The ``fresh`` rows that the table at ``path`` lacks or holds with another value in any measure."""
+    stored = read_report_table(spark, path).select(*MATCH_KEYS, *MEASURE_COLUMNS)
+    return fresh.join(stored, [fresh[c].eqNullSafe(stored[c]) for c in (*MATCH_KEYS, *MEASURE_COLUMNS)], "left_anti")
+
+
 def restate_dates(
-    spark: SparkSession, base: str, path: str, fresh: DataFrame, staging: str, first: dt.date, last: dt.date
+    spark: SparkSession, base: str, path: str, fresh: DataFrame, staging: str, first: dt.date, last: dt.date,
+    only: DataFrame | None = None,
 ) -> None:
     """Set the dates ``first`` to ``last`` of the table at ``path`` to their ``base`` rows with ``fresh`` ones upserted.
 
     Used when the same dates are restated again and again (a streaming
-    refresh).  Rows of other dates stay as they are now, whoever wrote them.
-    Within the dates every restatement starts from the same base, so a date
-    that had cases only in an intermediate state gets its base row back.
+    refresh).  Within the dates every restatement starts from the same base, so
+    a date that had cases only in an intermediate state gets its base row back,
+    or none.  ``only`` limits this to its ``(org_id, report_date)``.  Other
+    rows stay as they are now, whoever wrote them, and files are read and
+    written only for the months and tenants of the restated dates.
     """
     staged = stage_fresh(spark, fresh, f"{staging}/fresh")
+    months = sorted({f"{first + dt.timedelta(days=n):%Y-%m}" for n in range((last - first).days + 1)})
+    in_months = F.substring("report_month", 1, 7).isin(months)
+    now, before = (read_report_table(spark, p).where(in_months) for p in (path, base))
     inside = F.coalesce(F.col("report_date").between(F.lit(first), F.lit(last)), F.lit(False))
-    others = read_report_table(spark, path).where(~inside)
-    kept = others.unionByName(read_report_table(spark, base).where(inside))
-    carried = kept.join(staged.select(*MATCH_KEYS), MATCH_KEYS, "left_anti")
-    write_report_table(_table_layout(carried).unionByName(staged), path)
+    if only is not None:
+        tenants = only.select("org_id").distinct()
+        pairs = only.select("org_id", "report_date", F.lit(True).alias("_restated"))
+        now, before = (rows.join(tenants, "org_id", "left_semi").join(pairs, ["org_id", "report_date"], "left") for rows in (now, before))
+        inside = inside & F.coalesce("_restated", F.lit(False))
+    kept = _table_layout(now.where(~inside)).unionByName(_table_layout(before.where(inside)))
+    rows = kept.join(staged.select(*MATCH_KEYS), MATCH_KEYS, "left_anti").select(*staged.columns).unionByName(staged)
+    emptied = now.select(*PARTITION_COLUMNS).distinct().join(rows.select(*PARTITION_COLUMNS), PARTITION_COLUMNS, "left_anti")
+    marks = emptied.select(*(
+        F.lit(EMPTY_MONTH if f.name == "origin" else None).cast(f.dataType).alias(f.name)
+        for f in REPORT_TABLE_SCHEMA.fields[:-2]), *PARTITION_COLUMNS)
+    write_report_table(rows.unionByName(marks), path)
 
 
 def snapshot_table(spark: SparkSession, path: str, target: str) -> None:

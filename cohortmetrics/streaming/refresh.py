@@ -3,8 +3,8 @@
 * :func:`track_current_status` — current order statuses from the status log;
 * :func:`track_live_orders_by_date` — live orders per tenant and creation date;
 * :func:`track_denial_commented_orders` — orders carrying a live denial comment;
-* :func:`refresh_rolling_report` — the rolling report recomputed and upserted
-  after every micro-batch.
+* :func:`refresh_rolling_report` — the rolling report, brought up to date after
+  every micro-batch.
 
 Each runs the change streams to the end of what has landed (and can be run
 again later with the same folders to continue), then returns its result
@@ -21,8 +21,9 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmetrics.functions.dates import is_weekend, rolling_bounds
+from cohortmetrics.functions.dates import rolling_bounds
 from cohortmetrics.operators import cohort, diagnostics
+from cohortmetrics.operators.changes import affected_dates
 from cohortmetrics.plans import report, upsert
 from cohortmetrics.rules import DEFAULT_RULES, ReportRules
 from cohortmetrics.sources.change_logs import ChangeLogs
@@ -97,8 +98,10 @@ def refresh_rolling_report(
     state_dir: str | None = None,
     after_batch: Callable[[int], None] | None = None,
 ) -> DataFrame:
-    """Recompute and upsert the rolling report after every micro-batch.
+    """Keep the rolling report current: after every micro-batch, recompute what it can alter.
 
+    The first batch restates all rolling dates; later ones only the tenants and
+    dates that their records can reach (see :mod:`cohortmetrics.operators.changes`).
     ``as_of`` and ``days`` are fixed for the whole run.  The report table must
     exist (see :func:`cohortmetrics.plans.upsert.seed_report_table`).  Its
     content when the refresh first starts is kept in ``work_dir`` as the base
@@ -107,38 +110,32 @@ def refresh_rolling_report(
     base row back.  Rows of all other dates stay as other runs left them.
     ``after_batch(batch_id)`` is called after each batch's upsert, before the
     batch is recorded as done; an exception raised there stops the stream, and
-    the next run processes that batch again.  Returns the table's rows for the
-    rolling dates.
+    the next run processes that batch again.  Returns the rows that the refresh
+    has written for the rolling dates; a month that lost its last case has none.
     """
     base = f"{work_dir}/base"
     upsert.snapshot_table(spark, report_table, base)
     bounds = rolling_bounds(as_of, rules.rolling_days if days is None else days)
+    origin = F.lit(f"refresh {work_dir}")
 
-    def publish(session: SparkSession, logs: ChangeLogs, batch_id: int) -> None:
-        rows = report.rolling_rows(logs, as_of, report.run_instant(), rules, days)
+    def publish(session: SparkSession, logs: ChangeLogs, changes: ChangeLogs, batch_id: int) -> None:
+        staging = f"{work_dir}/staging/batch={batch_id}"
         if bounds is not None:
-            upsert.restate_dates(session, base, report_table, rows, f"{work_dir}/staging/batch={batch_id}", *bounds)
+            run_at, only = report.run_instant(), None
+            if batch_id == 0:
+                rows = report.rolling_rows(logs, as_of, run_at, rules, days)
+            else:
+                reached = affected_dates(logs, changes, rules)
+                reached.where(F.col("report_date").between(*map(F.lit, bounds))).write.mode("overwrite").parquet(f"{staging}/dates")
+                only = session.read.schema(reached.schema).parquet(f"{staging}/dates")
+                rows = report.rows_of_dates(logs, only, run_at, rules)
+            upsert.restate_dates(session, base, report_table, rows.withColumn("origin", origin), staging, *bounds, only)
         if after_batch is not None:
             after_batch(batch_id)
 
     _run(spark, landing, work_dir, state_dir, files_per_trigger, publish)
-    return rolling_report_rows(spark, report_table, as_of, rules, days)
-
-
-def rolling_report_rows(
-    spark: SparkSession, report_table: str, as_of: dt.date, rules: ReportRules = DEFAULT_RULES, days: int | None = None
-) -> DataFrame:
-    """Rows of the report table for the rolling dates written by the latest restatement.
-
-    Every restatement rewrites all rolling dates with one run instant, so the
-    latest one is the rows with the newest ``last_updated``; older fresh rows
-    (from earlier runs on the same table) and stored rows are left out.
-    """
-    bounds = rolling_bounds(as_of, rules.rolling_days if days is None else days)
     table = upsert.read_report_table(spark, report_table)
-    if bounds is None:
-        return table.where(F.lit(False)).select(*report.PUBLISHED_COLUMNS)
-    d = F.col("report_date")
-    fresh = table.where(d.between(F.lit(bounds[0]), F.lit(bounds[1])) & ~is_weekend(d) & (F.col("origin") == "fresh"))
-    latest = fresh.agg(F.max("last_updated")).first()[0]
-    return fresh.where(F.col("last_updated") == F.lit(latest)).select(*report.PUBLISHED_COLUMNS)
+    own = F.col("origin") == origin
+    if bounds is not None:
+        own = own & F.col("report_date").between(*map(F.lit, bounds))
+    return table.where(own).select(*report.PUBLISHED_COLUMNS)

@@ -30,7 +30,7 @@ from cohortmetrics.sources.change_logs import LOG_SPECS, ChangeLogs, LogSpec, lo
 
 LOG_TAG = "_log"
 
-BatchHook = Callable[[SparkSession, ChangeLogs, int], None]
+BatchHook = Callable[[SparkSession, ChangeLogs, ChangeLogs, int], None]
 
 
 def append_changes(changes: DataFrame, state: str, spec: LogSpec) -> None:
@@ -73,6 +73,14 @@ def change_stream(spark: SparkSession, landing: Mapping[str, str], files_per_tri
     return out
 
 
+def _records_of(batch: DataFrame, landing: Mapping[str, str]) -> ChangeLogs:
+    """A micro-batch as change logs; a log that is not streamed has no records."""
+    return ChangeLogs(*(
+        batch.where(F.col(LOG_TAG) == name).select(*spec.schema.names) if name in landing
+        else batch.sparkSession.createDataFrame([], spec.schema)
+        for name, spec in LOG_SPECS.items()))
+
+
 def run_change_streams(
     spark: SparkSession,
     landing: Mapping[str, str],
@@ -83,8 +91,8 @@ def run_change_streams(
 ) -> ChangeLogs:
     """Process every record now in the landing folders and return the state after them.
 
-    ``on_batch(spark, logs, batch_id)`` runs after each batch with the state so
-    far.  The query stops when the folders are drained; running it again with
+    ``on_batch(spark, logs, changes, batch_id)`` runs after each batch with the
+    state so far and the batch's own records.  The query stops when the folders are drained; running it again with
     the same checkpoint resumes where it stopped.  ``files_per_trigger`` limits
     a batch to that many files of each log.
     """
@@ -93,10 +101,10 @@ def run_change_streams(
         try:
             for name in landing:
                 append_changes(batch.where(F.col(LOG_TAG) == name), state, LOG_SPECS[name])
+            if on_batch is not None:
+                on_batch(spark, read_state(spark, state), _records_of(batch, landing), batch_id)
         finally:
             batch.unpersist()
-        if on_batch is not None:
-            on_batch(spark, read_state(spark, state), batch_id)
 
     query = (
         change_stream(spark, landing, files_per_trigger)

@@ -3,14 +3,16 @@
 import dataclasses
 import datetime as dt
 import uuid
+from pathlib import Path
 
 import pytest
 from compare import spark_rows
+from golden import golden_logs
 from pyspark.sql import functions as F
 
 from cohortmetrics.operators.cohort import current_status, denial_commented_orders
 from cohortmetrics.plans.report import logs_as_of, rolling_rows, run_instant
-from cohortmetrics.plans.upsert import seed_report_table
+from cohortmetrics.plans.upsert import read_report_table, seed_report_table, upsert_report
 from cohortmetrics.session import checkpoint_root
 from cohortmetrics.sources import load_logs, read_stored_report
 from cohortmetrics.sources.change_logs import LOG_SPECS
@@ -60,13 +62,36 @@ def test_report_refresh_equals_rolling_restatement(spark, small_tables_dir):
     seed_report_table(read_stored_report(spark, f"{small_tables_dir}/report_rows.parquet"), table)
     logs = ["order_log", "status_log", "demographics_log", "comment_log"]
     landing = land(spark, small_tables_dir, f"{work}/landing", logs, pieces=2)
-    got = refresh.refresh_rolling_report(spark, landing, table, work, AS_OF)
+    got = refresh.refresh_rolling_report(spark, landing, table, work, AS_OF, files_per_trigger=1)
     want = rolling_rows(load_logs(spark, small_tables_dir), AS_OF, run_instant())
     cols = [c for c in want.columns if c != "last_updated"]
     assert spark_rows(got, cols) == spark_rows(want, cols)
     assert got.groupBy("org_id", "report_date").count().where("count > 1").count() == 0
 
 
+def table_files(table):
+    return {p: p.stat().st_mtime_ns for p in Path(table.removeprefix("file:")).rglob("*.parquet")}
+
+
+def test_a_batch_restates_only_what_it_reaches(spark):
+    """Org_b's only order is deleted: its row goes, and org_a's files stay as they are."""
+    work, as_of, golden = workdir(spark, "reach"), dt.date(2024, 1, 31), golden_logs(spark)
+    landing = {name: f"{work}/landing/{name}" for name in LOG_SPECS}
+    for name, log in golden.by_name().items():
+        log.coalesce(1).write.parquet(landing[name])
+    upsert_report(spark, f"{work}/report", rolling_rows(golden, dt.date(2023, 12, 8), run_instant(), days=1), f"{work}/first")
+    run = lambda: {(r.org_id, r.report_date.day) for r in refresh.refresh_rolling_report(
+        spark, landing, f"{work}/report", work, as_of, days=30).collect()}
+    assert run() == {("org_a", 8), ("org_a", 9), ("org_b", 5)}
+    before = table_files(f"{work}/report")
+    gone = golden.orders.where("order_id = 'o11'").withColumns({"change_type": F.lit("DELETE"), "source_timestamp": F.lit(run_instant())})
+    gone.write.mode("append").parquet(landing["order_log"])
+    assert run() == {("org_a", 8), ("org_a", 9)}
+    after = table_files(f"{work}/report")
+    assert {p.parent.parent.name for p in before.keys() ^ after.keys()} == {"org_id=org_b"}
+    assert read_report_table(spark, f"{work}/report").where("org_id = 'org_b'").isEmpty()
+
+
 def test_reports_from_compacted_state_equal_those_from_the_logs(spark, small_tables_dir):
     work = workdir(spark, "state")
     landing = land(spark, small_tables_dir, f"{work}/landing", list(LOG_SPECS))
@@ -76,6 +101,9 @@ def test_reports_from_compacted_state_equal_those_from_the_logs(spark, small_tab
 
     got, want = (rolling_rows(logs, AS_OF, run_instant()).drop("last_updated") for logs in (compacted, full))
     assert spark_rows(got, want.columns) == spark_rows(want, want.columns)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" not in plan and "source_timestamp" not in plan  # nothing is ranked
+    assert plan.count("BroadcastHashJoin [org_id") >= 3  # the other logs are filtered by the orders before their shuffle
     scans = [line for line in got._jdf.queryExecution().executedPlan().toString().splitlines() if "PushedFilters" in line]
     assert any("GreaterThanOrEqual(created_at" in line for line in scans)
 
