@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortmetrics.llm.bit_table import BitTable
 from cohortmetrics.llm.storage import stored
 from cohortmetrics.llm.texts import IS_SPACE, TO_LOWER, byte_slices, mixed, utf8, word_hashes, word_spans
 
@@ -33,8 +34,8 @@ RANKS = 1 << 16
 TILE_BITS = 10
 #: A tile is counted in place from this many pairs on.
 DENSE_PAIRS = 1 << 15
-MOST_FILTER_BITS = 28
-HELD_PAIRS = 3_000_000
+HELD_PAIRS = 2_000_000
+SLICE_BYTES = 4 << 20
 UNKNOWN = "und"
 
 _ENDS_PIECE = np.zeros(256, bool)
@@ -56,7 +57,7 @@ def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count of each word in each slice of texts."""
-    for batch in byte_slices(batches, "text", 8 << 20):
+    for batch in byte_slices(batches, "text", SLICE_BYTES):
         keys, piece, text = _words(batch)
         keys, one, counts = np.unique(keys, return_index=True, return_counts=True)
         row = text[piece[one]]
@@ -74,24 +75,13 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class Frequent:
     """Frequent phrases of one length as the tasks see them: the leading ones by rank, all by a bit table."""
 
-    def __init__(self, phrases: DataFrame):
+    def __init__(self, phrases: DataFrame, ranks: int):
         """``phrases``: columns ``key`` and ``n``, each key once."""
-        top = phrases.select("key", "n").orderBy(F.desc("n"), "key").limit(RANKS).toArrow()
+        top = phrases.select("key", "n").orderBy(F.desc("n"), "key").limit(ranks).toArrow()
         keys = top.column("key").to_numpy().view(np.uint64)
         order = np.argsort(keys)
         self.keys, self.ranks, self.by_rank = keys[order], order.astype(np.int64), keys
-        self.bits = min(MOST_FILTER_BITS, max(10, int(phrases.count()).bit_length() + 4))
-        place = F.shiftrightunsigned("key", 64 - self.bits)
-        words = phrases.groupBy(F.shiftright(place, 6).alias("at")).agg(
-            F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - self.bits}) & 63 as int))")).alias("set")).toArrow()
-        table = np.zeros(1 << self.bits - 6, np.int64)
-        table[words.column("at").to_numpy()] = words.column("set").to_numpy()
-        self.table = table.view(np.uint64)
-
-    def may_hold(self, keys: np.ndarray) -> np.ndarray:
-        """False only for phrases that are not frequent."""
-        place = keys >> np.uint64(64 - self.bits)
-        return (self.table[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+        self.known = BitTable(phrases)
 
     def rank(self, keys: np.ndarray) -> np.ndarray:
         """Frequency rank of each phrase, or -1."""
@@ -106,64 +96,78 @@ def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mixed(left * _BASE + right)
 
 
-def _listed(left: np.ndarray, right: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """Each distinct pair once with its count (or the sum of ``n``), from a sorted list."""
-    _, one, place, counts = np.unique(_joined(left, right), return_index=True, return_inverse=True, return_counts=True)
-    return left[one], right[one], counts if n is None else np.bincount(place, n, len(one)).astype(np.int64)
+def _added(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct key once, in order, with its summed count."""
+    keys, place = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(place, n, len(keys)).astype(np.int64)
 
 
-def tile_counts(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(left, right, n)`` for all distinct pairs of ranks, tile by tile."""
-    side, low = 1 << TILE_BITS, (1 << TILE_BITS) - 1
-    tile = (left >> TILE_BITS) * (RANKS >> TILE_BITS) + (right >> TILE_BITS)
+def tile_counts(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(left * RANKS + right, n)`` for all distinct pairs of ranks, counted tile by tile."""
+    side, low, across = 1 << TILE_BITS, (1 << TILE_BITS) - 1, RANKS >> TILE_BITS
+    tile = (left >> TILE_BITS) * across + (right >> TILE_BITS)
     sizes = np.bincount(tile)
-    dense = np.flatnonzero(sizes >= DENSE_PAIRS)
     found = []
-    for t in dense:
+    for t in np.flatnonzero(sizes >= DENSE_PAIRS):
         own = tile == t
         counts = np.bincount((left[own] & low) * side + (right[own] & low))
         at = np.flatnonzero(counts)
-        found.append(((t // (RANKS >> TILE_BITS) << TILE_BITS) + at // side, (t % (RANKS >> TILE_BITS) << TILE_BITS) + at % side, counts[at]))
+        found.append(((t // across * side + at // side) * RANKS + t % across * side + at % side, counts[at]))
     rest = sizes[tile] < DENSE_PAIRS
-    address, counts = np.unique(left[rest] * RANKS + right[rest], return_counts=True)
-    found.append((address // RANKS, address % RANKS, counts))
+    found.append(np.unique(left[rest] * RANKS + right[rest], return_counts=True))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def _pair_counts(frequent: Frequent, length: int):
-    """Counts of all phrases of ``length`` words whose two halves are frequent, added up within a task."""
+    """Counts of all phrases of ``length`` words whose two halves are frequent, added up within a task.
 
-    def rows(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        left, right, n = held[0]
-        return pa.RecordBatch.from_arrays([*(pa.array(x.view(np.int64)) for x in (_joined(left, right), left, right)), pa.array(n)],
-                                          ["key", "left", "right", "n"])
+    Halves that have a rank are named by it, others by their key.
+    """
+
+    def rows(left: np.ndarray, right: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(left.view(np.int64)), pa.array(right.view(np.int64)), pa.array(n)], ["left", "right", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, ...]] = []
-        for batch in byte_slices(batches, "text", 8 << 20):
+        address, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for batch in byte_slices(batches, "text", SLICE_BYTES):
             keys, piece, _ = _words(batch)
             for _ in range(length - 2):
                 keys = _joined(keys[:-1], keys[1:])
             together = piece[length - 1:] == piece[:len(piece) - length + 1]
-            known = frequent.may_hold(keys)
+            known = frequent.known.may_hold(keys)
             at = np.flatnonzero(known[:-1] & known[1:] & together)
             left, right = keys[at], keys[at + 1]
             ranks = frequent.rank(left), frequent.rank(right)
             ranked = (ranks[0] >= 0) & (ranks[1] >= 0)
-            a, b, n = tile_counts(ranks[0][ranked], ranks[1][ranked])
-            held += [(frequent.by_rank[a], frequent.by_rank[b], n), _listed(left[~ranked], right[~ranked])]
-            if sum(len(n) for *_, n in held) > HELD_PAIRS:
-                held = [_listed(*map(np.concatenate, zip(*held)))]
-                if len(held[0][2]) > HELD_PAIRS // 2:
-                    yield rows(held)
-                    held = []
-        if held:
-            yield rows([_listed(*map(np.concatenate, zip(*held)))])
+            more = tile_counts(ranks[0][ranked], ranks[1][ranked])
+            address, n = _added(np.concatenate([address, more[0]]), np.concatenate([n, more[1]]))
+            if len(n) > HELD_PAIRS:
+                yield rows(address // RANKS, address % RANKS, n)
+                address, n = address[:0], n[:0]
+            left, right = left[~ranked], right[~ranked]
+            _, one, counts = np.unique(_joined(left, right), return_index=True, return_counts=True)
+            yield rows(left[one], right[one], counts)
+        yield rows(address // RANKS, address % RANKS, n)
 
     return count
 
 
-def frequent_phrases(docs: DataFrame, text: str, lang: str, least: int, most_words: int) -> tuple[DataFrame, DataFrame]:
+def _with_keys(frequent: Frequent):
+    """Pairs with the keys of both halves and of the phrase that they make."""
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            halves = [batch.column(c).to_numpy().view(np.uint64) for c in ("left", "right")]
+            if len(frequent.by_rank):
+                ranked = (halves[0] < RANKS) & (halves[1] < RANKS)
+                halves = [np.where(ranked, frequent.by_rank[np.where(ranked, x, 0).astype(np.int64)], x) for x in halves]
+            yield pa.RecordBatch.from_arrays([*(pa.array(x.view(np.int64)) for x in (_joined(*halves), *halves)), batch.column("n")],
+                                             ["key", "left", "right", "n"])
+
+    return name
+
+
+def frequent_phrases(docs: DataFrame, text: str, lang: str, least: int, most_words: int, ranks: int) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to ``most_words`` words with ``least`` or more occurrences, and the words of each language.
 
     Returns ``(lang, words, key, n)`` and ``(lang, total)``.
@@ -176,9 +180,10 @@ def frequent_phrases(docs: DataFrame, text: str, lang: str, least: int, most_wor
     last = stored(words.where(F.col("n") >= least).select("lang", F.array("word").alias("words"), "key", "n"), "phrases-1")
     found = last
     for length in range(2, most_words + 1):
-        pairs = texts.select("language", "text").mapInArrow(
-            _pair_counts(Frequent(last), length), "key bigint, left bigint, right bigint, n bigint"
-        ).groupBy("key", "left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        frequent = Frequent(last, ranks)
+        counted = texts.select("language", "text").mapInArrow(_pair_counts(frequent, length), "left bigint, right bigint, n bigint")
+        often = counted.groupBy("left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        pairs = often.mapInArrow(_with_keys(frequent), "key bigint, left bigint, right bigint, n bigint")
         begin = last.select(F.col("key").alias("left"), "lang", F.col("words").alias("begin"))
         end = last.select(F.col("key").alias("right"), F.element_at("words", -1).alias("end"))
         last = stored(pairs.join(begin, "left").join(end, "right").select(
@@ -188,7 +193,7 @@ def frequent_phrases(docs: DataFrame, text: str, lang: str, least: int, most_wor
 
 
 def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = 100, most_words: int = 5,
-                 top: int = 2000) -> DataFrame:
+                 top: int = 2000, ranks: int = RANKS) -> DataFrame:
     """The ``top`` phrases of each language: ``lang, rank, phrase, a, l, r, n, score``.
 
     A phrase of two or more words with ``a`` occurrences is scored by the cut
@@ -197,9 +202,10 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     cuts, the leftmost of equal ones.  Phrases that occur only inside one
     longer phrase are left out.  Phrases with equal scores come by ``a``, then
     by their bytes.  Texts without a language count as ``und``; an empty table
-    gives no rows, and rows that repeat each count.
+    gives no rows, and rows that repeat each count.  ``ranks``, at most 65,536,
+    is how many phrases of a length are counted in tiles; it changes no result.
     """
-    found, totals = frequent_phrases(docs, text, lang, least, most_words)
+    found, totals = frequent_phrases(docs, text, lang, least, most_words, ranks)
     size, part = F.size("words"), lambda start, length: F.concat_ws(" ", F.slice("words", start, length))
     phrases = stored(found.select("lang", "words", part(F.lit(1), size).alias("phrase"), "n"), "phrases")
     known = phrases.select("lang", "phrase", "n")

@@ -30,7 +30,7 @@ def expected(rows, least, most_words, top):
     return ranked
 
 
-def test_phrases_equal_a_plain_count(spark, odd_texts, monkeypatch):
+def test_phrases_equal_a_plain_count(spark, odd_texts):
     rng = np.random.default_rng(2)
     words = ["the", "The", "née", "of", "New", "York", "a.b", "city,", "x\ny", "😀", "state", "in\tthe"]
     made = [" ".join(rng.choice(words, rng.integers(0, 40))) + " new york city of light!" * (i % 3) for i in range(80)]
@@ -39,8 +39,8 @@ def test_phrases_equal_a_plain_count(spark, odd_texts, monkeypatch):
     want = expected(rows, 3, 5, 50)
     assert len(want) > 60 and max(len(w[2].split()) for w in want) == 5
     assert sorted(map(tuple, collocations.collocations(docs, least=3, top=50).collect())) == want
-    monkeypatch.setattr(collocations, "RANKS", 5)  # most phrases then have no rank
-    assert sorted(map(tuple, collocations.collocations(docs, least=3, top=50).collect())) == want
+    few_ranks = collocations.collocations(docs, least=3, top=50, ranks=5)  # most phrases then have none
+    assert sorted(map(tuple, few_ranks.collect())) == want
 
 
 def test_tiles_count_every_pair(monkeypatch):
@@ -49,8 +49,8 @@ def test_tiles_count_every_pair(monkeypatch):
     want = Counter(zip(left.tolist(), right.tolist()))
     for least in (1, 5000, 10**9):
         monkeypatch.setattr(collocations, "DENSE_PAIRS", least)
-        a, b, n = collocations.tile_counts(left, right)
-        assert len(a) == len(want) and dict(zip(zip(a.tolist(), b.tolist()), n.tolist())) == want
+        address, n = collocations.tile_counts(left, right)
+        assert len(address) == len(want) and dict(zip((divmod(a, collocations.RANKS) for a in address.tolist()), n.tolist())) == want
 
 
 def test_no_texts_give_no_phrases(spark):
