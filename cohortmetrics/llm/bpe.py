@@ -20,7 +20,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -105,19 +105,24 @@ def word_blocks(tokenizer, text: str, block: int) -> Iterator[tuple[int, str, bo
                     yield -1, word[at:at + block], at + block >= len(word)
 
 
-def piece_encoder(tokenizer) -> Callable[[list[str]], list[list[int]]]:
+def piece_encoder(tokenizer) -> Callable[[list[str]], pa.ListArray]:
     """Function from texts to their token ids that encodes equal pieces once."""
-    known: dict[str, list[int]] = {}
+    known: dict[str, bytes] = {}
 
-    def encode(texts: list[str]) -> list[list[int]]:
+    def encode(texts: list[str]) -> pa.ListArray:
         if len(known) > KEPT_PIECES:
             known.clear()
         cut = [PIECE.findall(text) for text in texts]
         fresh = list(set().union(*cut) - known.keys())
         for at in range(0, len(fresh), 1 << 14):
             part = fresh[at:at + (1 << 14)]
-            known.update(zip(part, (e.ids for e in tokenizer.encode_batch_fast(part, add_special_tokens=False))))
-        return [list(chain.from_iterable(map(known.__getitem__, pieces))) for pieces in cut]
+            ids = [e.ids for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            ends = [0, *accumulate(map(len, ids))]
+            packed = np.fromiter(chain.from_iterable(ids), np.int32, ends[-1]).tobytes()
+            known.update((piece, packed[4 * a:4 * b]) for piece, a, b in zip(part, ends, ends[1:]))
+        packed = [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
+        starts = np.cumsum([0, *map(len, packed)]) // 4
+        return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
     return encode
 
@@ -188,7 +193,7 @@ def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", to: str = "
         own = piece_encoder(load_tokenizer(tokenizer_path))
         for batch in byte_slices(batches, "text", 2 << 20):
             ids = own([x or "" for x in batch.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch.column("row"), _ids(ids)], ["row", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), ids], ["row", "ids"])
 
     usual = rows.where(~long).mapInArrow(pieces, schema)
     content = F.sha2("text", 256).alias("content")
@@ -211,7 +216,9 @@ def decode(docs: DataFrame, tokenizer_path: str, ids: str = "ids", to: str = "de
             for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
                 if b > a:
                     part = batch.slice(a, b - a)
-                    own = [tokenizer.decode(x or [], skip_special_tokens=False) for x in part.column(ids).to_pylist()]
+                    sizes = pc.fill_null(pc.list_value_length(part.column(ids)), 0).to_pylist()
+                    values, stops = pc.list_flatten(part.column(ids)).to_numpy(), [0, *accumulate(sizes)]
+                    own = [tokenizer.decode(values[i:j].tolist(), skip_special_tokens=False) for i, j in zip(stops, stops[1:])]
                     yield pa.RecordBatch.from_arrays([*part.columns, pa.array(own, pa.string())], schema.names)
 
     return docs.select(*kept).mapInArrow(texts, schema)
