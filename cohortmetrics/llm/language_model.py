@@ -74,7 +74,7 @@ def _sent(parts: int):
     def send(batch: pa.Table) -> pa.Table:
         keys, places, first = _keys(batch.column("text"))
         learned = np.repeat(~batch.column("held_out").to_numpy(), np.diff(first))
-        counts = np.bincount(places, np.concatenate([learned, learned]), len(keys)).astype(np.int32)
+        counts = np.bincount(places, np.concatenate([learned, learned]), len(keys)).astype(np.int64)
         cuts = [0, *np.searchsorted(keys, edges), len(keys)]
         # Sorted keys are sent as their differences, which are smaller numbers.
         rows = [(i, _packed(np.diff(keys[a:b], prepend=np.uint64(0))), _packed(counts[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
@@ -88,20 +88,20 @@ def _sent(parts: int):
 def _totals(part: pa.Table) -> pa.Table:
     """Corpus counts for the keys that each batch sent, in the order sent."""
     sent = [np.cumsum(x, dtype=np.uint64) for x in _unpacked(part.column("keys"), np.uint64)]
-    own = np.concatenate(_unpacked(part.column("counts"), np.int32))
+    own = np.concatenate(_unpacked(part.column("counts"), np.int64))
     _, places = np.unique(np.concatenate(sent), return_inverse=True)
     totals = np.bincount(places, own).astype(np.int64)[places]
     ends = np.cumsum([len(x) for x in sent])
-    answers = [_packed(x) for x in np.split(totals.astype(np.uint32), ends[:-1])]
+    answers = [_packed(x) for x in np.split(totals, ends[:-1])]
     return pa.table({"batch": part.column("batch"), "range": part.column("range"), "totals": pa.array(answers, pa.binary())})
 
 
 def _answered(texts: pa.Table, answers: pa.Table) -> pa.Table:
     keys, places, first = _keys(texts.column("text"))
     answers = answers.sort_by("range")
-    totals = np.concatenate(_unpacked(answers.column("totals"), np.uint32))[places]
+    totals = np.concatenate(_unpacked(answers.column("totals"), np.int64))[places]
     starts = pa.array(first, pa.int32())
-    words, pairs = np.split(totals.astype(np.int64), 2)
+    words, pairs = np.split(totals, 2)
     return pa.table({"id": texts.column("id"), "held_out": texts.column("held_out"),
                      "words": pa.ListArray.from_arrays(starts, pa.array(words)),
                      "pairs": pa.ListArray.from_arrays(starts, pa.array(pairs))})
