@@ -70,7 +70,7 @@ def mixing_rates(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without texts, with tokens, domain membership and sampling rate."""
     model = source_mixing.fit(docs, labels)
     members = stored(source_mixing.memberships(docs, model, drop_text=True), "memberships")
-    return source_mixing.mix(members, model, DOMAIN_WEIGHTS)
+    return source_mixing.mix(members, model, DOMAIN_WEIGHTS, strict=False)
 
 
 def document_mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def document_mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def boilerplate_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the lines that their source repeats, and the number of lines dropped."""
-    return line_dedup.drop_boilerplate(_documents(spark, tables_dir), dropped="lines_dropped")
+    return line_dedup.drop_boilerplate(_documents(spark, tables_dir), least_pages=2, dropped="lines_dropped")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,18 +49,15 @@ def drop_boilerplate(
     """``pages`` with the same columns and rows, ``text`` without lines on more than ``ratio`` of the site's pages.
 
     On sites of fewer than 1 / ``ratio`` pages, a line must also be on half of them or on ``least_pages``.
-    ``dropped`` names a column for the number of lines removed.
+    With ``least_pages`` 2 the ratio alone decides.  ``dropped`` names a column for the number of lines removed.
     """
     # Stored first: Spark then knows the size of this table and broadcasts it only if it is small.
     repeated = stored(boilerplate(pages, host, text, ratio, least_pages), "boilerplate")
-    repeated = repeated.select(F.col("site").alias("_site"), F.col("repeated").alias("_repeated"))
-    lines = F.split(F.col(text), "\n", -1)
-    kept = F.filter(lines, lambda line: ~F.array_contains("_repeated", F.xxhash64(F.trim(line))))
-    joined = pages.join(repeated, F.coalesce(F.col(host), F.lit("")) == F.col("_site"), "left").withColumn(
-        "_kept", F.when(F.col("_repeated").isNotNull(), kept)
-    )
-    gone = F.when(F.col("_kept").isNotNull(), F.size(lines) - F.size("_kept")).otherwise(0)
-    out = joined.withColumn("_gone", gone.cast("long"))
-    clean = out.withColumn(text, F.when(F.col("_gone") > 0, F.array_join("_kept", "\n")).otherwise(F.col(text)))
-    extra = [F.col("_gone").alias(dropped)] if dropped else []
-    return clean.select(*[F.col(f"`{c}`") for c in pages.columns if c != dropped], *extra)
+    site = F.coalesce(F.col(host), F.lit(""))
+    rows = pages.select(F.struct(*(F.col(f"`{c}`") for c in pages.columns)).alias("row"), site.alias("site"), F.split(text, "\n", -1).alias("lines"))
+    kept = F.filter("lines", lambda line: ~F.array_contains("repeated", F.xxhash64(F.trim(line))))
+    joined = rows.join(repeated, "site", "left").withColumn("kept", F.when(F.col("repeated").isNotNull(), kept))
+    gone = F.coalesce(F.size("lines") - F.when(F.col("kept").isNotNull(), F.size("kept")), F.lit(0)).cast("long")
+    clean = F.when(gone > 0, F.array_join("kept", "\n")).otherwise(F.col("row")[text])
+    columns = [(clean if c == text else F.col("row")[c]).alias(c) for c in pages.columns if c != dropped]
+    return joined.select(*columns, *([gone.alias(dropped)] if dropped else []))

@@ -18,6 +18,7 @@ empty table gives an empty result.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -154,11 +155,12 @@ def _matrix(column: pa.Array, domains: int) -> np.ndarray:
 
 
 def solve_steps(members: DataFrame, model: DomainModel, weights: dict[str, float], most: int = 60,
-                tolerance: float = 2e-3, own_tolerance: float = 2e-2) -> np.ndarray:
+                tolerance: float = 2e-3, own_tolerance: float = 2e-2, strict: bool = True) -> np.ndarray:
     """Steps of the projected gradient for ``members`` (a stored table with tokens and membership).
 
     They end when each domain is within ``tolerance`` of all tokens and, if it has a target, within
-    ``own_tolerance`` of that target.
+    ``own_tolerance`` of that target.  If ``most`` steps do not suffice, that is an error, or with
+    ``strict`` off a warning, which names the shares reached.
     """
     k = len(model.domains)
     if model.domains == [UNLABELLED]:
@@ -201,12 +203,19 @@ def solve_steps(members: DataFrame, model: DomainModel, weights: dict[str, float
         size = np.maximum(np.diag(products), 1.0)
         even = products / np.sqrt(np.outer(size, size))
         steps = np.vstack([steps, missing / size * 1.5 / np.linalg.eigvalsh(even).max()])
+    else:
+        shares = sums(steps)[1:1 + k] / max(found[0], 1)
+        message = f"the mix misses its targets; shares reached: { {d: round(float(x), 4) for d, x in zip(model.domains, shares)} }"
+        if strict:
+            raise ArithmeticError(message)
+        warnings.warn(message)
     return steps
 
 
-def mix(members: DataFrame, model: DomainModel, weights: dict[str, float], to: str = "rate") -> DataFrame:
+def mix(members: DataFrame, model: DomainModel, weights: dict[str, float], to: str = "rate", most: int = 60,
+        strict: bool = True) -> DataFrame:
     """``members`` with the rate of each document in column ``to`` (replaced if it exists)."""
-    steps, k = solve_steps(members, model, weights), len(model.domains)
+    steps, k = solve_steps(members, model, weights, most, strict=strict), len(model.domains)
     unwanted = unwanted_domains(model, weights)
     kept = [c for c in members.columns if c != to]
 

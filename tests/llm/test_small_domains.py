@@ -23,3 +23,9 @@ def test_a_small_target_is_met_by_its_own_measure(spark):
     rows = [(100, [1.0, 0.0, 0.0])] * 100 + [(20, [0.0, 1.0, 0.0])]
     got = mixed(spark, rows, {"good": 0.999, "poor": 0.001})
     assert sum(r.tokens * r.rate * r.membership[1] for r in got) == pytest.approx(0.001 * 10020, rel=0.02)
+
+
+def test_a_target_out_of_reach_is_named(spark):
+    rows = [(100, [0.6, 0.4, 0.0])] * 20
+    with pytest.raises(ArithmeticError, match="shares reached"):
+        mixed(spark, rows, {"good": 0.1, "poor": 0.9})
