@@ -26,8 +26,9 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def own_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the lines that their source repeats; those with nothing else go."""
-    clean = line_dedup.drop_boilerplate(docs, dropped="_dropped")
-    clean = clean.where((F.col("_dropped") == 0) | F.col("text").rlike(r"\S")).select(*docs.columns)
+    dropped = max(docs.columns, key=len) + "_dropped"  # a name that no column has
+    clean = line_dedup.drop_boilerplate(docs, dropped=dropped)
+    clean = clean.where((F.col(dropped) == 0) | F.col("text").rlike(r"\S")).select(*docs.columns)
     return clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
