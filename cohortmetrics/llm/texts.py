@@ -105,3 +105,16 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.
         live = slice(None) if k == 0 or (length > k).all() else length > k
         out[live] = out[live] * _BASE + words[begins[live] + k]
     return mixed(out), ends
+
+
+def packed_texts(column: pa.Array) -> pa.Array:
+    """Each text compressed on its own, behind its length: less than half the bytes to shuffle.  Null counts as empty."""
+    codec = pa.Codec("zstd")
+    data = [(x.as_py() or "").encode() for x in column]
+    return pa.array([len(x).to_bytes(8, "little") + codec.compress(x, asbytes=True) for x in data], pa.binary())
+
+
+def unpacked_texts(column: pa.Array) -> list[bytes]:
+    """The texts, as bytes, that :func:`packed_texts` has packed; null stays None."""
+    codec = pa.Codec("zstd")
+    return [None if x is None else codec.decompress(x[8:], int.from_bytes(x[:8], "little"), asbytes=True) for x in column.to_pylist()]
