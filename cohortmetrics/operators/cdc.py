@@ -56,6 +56,20 @@ def current_state(log: DataFrame, key: str, keep_change_columns: bool = False, n
     return live if keep_change_columns else live.drop(*CHANGE_COLUMNS)
 
 
+def leading_versions(log: DataFrame, key: str, seen: str) -> DataFrame:
+    """Versions that were the newest of their ``(org_id, key)`` once they were seen, tombstones kept.
+
+    ``seen`` is the column that says when a version became known.  Versions seen
+    together are first reduced to their newest, so a key has at most one row per
+    value of ``seen``, however often it changes.  A version that an earlier seen
+    one outranks never leads.
+    """
+    newest = newest_versions(log.where(F.col(TENANT).isNotNull()), [TENANT, key, seen])
+    version = F.struct(*VERSION_ORDER)
+    so_far = Window.partitionBy(TENANT, key).orderBy(seen)
+    return newest.withColumn("_best", F.max(version).over(so_far)).where(version.eqNullSafe(F.col("_best"))).drop("_best")
+
+
 def compact_log(log: DataFrame, key: str) -> DataFrame:
     """One newest version per ``(org_id, key)`` with all columns, tombstones kept.
 

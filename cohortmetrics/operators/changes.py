@@ -52,15 +52,11 @@ def affected_dates(logs: ChangeLogs, changes: ChangeLogs, rules: ReportRules = D
     return dates.select("org_id", F.explode(F.sequence("created_on", F.date_add("created_on", F.col("days")))).alias("report_date")).distinct()
 
 
-def logs_behind(logs: ChangeLogs, dates: DataFrame, rules: ReportRules = DEFAULT_RULES) -> ChangeLogs:
-    """All versions that the figures of ``dates`` rest on: their orders and those of the case history before them.
+def logs_of_orders(logs: ChangeLogs, orders: DataFrame) -> ChangeLogs:
+    """All versions of ``orders`` (unique ``org_id, order_id``) and of every record that ever belonged to one.
 
     Whole keys are kept or left out, so the newest version of each stays the newest.
     """
-    first = F.date_sub("report_date", rules.lookback_days)
-    days = dates.select("org_id", F.explode(F.sequence(first, F.col("report_date"))).alias("_day")).distinct()
-    created = logs.orders.select(*ORDER_KEYS, local_date("created_at", rules.time_zone).alias("_day"))
-    orders = created.join(days, ["org_id", "_day"], "left_semi").select(*ORDER_KEYS).distinct()
 
     def records(log: DataFrame) -> DataFrame:
         ids = log.join(orders, ORDER_KEYS, "left_semi").select(*RECORD_KEYS).distinct()
@@ -69,3 +65,11 @@ def logs_behind(logs: ChangeLogs, dates: DataFrame, rules: ReportRules = DEFAULT
     own = lambda log: log.join(orders, ORDER_KEYS, "left_semi")
     return dataclasses.replace(logs, orders=own(logs.orders), statuses=own(logs.statuses),
                                demographics=records(logs.demographics), comments=records(logs.comments))
+
+
+def logs_behind(logs: ChangeLogs, dates: DataFrame, rules: ReportRules = DEFAULT_RULES) -> ChangeLogs:
+    """All versions that the figures of ``dates`` rest on: their orders and those of the case history before them."""
+    first = F.date_sub("report_date", rules.lookback_days)
+    days = dates.select("org_id", F.explode(F.sequence(first, F.col("report_date"))).alias("_day")).distinct()
+    created = logs.orders.select(*ORDER_KEYS, local_date("created_at", rules.time_zone).alias("_day"))
+    return logs_of_orders(logs, created.join(days, ["org_id", "_day"], "left_semi").select(*ORDER_KEYS).distinct())

@@ -15,11 +15,11 @@ from __future__ import annotations
 import datetime as dt
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortmetrics.functions.dates import MICROS_PER_DAY, local_date
-from cohortmetrics.operators.cdc import VERSION_ORDER, is_tombstone, newest_versions
+from cohortmetrics.operators.cdc import is_tombstone, leading_versions
 from cohortmetrics.operators.cohort import ORDER_KEYS
 from cohortmetrics.plans.report import PUBLISHED_COLUMNS, published_rows
 from cohortmetrics.rules import DEFAULT_RULES, ReportRules
@@ -51,22 +51,21 @@ def landed_logs(logs: ChangeLogs, landings: DataFrame, until: dt.datetime) -> Ch
     return logs.map(landed)
 
 
+def first_run_after(instant: str, first_run: dt.datetime) -> Column:
+    """Number, from 0, of the first daily run at or after an instant."""
+    return F.greatest(F.lit(0), F.ceil((F.unix_micros(instant) - F.lit(_micros(first_run))) / MICROS_PER_DAY).cast("int"))
+
+
 def version_spans(log: DataFrame, key: str, landed: DataFrame, first_run: dt.datetime, runs: int) -> DataFrame:
     """Live versions with the runs, from ``_from`` to before ``_until``, in which each was its key's newest.
 
-    ``landed`` holds ``(uuid, landed_at)`` of the log's deliveries.  Versions that
-    land before the same run are first reduced to their newest, so a key has at
-    most one row per run, however often it changes.
+    ``landed`` holds ``(uuid, landed_at)`` of the log's deliveries.
     """
     seen = landed.groupBy("uuid").agg(F.min("landed_at").alias("_landed"))
-    days = F.ceil((F.unix_micros("_landed") - F.lit(_micros(first_run))) / MICROS_PER_DAY).cast("int")
-    arrived = log.where(F.col("org_id").isNotNull()).join(seen, "uuid").withColumn("_from", F.greatest(F.lit(0), days))
-    newest = newest_versions(arrived.where(F.col("_from") < runs).drop("_landed"), ["org_id", key, "_from"])
-    by_run = Window.partitionBy("org_id", key).orderBy("_from")
-    version = F.struct(*VERSION_ORDER)
-    leading = newest.withColumn("_best", F.max(version).over(by_run)).where(version.eqNullSafe(F.col("_best")))
-    until = F.coalesce(F.lead("_from").over(by_run), F.lit(runs))
-    return leading.drop("_best").withColumn("_until", until).where(~is_tombstone())
+    arrived = log.where(F.col("org_id").isNotNull()).join(seen, "uuid").withColumn("_from", first_run_after("_landed", first_run))
+    leading = leading_versions(arrived.where(F.col("_from") < runs).drop("_landed"), key, "_from")
+    until = F.coalesce(F.lead("_from").over(Window.partitionBy("org_id", key).orderBy("_from")), F.lit(runs))
+    return leading.withColumn("_until", until).where(~is_tombstone())
 
 
 def _unfold(spans: DataFrame) -> DataFrame:

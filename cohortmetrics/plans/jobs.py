@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortmetrics.functions.dates import rolling_spine
 from cohortmetrics.functions.pricing import price_by_pattern
-from cohortmetrics.operators import cdc, cohort, diagnostics, identity, metrics, scoring, worklist
+from cohortmetrics.operators import backlog, cdc, cohort, denials, diagnostics, identity, metrics, scoring, timeline, worklist
 from cohortmetrics.operators.window import logs_for_dates
 from cohortmetrics.plans import export, history, publish, report, upsert
 from cohortmetrics.rules import DEFAULT_RULES
@@ -282,6 +282,26 @@ def open_order_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return worklist.open_order_alerts(progress, AS_OF)
 
 
+def open_backlog_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Undecided orders per tenant at the time of each daily run, with their age and value."""
+    logs = _logs(spark, tables_dir)
+    day = history.first_run_after("source_timestamp", FIRST_RUN - dt.timedelta(days=1))
+    known = logs.map(lambda _name, log: log.where("source_timestamp is not null").withColumn("day", day).where(F.col("day") <= RUNS))
+    changes = backlog.backlog_changes(timeline.order_timeline(known, "day", RULES), RULES).checkpoint()
+    return backlog.backlog_by_day(changes, metrics.report_tenants(logs), START, RUNS)
+
+
+def denial_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every denied order with how it ended: overturned, disputed, replaced, lost or open."""
+    return denials.denial_recovery(_logs(spark, tables_dir), RULES)
+
+
+def payer_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Denials per tenant and payer beside what average payers would have denied."""
+    requests = spark.read.parquet(log_path(tables_dir, "request_details"))
+    return denials.payer_scorecard(_logs(spark, tables_dir), requests, RULES)
+
+
 # ------------------------------------------------------------------ daily measures
 
 

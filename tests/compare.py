@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("order_log", "status_log", "demographics_log", "comment_log", "report_rows")
+TABLES = ("order_log", "status_log", "demographics_log", "comment_log", "report_rows", "request_details")
 
 
 def duck_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
