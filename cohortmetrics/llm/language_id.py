@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from cohortmetrics.llm.labelled import labelled_sample
+from cohortmetrics.llm.labelled import collected_features, labelled_sample
 from cohortmetrics.llm.texts import TO_LOWER, byte_slices, utf8
 
 UNDETERMINED = "und"
@@ -52,6 +52,11 @@ def subwords(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.concatenate(rows), np.concatenate(where)
 
 
+def subword_counts(text: str) -> np.ndarray:
+    """Embedding rows of the distinct subwords of a text, followed by how often each occurs."""
+    return np.concatenate(np.unique(subwords(*utf8(pa.array([text])))[0], return_counts=True))
+
+
 def has_letter(text: str | None) -> bool:
     return text is not None and any(map(str.isalpha, text))
 
@@ -73,6 +78,11 @@ class LanguageModel:
         sums = np.stack([np.bincount(where, c[rows], minlength=n) for c in self.scores.T], 1)
         return sums / counts[:, None] + self.bias
 
+    def logits_of_counts(self, counted: np.ndarray) -> np.ndarray:
+        """The same for one text, given its :func:`subword_counts`."""
+        rows, counts = np.split(counted, 2)
+        return counts.astype(float) @ self.scores[rows] / max(counts.sum(), 1) + self.bias
+
     def probabilities(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         return softmax(self.logits(data, offsets) / self.temperature)
 
@@ -82,21 +92,20 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return x / x.sum(-1, keepdims=True)
 
 
-def train(texts: list[str], labels: list[str], width: int = 16, epochs: int = 6, rate: float = 0.5,
+def train(counted: list[np.ndarray], labels: list[str], width: int = 16, epochs: int = 6, rate: float = 0.5,
           least_accuracy: float = 0.9) -> LanguageModel:
-    """Fit embeddings and softmax on four fifths of the texts and calibrate on the rest."""
+    """Fit embeddings and softmax on four fifths of the texts, given as :func:`subword_counts`, and calibrate on the rest."""
     names = sorted(set(labels))
     truth = np.searchsorted(names, labels)
     rng = np.random.default_rng(7)
-    bags = [np.unique(subwords(*utf8(pa.array([text])))[0], return_counts=True) for text in texts]
     table = rng.normal(0, 0.1, (1 << ROW_BITS, width)).astype(np.float32)
     linear, bias = np.zeros((width, len(names)), np.float32), np.zeros(len(names), np.float32)
-    aside = np.arange(len(texts)) % 5 == 4 if len(texts) >= 50 else np.zeros(len(texts), bool)
+    aside = np.arange(len(counted)) % 5 == 4 if len(counted) >= 50 else np.zeros(len(counted), bool)
     fitted = np.flatnonzero(~aside)
     for epoch in range(epochs):
         step = np.float32(rate * (1 - epoch / epochs))
         for i in rng.permutation(fitted):
-            ids, counts = bags[i]
+            ids, counts = np.split(counted[i], 2)
             if not len(ids):
                 continue
             weights = (counts / counts.sum()).astype(np.float32)
@@ -110,17 +119,17 @@ def train(texts: list[str], labels: list[str], width: int = 16, epochs: int = 6,
             table[ids] -= step * np.float32(10) * weights[:, None] * back
     model = LanguageModel(names, table @ linear, bias)
     if aside.any():
-        calibrate(model, [t for t, a in zip(texts, aside) if a], truth[aside], least_accuracy)
+        logits = np.stack([model.logits_of_counts(counted[i]) for i in np.flatnonzero(aside)])
+        calibrate(model, logits, truth[aside], least_accuracy)
     return model
 
 
-def calibrate(model: LanguageModel, texts: list[str], truth: np.ndarray, least_accuracy: float) -> None:
+def calibrate(model: LanguageModel, logits: np.ndarray, truth: np.ndarray, least_accuracy: float) -> None:
     """Set the temperature of least log loss, then the score bound.
 
     Predictions are rejected where those of similar score are right less than ``least_accuracy`` times as
     often as all are.  Wrong labels that occur at every score lower both alike and so reject nothing.
     """
-    logits = np.vstack([model.logits(*utf8(pa.array([text]))) for text in texts])
     grid = np.geomspace(0.05, 20, 60)
     model.temperature = min(grid, key=lambda t: -np.log(softmax(logits / t)[np.arange(len(truth)), truth] + 1e-12).mean())
     p = softmax(logits / model.temperature)
@@ -137,10 +146,10 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str
         per_language: int = 1000) -> LanguageModel:
     """Train on about ``per_language`` texts of each label; rows without a text or label don't count."""
     sample, _ = labelled_sample(labelled.where(labelled[text].isNotNull()), key, lang, per_language)
-    rows = sorted((r for r in sample.select(key, text, lang).collect()), key=lambda r: (r[0] is None, r[0], r[1]))
-    if not rows:
+    counted, labels = collected_features(sample, key, text, lang, subword_counts)
+    if not labels:
         return LanguageModel([], np.zeros((1 << ROW_BITS, 0)), np.zeros(0))
-    return train([r[1] for r in rows], [r[2] for r in rows])
+    return train(counted, labels)
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text", drop_text: bool = False) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortmetrics.llm.labelled import labelled_sample
+from cohortmetrics.llm.labelled import collected_features, labelled_sample
 from cohortmetrics.llm.language_id import softmax
 from cohortmetrics.llm.texts import LETTERS_ONLY, byte_slices, utf8, word_hashes, word_spans
 
@@ -49,6 +49,11 @@ def word_rows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return keys & ((1 << WORD_BITS) - 1), np.searchsorted(keys >> WORD_BITS, np.arange(len(offsets)))
 
 
+def words_of(text: str) -> np.ndarray:
+    """Distinct hashed words and runs of marks of one text."""
+    return word_rows(*utf8(pa.array([text])))[0]
+
+
 @dataclass
 class DomainModel:
     """Softmax over the presence of hashed words."""
@@ -77,11 +82,13 @@ def telling_words(rows: np.ndarray, where: np.ndarray, target: np.ndarray, per_d
     return np.unique(np.concatenate(chosen))
 
 
-def train(texts: list[str], labels: list[str], rates: dict[str, float], words_per_domain: int = 250, steps: int = 400,
+def train(bags: list[np.ndarray], labels: list[str], rates: dict[str, float], words_per_domain: int = 250, steps: int = 400,
           ridge: float = 1e-4) -> DomainModel:
-    """Softmax on the most telling words by accelerated gradient descent; ``rates`` undo the sampling of the labels."""
-    names, n = sorted(rates), len(texts)
-    bags = [word_rows(*utf8(pa.array([text])))[0].astype(np.int32) for text in texts]
+    """Softmax on the most telling words by accelerated gradient descent.
+
+    ``bags`` holds the :func:`words_of` each text; ``rates`` undo the sampling of the labels.
+    """
+    names, n = sorted(rates), len(bags)
     rows, where = np.concatenate(bags), np.repeat(np.arange(n), [len(bag) for bag in bags])
     target = np.eye(len(names))[np.searchsorted(names, labels)]
     ids = telling_words(rows, where, target, words_per_domain)
@@ -109,12 +116,10 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     sample, rates = labelled_sample(labels.where(F.col(domain).isNotNull()), key, domain, per_domain)
     # The sample is bounded by the number of domains times per_domain, whatever the size of the tables.
     chosen = F.broadcast(sample.select(key, F.col(domain).alias("_domain")))
-    rows = docs.select(key, text).join(chosen, key).select(key, text, "_domain").collect()
-    rows = sorted(rows, key=lambda r: (r[0], r[1] or "", r[2]))
-    if not rows:
+    bags, found = collected_features(docs.select(key, text).join(chosen, key), key, text, "_domain", words_of)
+    if not found:
         return DomainModel([UNLABELLED], np.zeros((1 << WORD_BITS, 1), np.float32), np.zeros(1))
-    names = {r[2] for r in rows}
-    return train([r[1] or "" for r in rows], [r[2] for r in rows], {k: v for k, v in rates.items() if k in names})
+    return train(bags, found, {k: v for k, v in rates.items() if k in found})
 
 
 def memberships(docs: DataFrame, model: DomainModel, text: str = "text", drop_text: bool = False) -> DataFrame:

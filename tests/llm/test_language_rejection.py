@@ -8,16 +8,9 @@ from cohortmetrics.llm import language_id
 from cohortmetrics.llm.texts import utf8
 
 
-class Scored(language_id.LanguageModel):
-    """Texts are numbers: the logit of the first of two languages."""
-
-    def logits(self, data, offsets):
-        return np.array([[float(bytes(data)), 0.0]])
-
-
 def bound(logits, right):
-    model = Scored(["en", "fr"], np.zeros((1, 2)), np.zeros(2))
-    language_id.calibrate(model, [f"{x:.4f}" for x in logits], np.where(right, 0, 1), 0.9)
+    model = language_id.LanguageModel(["en", "fr"], np.zeros((1, 2)), np.zeros(2))
+    language_id.calibrate(model, np.stack([logits, np.zeros(len(logits))], 1), np.where(right, 0, 1), 0.9)
     scores = 1 / (1 + np.exp(-np.asarray(logits) / model.temperature))
     return (scores >= model.reject_below).mean()
 
@@ -29,7 +22,7 @@ def test_wrong_labels_at_all_scores_reject_almost_nothing():
     texts = [" ".join(rng.choice(words[k], 12)) for k in truth]
     # Made up for the test: one label in thirty is wrong.
     wrong = rng.random(1000) < 1 / 30
-    model = language_id.train(texts, np.where(wrong, np.where(truth == "en", "fr", "en"), truth).tolist())
+    model = language_id.train([language_id.subword_counts(t) for t in texts], np.where(wrong, np.where(truth == "en", "fr", "en"), truth).tolist())
     scores = model.probabilities(*utf8(pa.array(texts))).max(1)
     assert (scores >= model.reject_below).mean() > 0.95
 

@@ -14,7 +14,8 @@ def test_language_is_right_on_held_out_documents(spark, tables_dir):
 
 
 def test_texts_without_letters_have_no_language(odd_docs):
-    model = language_id.train(["the cat sat"] * 3 + ["le chat est"] * 3, ["en"] * 3 + ["fr"] * 3)
+    counted = [language_id.subword_counts(text) for text in ("the cat sat", "le chat est")]
+    model = language_id.train([counted[0]] * 3 + [counted[1]] * 3, ["en"] * 3 + ["fr"] * 3)
     got = {r.doc_id: r.lang_pred for r in language_id.identify(odd_docs, model).collect()}
     assert got[0] == got[1] == got[2] == "und" and got[3] != "und"
 
