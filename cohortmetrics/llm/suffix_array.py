@@ -4,6 +4,10 @@ Suffixes are classified as larger or smaller than their successor.  The
 leftmost smaller ones of each run are sorted first; all others follow from
 them in two linear passes over the buckets of first bytes.  Each step handles
 a whole bucket at once.
+
+To sort the leftmost smaller ones, the pieces of text between them get names in
+their order, and the suffixes of this much shorter sequence of names are sorted
+the same way, until all names differ.
 """
 
 from __future__ import annotations
@@ -60,6 +64,30 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray, sizes: np.
     return order
 
 
+def _induce_names(names: np.ndarray, smaller: np.ndarray, seeds: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The same for a sequence of names, one suffix at a time: most names are rare, so buckets are small."""
+    ends = np.cumsum(sizes)
+    name, is_smaller, order = names.tolist(), smaller.tolist(), [-1] * len(names)
+    tails, heads = (ends - 1).tolist(), (ends - sizes).tolist()
+    for i in seeds[::-1].tolist():
+        order[tails[name[i]]] = i
+        tails[name[i]] -= 1
+    order[heads[name[-1]]] = len(name) - 1
+    heads[name[-1]] += 1
+    for i in order:  # grows ahead of this loop
+        if i > 0 and not is_smaller[i - 1]:
+            first = name[i - 1]
+            order[heads[first]] = i - 1
+            heads[first] += 1
+    tails = (ends - 1).tolist()
+    for i in reversed(order):
+        if i > 0 and is_smaller[i - 1]:
+            first = name[i - 1]
+            order[tails[first]] = i - 1
+            tails[first] -= 1
+    return np.array(order)
+
+
 def _words(text: np.ndarray) -> np.ndarray:
     """The eight bytes from each position on, as one number."""
     padded = np.concatenate([text, np.zeros(16, np.uint8)])
@@ -90,13 +118,17 @@ def common_prefixes(words: np.ndarray, a: np.ndarray, b: np.ndarray, most: int)
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
-    """Positions of ``text`` (bytes) in suffix order; suffixes equal for ``depth`` bytes may come in any order."""
+    """Positions of ``text`` in suffix order; suffixes equal for ``depth`` places may come in any order.
+
+    ``text`` holds bytes or, as 32-bit numbers from 0, names.
+    """
     if len(text) < 2:
         return np.arange(len(text))
     smaller = _smaller(text)
     leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
-    sizes = np.bincount(text, minlength=256)
-    order = _induce(text, smaller, leftmost, sizes)
+    sizes = np.bincount(text)
+    induce = _induce if text.dtype == np.uint8 else _induce_names
+    order = induce(text, smaller, leftmost, sizes)
     if len(leftmost) < 2:
         return order
     # Name the pieces between leftmost smaller suffixes: equal pieces share a name, larger pieces a larger one.
@@ -109,18 +141,14 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     alike = np.zeros(len(pieces), bool)
     pairs = np.flatnonzero(same_size)
     most = int(min(spans.max(), depth) + 8)
-    alike[pairs + 1] = common_prefixes(_words(text), pieces[pairs], pieces[pairs + 1], most) >= np.minimum(spans[pieces[pairs]], most)
-    names = np.empty(len(text), np.int64)
-    names[pieces] = np.cumsum(~alike)
-    ranks = names[leftmost]
-    # Sort the text of names the same way: by names, then by names of two, of four and so on.
-    reach, count = 1, int(ranks.max())
-    while count < len(ranks) and reach < depth:
-        following = np.concatenate([ranks[reach:], np.zeros(min(reach, len(ranks)), np.int64)])
-        _, ranks = np.unique(ranks * (len(ranks) + 2) + following, return_inverse=True)
-        ranks = ranks + 1
-        reach, count = 2 * reach, int(ranks.max())
-    return _induce(text, smaller, leftmost[np.argsort(ranks, kind="stable")], sizes)
+    width = text.itemsize
+    shared = common_prefixes(_words(text.view(np.uint8)), width * pieces[pairs], width * pieces[pairs + 1], width * most)
+    alike[pairs + 1] = shared >= width * np.minimum(spans[pieces[pairs]], most)
+    names = np.empty(len(text), np.int32)
+    names[pieces] = np.cumsum(~alike) - 1
+    if not alike.any():
+        return induce(text, smaller, pieces, sizes)
+    return induce(text, smaller, leftmost[suffix_array(names[leftmost], depth)], sizes)
 
 
 def permuted_common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
