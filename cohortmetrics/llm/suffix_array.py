@@ -67,25 +67,31 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray, sizes: np.
 def _induce_names(names: np.ndarray, smaller: np.ndarray, seeds: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The same for a sequence of names, one suffix at a time: most names are rare, so buckets are small."""
     ends = np.cumsum(sizes)
-    name, is_smaller, order = names.tolist(), smaller.tolist(), [-1] * len(names)
-    tails, heads = (ends - 1).tolist(), (ends - sizes).tolist()
-    for i in seeds[::-1].tolist():
-        order[tails[name[i]]] = i
-        tails[name[i]] -= 1
-    order[heads[name[-1]]] = len(name) - 1
-    heads[name[-1]] += 1
+    placed = np.full(len(names), -1)
+    by = seeds[np.argsort(names[seeds], kind="stable")]
+    counts = np.bincount(names[seeds], minlength=len(sizes))
+    placed[np.repeat(ends - np.cumsum(counts), counts) + np.arange(len(by))] = by
+    heads = ends - sizes
+    placed[heads[names[-1]]] = len(names) - 1
+    heads[names[-1]] += 1
+    # For each suffix the bucket of the one before it, or -1 where that is of the other class or missing.
+    before = np.concatenate([[-1], names[:-1], [-1]])
+    of_smaller = np.concatenate([[False], smaller[:-1], [False]])
+    order, edge, bucket = placed.tolist(), heads.tolist(), np.where(of_smaller, -1, before).tolist()
     for i in order:  # grows ahead of this loop
-        if i > 0 and not is_smaller[i - 1]:
-            first = name[i - 1]
-            order[heads[first]] = i - 1
-            heads[first] += 1
-    tails = (ends - 1).tolist()
+        first = bucket[i]
+        if first >= 0:
+            at = edge[first]
+            order[at] = i - 1
+            edge[first] = at + 1
+    edge, bucket = (ends - 1).tolist(), np.where(of_smaller, before, -1).tolist()
     for i in reversed(order):
-        if i > 0 and is_smaller[i - 1]:
-            first = name[i - 1]
-            order[tails[first]] = i - 1
-            tails[first] -= 1
-    return np.array(order)
+        first = bucket[i]
+        if first >= 0:
+            at = edge[first]
+            order[at] = i - 1
+            edge[first] = at - 1
+    return np.fromiter(order, np.int64, len(order))
 
 
 def _words(text: np.ndarray) -> np.ndarray:
