@@ -6,6 +6,8 @@ and with any number of copies.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,17 +70,19 @@ def status_stretches(instants: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- state at every step
 
 
-def order_timeline(logs: ChangeLogs, seen: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+def order_timeline(
+    logs: ChangeLogs, seen: str, rules: ReportRules = DEFAULT_RULES, columns: Sequence[str] = ("created_at", "regimen_name")
+) -> DataFrame:
     """State of every order after each step at which one of its records became known.
 
     ``seen`` is a column of all logs that says when a version became known: a
     run's number or an instant.  Each row ``(org_id, order_id, <seen>)`` holds
-    ``details`` (``live``, ``created_at`` and ``regimen_name``, NULL before the
-    order is known), ``auth_status`` ('' without one) and
+    ``details`` (``live`` and the order's ``columns``, NULL before the order is
+    known), ``auth_status`` ('' without one) and
     ``has_denial_comment``, as the current state would be over all versions
     known by then.  An order has at most one row per step.
     """
-    details = F.struct((~is_tombstone()).alias("live"), "created_at", "regimen_name")
+    details = F.struct((~is_tombstone()).alias("live"), *columns)
     orders = leading_versions(logs.orders, "order_id", seen).select(*ORDER_KEYS, seen, details.alias("details"))
     status = F.when(is_tombstone(), F.lit("")).otherwise(normalize_label("master_auth_status"))
     statuses = leading_versions(logs.statuses, "order_id", seen).select(*ORDER_KEYS, seen, status.alias("auth_status"))
