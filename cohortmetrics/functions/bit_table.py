@@ -9,7 +9,8 @@ passes must be harmless or be joined afterwards.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MOST_BITS = 28
@@ -41,3 +42,12 @@ class BitTable:
             place = keys >> np.uint64(shift) & low
             found &= (self.table[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
         return found
+
+    def may_hold_hash(self, *columns: str) -> Column:
+        """The same as a condition on the rows of a DataFrame, whose key is ``xxhash64`` of ``columns``."""
+
+        @F.pandas_udf("boolean")
+        def found(keys: pd.Series) -> pd.Series:
+            return pd.Series(self.may_hold(keys.to_numpy()))
+
+        return found(F.xxhash64(*columns))

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortmetrics.llm.bit_table import BitTable
+from cohortmetrics.functions.bit_table import BitTable
 from cohortmetrics.llm.storage import stored
 from cohortmetrics.llm.texts import IS_SPACE, TO_LOWER, byte_slices, mixed, utf8, word_hashes, word_spans
 

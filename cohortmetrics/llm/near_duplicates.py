@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortmetrics.llm.bit_table import BitTable
+from cohortmetrics.functions.bit_table import BitTable
 from cohortmetrics.llm.storage import stored
 from cohortmetrics.llm.texts import byte_slices, mixed, packed_texts, shingle_hashes, unpacked_texts, utf8, word_hashes
 from cohortmetrics.operators.identity import connected_components

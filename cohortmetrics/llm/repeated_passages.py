@@ -18,8 +18,9 @@ most pages, is split: its strings are counted one by one, by hash, so that no
 task has to hold all copies of one string.
 
 Texts do not travel for this.  Each pass reads them where they are, and tables
-of bits tell which stretches and texts matter (see :mod:`.bit_table`).  Only
-those texts that lose something are shuffled once, compressed.
+of bits tell which stretches and texts matter (see
+:mod:`cohortmetrics.functions.bit_table`).  Only those texts that lose something
+are shuffled once, compressed.
 
 Texts are UTF-8 bytes; null counts as empty.  Rows that repeat a key must be
 copies of each other.  Rows without a key count as occurrences but stay whole.
@@ -36,7 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortmetrics.llm.bit_table import BitTable
+from cohortmetrics.functions.bit_table import BitTable
 from cohortmetrics.llm.storage import stored
 from cohortmetrics.llm.suffix_array import permuted_common_prefixes, suffix_array
 from cohortmetrics.llm.texts import byte_slices, mixed, packed_texts, unpacked_texts, utf8

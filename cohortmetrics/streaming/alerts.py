@@ -3,22 +3,26 @@
 Two kinds of stream arrive: change records, and landings that say when each
 record was delivered.  Either may come first.  Every micro-batch is stored in a
 folder of its own, and the alerts of the orders that it touches are worked out
-from all records known so far.  An alert carries the landing instant at which
+from all records known so far.  Only orders that any record calls a denial can have one,
+so tables of bits keep all others, and their landings, out of every shuffle.  An alert carries the landing instant at which
 its order first was a denial, so it does not depend on where batches end.  A
 batch that runs again after a failure replaces its own folders.
 """
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortmetrics.functions.labels import label_in
-from cohortmetrics.operators.changes import changed_orders, logs_of_orders
+from cohortmetrics.functions.bit_table import BitTable
+from cohortmetrics.functions.labels import label_in, normalize_label, normalize_label_keep_null
+from cohortmetrics.operators.changes import RECORD_KEYS, changed_orders
 from cohortmetrics.operators.cohort import ORDER_KEYS
 from cohortmetrics.operators.timeline import order_timeline
 from cohortmetrics.rules import DEFAULT_RULES, ReportRules
@@ -33,6 +37,17 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("org_id", T.StringType()), T.StructField("order_id", T.StringType()),
     T.StructField("alerted_at", T.TimestampType()), T.StructField("reason", T.StringType()), T.StructField("batch", T.LongType())])
 LOGS = ("order_log", "status_log", "comment_log")
+NOT_STORED = ("patient_id", "regimen_name", "date_of_service", "assigned_to_name", "created_at", "comment_text")
+
+
+def _first_denials(logs: ChangeLogs, rules: ReportRules) -> DataFrame:
+    """Every order with a landed record and its alert, NULL if it never was a denial."""
+    by_status = label_in("auth_status", rules.denied)
+    reason = F.when(~F.col("has_denial_comment"), "status").when(by_status, "both").otherwise("comment")
+    denied = F.col("details.live") & (by_status | F.col("has_denial_comment"))
+    first = order_timeline(logs, "landed_at", rules, columns=()).groupBy(*ORDER_KEYS).agg(
+        F.min(F.when(denied, F.struct("landed_at", reason.alias("reason")))).alias("first"))
+    return first.select(*ORDER_KEYS, F.col("first.landed_at").alias("alerted_at"), "first.reason")
 
 
 def denials_by_landing(logs: ChangeLogs, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
@@ -40,47 +55,65 @@ def denials_by_landing(logs: ChangeLogs, rules: ReportRules = DEFAULT_RULES) ->
 
     All logs carry ``landed_at``.  Records that landed together count together.
     """
-    by_status = label_in("auth_status", rules.denied)
-    reason = F.when(~F.col("has_denial_comment"), "status").when(by_status, "both").otherwise("comment")
-    denied = order_timeline(logs, "landed_at", rules).where(F.col("details.live") & (by_status | F.col("has_denial_comment")))
-    first = denied.groupBy(*ORDER_KEYS).agg(F.min(F.struct("landed_at", reason.alias("reason"))).alias("first"))
-    return first.select(*ORDER_KEYS, F.col("first.landed_at").alias("alerted_at"), "first.reason")
+    return _first_denials(logs, rules).where("alerted_at is not null")
 
 
-def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+def _stored_schema(name: str) -> T.StructType:
+    schema = LANDING_SCHEMA if name == LANDINGS else LOG_SPECS[name].schema
+    return T.StructType([field for field in schema if field.name not in NOT_STORED])
 
 
 def _store(batch: DataFrame, folder: str, batch_id: int) -> None:
-    for name in LOGS:
-        batch.where(F.col(LOG_TAG) == name).select(*LOG_SPECS[name].schema.names).write.mode("overwrite").parquet(
-            f"{folder}/{name}/batch={batch_id}")
-    batch.where(F.col(LOG_TAG) == LANDINGS).select(*LANDING_SCHEMA.names).write.mode("overwrite").parquet(
-        f"{folder}/{LANDINGS}/batch={batch_id}")
+    for name in (*LOGS, LANDINGS):
+        rows = batch.where(F.col(LOG_TAG) == name).select(*_stored_schema(name).names)
+        if name == LANDINGS:
+            rows = rows.where(F.col("log").isin(*LOGS))
+        rows.write.mode("overwrite").option("compression", "zstd").parquet(f"{folder}/{name}/batch={batch_id}")
 
 
-def _touched(spark: SparkSession, folder: str, batch_id: int, rules: ReportRules) -> DataFrame:
-    """The orders whose records or landings came with a batch, each with its alert, NULL if it is no denial."""
-    landings = spark.read.schema(_with_batch(LANDING_SCHEMA)).parquet(f"{folder}/{LANDINGS}")
-    new = F.col("batch") == batch_id
+def _union_of_keys(*keys: DataFrame) -> BitTable:
+    return BitTable(reduce(DataFrame.union, keys))
 
-    def read(name: str) -> DataFrame:
-        spec = LOG_SPECS[name]
-        if name not in LOGS:
-            return spark.createDataFrame([], _with_batch(spec.schema))
-        return spark.read.schema(_with_batch(spec.schema)).parquet(f"{folder}/{name}")
 
-    def changed(name: str, log: DataFrame) -> DataFrame:
-        uuids = log.where(new).select("uuid").unionByName(landings.where(new & (F.col("log") == name)).select("uuid"))
-        return log.join(uuids.distinct(), "uuid", "left_semi")
+def _suspects(logs: ChangeLogs, rules: ReportRules) -> BitTable:
+    """Hashes of the orders and comments that any of their versions calls a denial."""
+    statuses = logs.statuses.where(label_in(normalize_label("master_auth_status"), rules.denied))
+    comments = logs.comments.where(label_in(normalize_label_keep_null("comment_type"), rules.denial_comment_types))
+    return _union_of_keys(*(log.select(F.xxhash64(*keys).alias("key")) for log, keys in (
+        (statuses, ORDER_KEYS), (comments, ORDER_KEYS), (comments, RECORD_KEYS))))
+
 
-    def landed(name: str, log: DataFrame) -> DataFrame:
-        first = landings.where(F.col("log") == name).groupBy("uuid").agg(F.min("landed_at").alias("landed_at"))
-        return log.join(first, "uuid")
+def _write_touched(spark: SparkSession, folder: str, batch_id: int, rules: ReportRules, target: str) -> None:
+    """Write the alerts of the orders whose records or landings came with a batch, NULL for those that are no denial.
+
+    A few other orders pass the tables of bits.  They come with all their records, so their alerts are right too.
+    """
+    def read(name: str) -> DataFrame:
+        if name not in (*LOGS, LANDINGS):
+            return spark.createDataFrame([], LOG_SPECS[name].schema)
+        return spark.read.schema(_stored_schema(name).add("batch", T.LongType())).parquet(f"{folder}/{name}")
 
+    uuid = F.xxhash64("uuid").alias("key")
+    new = _union_of_keys(*(read(name).where(F.col("batch") == batch_id).select(uuid) for name in (*LOGS, LANDINGS)))
     logs = ChangeLogs(*map(read, LOG_SPECS))
-    orders = changed_orders(logs, logs.map(changed)).select(*ORDER_KEYS).checkpoint()
-    return orders.join(denials_by_landing(logs_of_orders(logs, orders).map(landed), rules), ORDER_KEYS, "left")
+    suspects = _suspects(logs, rules)
+    logs = logs.map(lambda name, log: log.where(suspects.may_hold_hash("org_id", LOG_SPECS[name].key)).drop("batch").persist())
+    try:
+        changed = changed_orders(logs, logs.map(lambda _name, log: log.where(new.may_hold_hash("uuid"))))
+        touched = BitTable(changed.select(F.xxhash64(*ORDER_KEYS).alias("key"))).may_hold_hash(*ORDER_KEYS)
+        # A comment can move between orders, so the few suspect ones all stay.
+        known = dataclasses.replace(logs, orders=logs.orders.where(touched), statuses=logs.statuses.where(touched))
+        wanted = _union_of_keys(*(log.select(uuid) for log in known.by_name().values()))
+        landings = read(LANDINGS).where(wanted.may_hold_hash("uuid"))
+
+        def landed(name: str, log: DataFrame) -> DataFrame:
+            first = landings.where(F.col("log") == name).groupBy("uuid").agg(F.min("landed_at").alias("landed_at"))
+            return log.join(first, "uuid")
+
+        alerts = _first_denials(known.map(landed), rules).where(touched)
+        alerts.write.mode("overwrite").parquet(target)
+    finally:
+        logs.map(lambda _name, log: log.unpersist())
 
 
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +146,7 @@ def raise_denial_alerts(
             _store(batch, f"{work_dir}/records", batch_id)
         finally:
             batch.unpersist()
-        _touched(spark, f"{work_dir}/records", batch_id, rules).write.mode("overwrite").parquet(f"{work_dir}/alerts/batch={batch_id}")
+        _write_touched(spark, f"{work_dir}/records", batch_id, rules, f"{work_dir}/alerts/batch={batch_id}")
 
     limit = {} if files_per_trigger is None else {"maxFilesPerTrigger": files_per_trigger}
     deliveries = spark.readStream.schema(LANDING_SCHEMA).options(**limit).parquet(landing[LANDINGS])

@@ -16,7 +16,7 @@ from cohortmetrics.plans.upsert import read_report_table, seed_report_table, ups
 from cohortmetrics.session import checkpoint_root
 from cohortmetrics.sources import load_logs, read_stored_report
 from cohortmetrics.sources.change_logs import LOG_SPECS
-from cohortmetrics.streaming import refresh, state
+from cohortmetrics.streaming import alerts, refresh, state
 
 AS_OF = dt.date(2025, 9, 1)
 
@@ -123,3 +123,35 @@ def test_compacted_state_cannot_show_the_past(spark, small_tables_dir):
     logs = dataclasses.replace(load_logs(spark, small_tables_dir), newest_only=True)
     with pytest.raises(ValueError):
         logs_as_of(logs, run_instant())
+
+
+def test_alerts_work_only_on_orders_that_can_be_denials(spark, monkeypatch):
+    """One of 300 invented orders is denied; an approval that landed together with the denial takes its alert back."""
+    work, at = workdir(spark, "alerts"), dt.datetime(2025, 3, 3)
+    landing = {name: f"{work}/landing/{name}" for name in (*alerts.LOGS, alerts.LANDINGS)}
+
+    def arrive(name, rows):
+        schema = alerts.LANDING_SCHEMA if name == alerts.LANDINGS else LOG_SPECS[name].schema
+        spark.createDataFrame([tuple(row.get(c) for c in schema.names) for row in rows], schema).write.mode("append").parquet(landing[name])
+
+    def version(order, number, **columns):
+        return {"org_id": "a", "order_id": order, "source_timestamp": at, "change_sequence_number": number,
+                "uuid": f"{order}-{number}", "change_type": "INSERT", **columns}
+
+    def landed(log, rows):
+        return [{"uuid": row["uuid"], "log": log, "landed_at": at} for row in rows]
+
+    seen, timeline = [], alerts.order_timeline
+    monkeypatch.setattr(alerts, "order_timeline", lambda logs, *rest, **more: seen.append(logs.orders.count()) or timeline(logs, *rest, **more))
+    orders = [version(f"o{i}", 1) for i in range(300)]
+    statuses = [version(f"o{i}", 2, master_auth_status="pending" if i else "Denied") for i in range(300)]
+    for name, rows in (("order_log", orders), ("status_log", statuses), ("comment_log", [])):
+        arrive(name, rows)
+        arrive(alerts.LANDINGS, landed(name, rows))
+    run = lambda: [tuple(row) for row in alerts.raise_denial_alerts(spark, landing, work).collect()]
+    assert run() == [("a", "o0", at, "status")]
+    assert seen[0] < 30
+    approval = [version("o0", 3, master_auth_status="approved")]
+    arrive("status_log", approval)
+    arrive(alerts.LANDINGS, landed("status_log", approval))
+    assert run() == []
