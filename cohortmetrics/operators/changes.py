@@ -13,12 +13,14 @@ same records twice names the same dates.
 from __future__ import annotations
 
 import dataclasses
+import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmetrics.functions.dates import local_date
 from cohortmetrics.operators.cohort import ORDER_KEYS
+from cohortmetrics.operators.window import MOST_SENT_ORDERS
 from cohortmetrics.rules import DEFAULT_RULES, ReportRules
 from cohortmetrics.sources.change_logs import ChangeLogs
 
@@ -43,13 +45,29 @@ def changed_orders(logs: ChangeLogs, changes: ChangeLogs) -> DataFrame:
         F.bool_or("case_changed").alias("case_changed"))
 
 
-def affected_dates(logs: ChangeLogs, changes: ChangeLogs, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
-    """``(org_id, report_date)``, each once, whose figures ``changes`` can alter."""
+def affected_dates(
+    logs: ChangeLogs,
+    changes: ChangeLogs,
+    rules: ReportRules = DEFAULT_RULES,
+    first: dt.date | None = None,
+    last: dt.date | None = None,
+) -> DataFrame:
+    """``(org_id, report_date)``, each once, whose figures ``changes`` can alter, from ``first`` to ``last`` if given.
+
+    Versions created too early or too late to reach these dates are left out before the join.
+    """
     created = logs.orders.where("created_at is not null").select(
         *ORDER_KEYS, local_date("created_at", rules.time_zone).alias("created_on"))
+    wanted = F.lit(True)
+    if first is not None:
+        created = created.where(F.col("created_on") >= F.lit(first - dt.timedelta(days=rules.lookback_days)))
+        wanted = wanted & (F.col("report_date") >= F.lit(first))
+    if last is not None:
+        created = created.where(F.col("created_on") <= F.lit(last))
+        wanted = wanted & (F.col("report_date") <= F.lit(last))
     dates = created.join(changed_orders(logs, changes), ORDER_KEYS).groupBy("org_id", "created_on").agg(
         F.max(F.when(F.col("case_changed"), F.lit(rules.lookback_days)).otherwise(F.lit(0))).alias("days"))
-    return dates.select("org_id", F.explode(F.sequence("created_on", F.date_add("created_on", F.col("days")))).alias("report_date")).distinct()
+    return dates.select("org_id", F.explode(F.sequence("created_on", F.date_add("created_on", F.col("days")))).alias("report_date")).where(wanted).distinct()
 
 
 def logs_of_orders(logs: ChangeLogs, orders: DataFrame) -> ChangeLogs:
@@ -68,8 +86,16 @@ def logs_of_orders(logs: ChangeLogs, orders: DataFrame) -> ChangeLogs:
 
 
 def logs_behind(logs: ChangeLogs, dates: DataFrame, rules: ReportRules = DEFAULT_RULES) -> ChangeLogs:
-    """All versions that the figures of ``dates`` rest on: their orders and those of the case history before them."""
+    """All versions that the figures of ``dates`` rest on: their orders and those of the case history before them.
+
+    If these orders are too many to be sent to every task, the logs come back
+    whole: picking the orders out would then shuffle every log once more than
+    ranking it does.
+    """
     first = F.date_sub("report_date", rules.lookback_days)
     days = dates.select("org_id", F.explode(F.sequence(first, F.col("report_date"))).alias("_day")).distinct()
     created = logs.orders.select(*ORDER_KEYS, local_date("created_at", rules.time_zone).alias("_day"))
-    return logs_of_orders(logs, created.join(days, ["org_id", "_day"], "left_semi").select(*ORDER_KEYS).distinct())
+    behind = created.join(days, ["org_id", "_day"], "left_semi").select(*ORDER_KEYS)
+    if behind.count() > MOST_SENT_ORDERS:
+        return logs
+    return logs_of_orders(logs, F.broadcast(behind.distinct()))

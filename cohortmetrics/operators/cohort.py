@@ -172,9 +172,24 @@ def case_key(regimen: Column, mrn: Column, service_date: Column) -> Column:
     )
 
 
-def creation_cohort(logs: ChangeLogs, rules: ReportRules = DEFAULT_RULES, with_status: bool = True) -> DataFrame:
-    """Cohort rows: live orders with a creation instant, once per live demographics record."""
+def creation_cohort(
+    logs: ChangeLogs,
+    rules: ReportRules = DEFAULT_RULES,
+    with_status: bool = True,
+    first: dt.date | None = None,
+    last: dt.date | None = None,
+) -> DataFrame:
+    """Cohort rows: live orders with a creation instant, once per live demographics record.
+
+    ``first`` and ``last`` limit the creation dates.  Orders of other dates are
+    left out once their newest version is known, before anything is joined.
+    """
     orders = current_orders(logs).where(F.col("created_at").isNotNull())
+    created_on = local_date("created_at", rules.time_zone)
+    if first is not None:
+        orders = orders.where(created_on >= F.lit(first))
+    if last is not None:
+        orders = orders.where(created_on <= F.lit(last))
     demo = current_demographics(logs).select(
         *ORDER_KEYS, F.col("id").alias("demo_id"), F.col("patient_id").alias("demo_patient_id")
     )

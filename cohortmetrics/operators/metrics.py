@@ -91,14 +91,16 @@ def value_measures(
     )
 
 
-def priced_cohort(logs: ChangeLogs, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+def priced_cohort(
+    logs: ChangeLogs, rules: ReportRules = DEFAULT_RULES, first: dt.date | None = None, last: dt.date | None = None
+) -> DataFrame:
     """Cohort rows with denial flags, outcome class, price and a primary-row flag.
 
     ``primary`` marks one row per order (the first demographics match), so
     order-level sums such as dollar values do not fan out.  The window is keyed
     like the joins before it and adds no shuffle.
     """
-    rows = mark_denials(creation_cohort(logs, rules), logs, rules)
+    rows = mark_denials(creation_cohort(logs, rules, first=first, last=last), logs, rules)
     first = Window.partitionBy("org_id", "order_id").orderBy(F.col("demo_id").asc_nulls_first())
     return (
         rows.withColumn("primary", F.row_number().over(first) == 1)
@@ -123,11 +125,7 @@ def report_measures(
     date.  Dollar values are summed over one
     primary row per order, so they do not fan out with demographics.
     """
-    rows = priced_cohort(logs, rules)
-    if start is not None:
-        rows = rows.where(F.col("report_date") >= F.lit(start - dt.timedelta(days=rules.lookback_days)))
-    if end is not None:
-        rows = rows.where(F.col("report_date") <= F.lit(end))
+    rows = priced_cohort(logs, rules, None if start is None else start - dt.timedelta(days=rules.lookback_days), end)
     status, primary = F.col("auth_status"), F.col("primary")
     resolved = primary & F.col("row_type").isNotNull()
     groups = rows.groupBy("org_id", "case_key", "report_date", "mrn").agg(

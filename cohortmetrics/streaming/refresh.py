@@ -125,8 +125,8 @@ def refresh_rolling_report(
             if batch_id == 0:
                 rows = report.rolling_rows(logs, as_of, run_at, rules, days)
             else:
-                reached = affected_dates(logs, changes, rules)
-                reached.where(F.col("report_date").between(*map(F.lit, bounds))).write.mode("overwrite").parquet(f"{staging}/dates")
+                reached = affected_dates(logs, changes, rules, *bounds)
+                reached.write.mode("overwrite").parquet(f"{staging}/dates")
                 only = session.read.schema(reached.schema).parquet(f"{staging}/dates")
                 rows = report.rows_of_dates(logs, only, run_at, rules)
             upsert.restate_dates(session, base, report_table, rows.withColumn("origin", origin), staging, *bounds, only)

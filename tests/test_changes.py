@@ -8,6 +8,7 @@ from compare import diff, spark_rows
 from golden import golden_logs
 from pyspark.sql import functions as F
 
+from cohortmetrics.operators import changes as reach, metrics
 from cohortmetrics.operators.changes import affected_dates, logs_behind
 from cohortmetrics.plans import history, jobs, publish, report, upsert
 from cohortmetrics.session import checkpoint_root
@@ -67,6 +68,33 @@ def test_report_after_changes_equals_a_full_run(spark, tables_dir):
     assert len({r.last_updated for r in found.values()}) == 2
 
 
+def test_only_orders_of_the_dates_and_their_case_history_are_joined(spark, small_tables_dir, monkeypatch):
+    seen, build = [], metrics.creation_cohort
+    monkeypatch.setattr(metrics, "creation_cohort", lambda *args, **more: seen.append(build(*args, **more)) or seen[-1])
+    first, last = dt.date(2025, 8, 4), dt.date(2025, 8, 8)
+    report.published_rows(load_logs(spark, small_tables_dir), first, last, NEXT)
+    earliest, latest = seen[0].agg(F.min("report_date"), F.max("report_date")).first()
+    assert first - dt.timedelta(days=30) <= earliest <= latest <= last
+
+
+def test_affected_dates_within_bounds_are_those_of_all_dates(spark, small_tables_dir):
+    logs = load_logs(spark, small_tables_dir)
+    changed = only(logs, "order_log", "crc32(order_id) % 20 = 0")
+    first, last = dt.date(2025, 6, 2), dt.date(2025, 6, 20)
+    inside = [d for d in dates(affected_dates(logs, changed)) if first.isoformat() <= d[1] <= last.isoformat()]
+    assert inside and dates(affected_dates(logs, changed, first=first, last=last)) == inside
+
+
+def test_dates_with_many_orders_get_the_same_rows(spark, small_tables_dir, monkeypatch):
+    logs = load_logs(spark, small_tables_dir)
+    some = spark.createDataFrame([(r.org_id, dt.date(2025, 6, d)) for r in logs.orders.select("org_id").distinct().collect() for d in (4, 18)],
+                                 "org_id string, report_date date")
+    few = spark_rows(report.rows_of_dates(logs, some, NEXT), report.PUBLISHED_COLUMNS)
+    monkeypatch.setattr(reach, "MOST_SENT_ORDERS", 0)
+    assert logs_behind(logs, some) is logs
+    assert few and spark_rows(report.rows_of_dates(logs, some, NEXT), report.PUBLISHED_COLUMNS) == few
+
+
 def files(table):
     return {p: p.stat().st_mtime_ns for p in Path(table.removeprefix("file:")).rglob("*.parquet")}
 
